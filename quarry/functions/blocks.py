@@ -21,6 +21,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import ship_code
+
 
 def _pack(columns: Sequence[str], widths: Sequence[int], max_rows: int):
     def run(batches):
@@ -70,6 +72,7 @@ class RowBlocks:
 
     def __init__(self, df: DataFrame, widths: dict[str, int], max_rows: int = 65536,
                  rows_per_task: int = 200_000):
+        ship_code(df.sparkSession)
         names = list(widths)
         selected = df.select(*[F.col(n) for n in names])
         for n, wdt in widths.items():

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import checkpoint_root, shuffle_partitions
+from quarry.session import checkpoint_root, ship_code, shuffle_partitions
 
 _PID = "_ord_pid"
 _LOCAL = "_ord_local"
@@ -73,6 +73,7 @@ def running_sum(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    ship_code(spark)
     group_cols, order_cols = list(group_cols), list(order_cols)
     n_parts = partitions or shuffle_partitions(spark)
     value_type = df.schema[value_col].dataType

@@ -73,3 +73,29 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make the quarry package importable by Python workers (once per context).
+
+    Jobs that run Python inside tasks (Arrow batches, grouped maps, blocks)
+    pickle functions by reference to this package.  When the workers cannot
+    already import it, a zip of the package is written to the shared work
+    folder and added with ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_quarry_shipped", False):
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_root(spark), "code", uuid.uuid4().hex[:12], "quarry.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    sc._quarry_shipped = True
