@@ -323,3 +323,51 @@ SELECT episode_id, run_id, n_steps, max_t, max_t + 1 - n_steps AS missing_steps,
        max_t + 1 - n_steps = 0 AND broken_links = 0
          AND coalesce(len(list_filter(terminal_ts, lambda x: x < max_t)), 0) = 0 AS valid
 FROM e"""
+
+
+# ------------------------------------------------------------------ streaming
+
+def _stream_transitions(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    from quarry.streaming.logs import log_stream
+
+    stream = log_stream(spark, data_dir, "car_transitions", max_files_per_trigger)
+    steps = stream.where(valid_step()).dropDuplicates(["episode_id", "t"])
+    return steps.select("run_id", "episode_id", "t", "seq", "logged_at", "action", "terminal",
+                        cell(F.col("obs")).alias("state"), cell(F.col("next_obs")).alias("next_state"),
+                        shaped_reward(F.col("next_obs")).alias("reward"))
+
+
+def ingest_car_transitions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the car log into an exactly-once transitions table; invalid rows quarantined."""
+    from quarry.streaming.logs import ingest_log
+
+    out_dir = out_dir or work_path(spark, "car_ingest")
+    return ingest_log(spark, data_dir, "car_transitions", valid_step(), ["episode_id", "t"], out_dir,
+                      max_files_per_trigger)
+
+
+def car_stream_transition_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                max_files_per_trigger: int | None = None, replan_every: int = 5
+                                ) -> DataFrame:
+    """Per-learner transition model kept current from the live log, re-planned periodically."""
+    from quarry.streaming.logs import stream_transition_model
+
+    out_dir = out_dir or work_path(spark, "car_stream_model")
+
+    def replan(model: DataFrame, batch_id: int) -> None:
+        policy = decisions.value_iteration(model, ["run_id"], STATE_TYPE, GAMMA, 0.001)
+        policy.write.mode("overwrite").parquet(f"{out_dir}/policy/{batch_id}")
+
+    steps = _stream_transitions(spark, data_dir, max_files_per_trigger)
+    return stream_transition_model(spark, steps, out_dir, replan, replan_every)
+
+
+def car_stream_q_learning(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Online Q-learning per learner in arrival order, carried across micro-batches."""
+    from quarry.streaming.logs import stream_q_learning
+
+    out_dir = out_dir or work_path(spark, "car_stream_q")
+    steps = _stream_transitions(spark, data_dir, max_files_per_trigger)
+    return stream_q_learning(spark, steps, STATE_TYPE, out_dir, gamma=GAMMA)

@@ -202,3 +202,13 @@ e AS (SELECT run_id, episode_id, sum(reward) AS ret FROM steps GROUP BY ALL)
 SELECT run_id, count(*) AS n_episodes, avg(ret) AS mean_return, stddev_pop(ret) AS std_return,
        max(ret) AS max_return
 FROM e GROUP BY run_id"""
+
+
+def ingest_pole_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the pole log into an exactly-once steps table; invalid rows quarantined."""
+    from quarry.streaming.logs import ingest_log
+
+    out_dir = out_dir or work_path(spark, "pole_ingest")
+    return ingest_log(spark, data_dir, "pole_steps", valid_step(), ["episode_id", "t"], out_dir,
+                      max_files_per_trigger)

@@ -111,3 +111,19 @@ def test_settings_upsert_and_best_run(spark, data_root):
     for r in best.itertuples():
         c = cands[cands.task == r.task].sort_values(["final_loss", "run_id"])
         assert r.run_id == c.run_id.iloc[0] and r.n_candidates == len(c)
+
+
+def test_model_params_roundtrip(spark, small_dir):
+    from quarry.plans.model_store import model_params_roundtrip
+    from quarry.sources import models
+
+    back = model_params_roundtrip(spark, small_dir).toPandas().sort_values(["model", "name"])
+    given = duck("SELECT DISTINCT model, name, shape, \"values\" FROM model_params", small_dir) \
+        .sort_values(["model", "name"])
+    assert len(back) == len(given) == 11
+    for a, b in zip(back.itertuples(), given.itertuples()):
+        assert (a.model, a.name) == (b.model, b.name)
+        assert list(a.shape) == list(b.shape) and list(a.values) == list(b.values)
+    path = models.save_model_table(spark.createDataFrame(back), f"{spark.conf.get('spark.checkpoint.dir')}/m2")
+    with pytest.raises(KeyError):
+        models.load_model_table(spark, path, "no_such_model")
