@@ -300,3 +300,28 @@ def digit_cluster_job(spark: SparkSession, data_dir: str, rounds: int = EM_ROUND
         rows.append((name, int(df.count()), int(used), ll, score))
     return spark.createDataFrame(rows, "model string, n_test bigint, n_clusters int, "
                                        "test_log_likelihood double, davies_bouldin double")
+
+
+def digit_encoder_embed(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                        dim: int = 2, seed: int = SEED) -> DataFrame:
+    """Embed every decoded image with a convolutional encoder.
+
+    The encoder's arrays are read from the model table at ``model_path``
+    (model ``digit_encoder``); without one, He-initialised weights are drawn
+    from ``seed`` inside each task, which gives a fixed random projection.
+    """
+    from quarry.operators.encoder import embed_images, seeded_weights
+
+    if model_path:
+        arrays = models.arrays_of(models.load_model_table(spark, model_path, "digit_encoder"),
+                                  "digit_encoder")
+        shared = spark.sparkContext.broadcast({k: v.astype(np.float32) for k, v in arrays.items()})
+
+        def weights():
+            return shared.value
+    else:
+        def weights():
+            return seeded_weights(seed, side=SIDE, dim=dim)
+
+    imgs = encoded_images(spark, data_dir)
+    return embed_images(imgs, "image1D", ["image_id", "label", "split"], weights, side=SIDE)

@@ -218,3 +218,37 @@ def test_embedding_images_sql_and_pca_laws(spark, mid_dir):
     ex = np.stack(emb.embedding.map(lambda v: np.asarray(v, dtype=float)))
     vals = np.linalg.eigvalsh(np.cov(ex, rowvar=False))[::-1][:6]
     assert np.allclose(c.var(axis=0, ddof=1), vals, rtol=1e-7)
+
+
+def test_encoder_matches_direct_convolution(spark):
+    from quarry.operators.encoder import encode, seeded_weights
+
+    w = seeded_weights(5, side=6, channels=(1, 3, 4), hidden=5, dim=2)
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, 256, size=(3, 36)).astype(np.float32)
+    got = encode(x, w, 6)
+    img = x.reshape(3, 1, 6, 6)
+    img = (img - 33.0) / np.sqrt(6000.0 + 1e-5)
+
+    def conv(a, k, b):
+        pad = np.pad(a, ((0, 0), (0, 0), (1, 1), (1, 1)))
+        out = np.zeros((a.shape[0], k.shape[0], 6, 6))
+        for n in range(a.shape[0]):
+            for o in range(k.shape[0]):
+                for i in range(6):
+                    for j in range(6):
+                        out[n, o, i, j] = (pad[n, :, i:i + 3, j:j + 3] * k[o]).sum() + b[o]
+        return out
+
+    h = np.maximum(conv(np.maximum(conv(img, w["conv1.weight"], w["conv1.bias"]), 0),
+                        w["conv2.weight"], w["conv2.bias"]), 0).reshape(3, -1)
+    hidden = np.maximum(h @ w["mlp.0.weight"].T + w["mlp.0.bias"], 0)
+    assert np.allclose(got, hidden @ w["mlp.2.weight"].T + w["mlp.2.bias"], rtol=1e-4, atol=1e-4)
+
+
+def test_encoder_embed_runs(spark, small_dir):
+    out = digits.digit_encoder_embed(spark, small_dir).toPandas()
+    assert len(out) > 0 and all(len(e) == 2 for e in out.embedding)
+    again = digits.digit_encoder_embed(spark, small_dir).toPandas().set_index("image_id")
+    first = out.set_index("image_id")
+    assert np.allclose(np.stack(first.embedding), np.stack(again.loc[first.index].embedding))
