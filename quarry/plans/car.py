@@ -40,10 +40,20 @@ def valid_step() -> Column:
                       & (F.col("t") >= 0), F.lit(False))
 
 
-def distinct_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid steps, one row per (episode_id, t)."""
+LOG_COLUMNS = ["run_id", "episode_id", "t", "seq", "obs", "action", "reward", "next_obs",
+               "terminal", "logged_at"]
+
+
+def distinct_steps(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid steps, one row per (episode_id, t), with the given columns.
+
+    Rows sharing (episode_id, t) are exact copies, so a hash ``distinct``
+    over the needed columns (the key included) removes them: map-side
+    de-duplication, no sort, and only those columns are read.
+    """
     raw = read_table(spark, data_dir, "car_transitions")
-    return raw.where(valid_step()).dropDuplicates(["episode_id", "t"])
+    cols = columns or LOG_COLUMNS
+    return raw.where(valid_step()).select(*cols).distinct()
 
 
 def cell(obs: Column) -> Column:
@@ -58,7 +68,8 @@ def shaped_reward(next_obs: Column) -> Column:
 
 def transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct steps with state, next_state and the shaped reward as ``reward``."""
-    steps = distinct_steps(spark, data_dir)
+    steps = distinct_steps(spark, data_dir, ["run_id", "episode_id", "t", "seq", "action",
+                                             "terminal", "obs", "next_obs"])
     return steps.select("run_id", "episode_id", "t", "seq", "action", "terminal",
                         cell(F.col("obs")).alias("state"),
                         cell(F.col("next_obs")).alias("next_state"),
@@ -66,12 +77,12 @@ def transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def car_shape_reward(spark: SparkSession, data_dir: str) -> DataFrame:
-    steps = distinct_steps(spark, data_dir)
+    steps = distinct_steps(spark, data_dir, ["episode_id", "t", "next_obs"])
     return steps.select("episode_id", "t", shaped_reward(F.col("next_obs")).alias("shaped_reward"))
 
 
 def car_discretize_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    steps = distinct_steps(spark, data_dir)
+    steps = distinct_steps(spark, data_dir, ["episode_id", "t", "obs", "next_obs"])
     return steps.select("episode_id", "t", cell(F.col("obs")).alias("state"),
                         cell(F.col("next_obs")).alias("next_state"))
 
@@ -202,7 +213,7 @@ def car_return_moving_average(spark: SparkSession, data_dir: str, w: int = 30) -
 
 def car_episode_check(spark: SparkSession, data_dir: str, cap: int = STEP_CAP) -> DataFrame:
     """Per episode: contiguity, broken observation links, early terminals and the cap."""
-    steps = distinct_steps(spark, data_dir)
+    steps = distinct_steps(spark, data_dir, ["run_id", "episode_id", "t", "obs", "next_obs", "terminal"])
     following = steps.select("episode_id", (F.col("t") - 1).alias("t"), F.col("obs").alias("_next_obs"))
     linked = steps.join(following, ["episode_id", "t"], "left")
     per_episode = linked.groupBy("episode_id").agg(

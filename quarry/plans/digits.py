@@ -198,7 +198,9 @@ def fit_digit_mixture(coords: DataFrame, rounds: int = EM_ROUNDS, seed: int = SE
         labelled = labelled.join(coords.select("image_id", "coords"), "image_id")
         start_rows = mixture.init_from_labels(labelled, "coords", "cluster", DIM).collect()
         start = mixture.mixture_of(start_rows, DIM)
-        start.covs = np.array([mixture.with_ridge_if_singular(c) for c in start.covs])
+        # A one-row cluster has no sample covariance: count it as singular (zero).
+        start.covs = np.array([mixture.with_ridge_if_singular(np.where(np.isfinite(c), c, 0.0))
+                               for c in start.covs])
         return mixture.fit_mixture(blocks, "coords", start, rounds)
     finally:
         blocks.release()

@@ -34,9 +34,13 @@ def valid_step() -> Column:
     return F.coalesce(four & F.col("action").isin(0, 1) & (F.col("t") >= 0), F.lit(False))
 
 
-def distinct_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+LOG_COLUMNS = ["run_id", "episode_id", "t", "obs", "action", "reward", "terminal", "logged_at"]
+
+
+def distinct_steps(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid steps, one row per (episode_id, t); copies are exact, so a hash distinct suffices."""
     raw = read_table(spark, data_dir, "pole_steps")
-    return raw.where(valid_step()).dropDuplicates(["episode_id", "t"])
+    return raw.where(valid_step()).select(*(columns or LOG_COLUMNS)).distinct()
 
 
 def policy_logits(obs: Column, weights: dict[str, np.ndarray]) -> list[Column]:
@@ -62,7 +66,7 @@ def policy_logits(obs: Column, weights: dict[str, np.ndarray]) -> list[Column]:
 def scored_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct steps with probs (softmax of the logits) and log_prob of the logged action."""
     weights = models.given_model(spark, data_dir, POLICY_MODEL)
-    steps = distinct_steps(spark, data_dir)
+    steps = distinct_steps(spark, data_dir, ["episode_id", "t", "obs", "action"])
     logits = policy_logits(F.col("obs"), weights)
     with_logits = steps.withColumn("_logits", F.array(*logits))
     top = F.array_max("_logits")
@@ -116,11 +120,11 @@ def returns_to_go(steps: DataFrame, gamma: float = GAMMA, eps: float = NORM_EPS)
 
 
 def pole_returns_to_go(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns_to_go(distinct_steps(spark, data_dir))
+    return returns_to_go(distinct_steps(spark, data_dir, ["episode_id", "t", "reward"]))
 
 
 def pole_episode_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    steps = distinct_steps(spark, data_dir)
+    steps = distinct_steps(spark, data_dir, ["run_id", "episode_id", "t", "reward"])
     episodes = steps.groupBy("run_id", "episode_id").agg(F.sum("reward").alias("ret"))
     return episodes.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_episodes"), F.avg("ret").alias("mean_return"),
@@ -158,7 +162,7 @@ def _gradient_block(weights: dict[str, np.ndarray]):
 def pole_policy_gradient(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """REINFORCE loss over all logged episodes, its gradient and one Adam step from zero moments."""
     weights = models.given_model(spark, data_dir, POLICY_MODEL)
-    steps = distinct_steps(spark, data_dir)
+    steps = distinct_steps(spark, data_dir, ["episode_id", "t", "obs", "action", "reward"])
     g = returns_to_go(steps).select("episode_id", "t", "g")
     rows = steps.join(g, ["episode_id", "t"]).select(
         F.transform("obs", lambda v: v.cast("double")).alias("obs"), "action", "g")

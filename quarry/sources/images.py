@@ -39,8 +39,10 @@ def grid(flat: F.Column, side: int) -> F.Column:
 def decoded_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct images with image1D (784 pixels, NULL when undecodable), label and split."""
     ship_code(spark)
-    raw = read_table(spark, data_dir, "digit_images").dropDuplicates(["image_id"])
-    return raw.select("image_id", "label", "split", png_pixels(F.col("image.bytes")).alias("image1D"))
+    raw = read_table(spark, data_dir, "digit_images")
+    # Rows sharing image_id are exact copies: a hash distinct on the needed columns.
+    distinct = raw.select("image_id", "label", "split", F.col("image.bytes").alias("bytes")).distinct()
+    return distinct.select("image_id", "label", "split", png_pixels(F.col("bytes")).alias("image1D"))
 
 
 def encoded_images(spark: SparkSession, data_dir: str) -> DataFrame:
