@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import ship_code
+from quarry.session import checkpoint_root, ship_code
 
 
 def _pack(columns: Sequence[str], widths: Sequence[int], max_rows: int):
@@ -93,6 +93,11 @@ class RowBlocks:
 
         self.names = names
         self.cached = packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
+        # A reliable checkpoint in the shared work folder: an executor lost
+        # during a long loop re-reads its blocks instead of recomputing the
+        # whole upstream query.
+        checkpoint_root(df.sparkSession)
+        self.cached.checkpoint()
         first = names[0]
         sizes = self.cached.map(lambda blk: int(blk[first].shape[0])).collect()
         self.n_blocks = len(sizes)

@@ -110,9 +110,9 @@ def solve_values(edges: pd.DataFrame, gamma: float, eps: float, max_sweeps: int
     return states, v[:n_out].copy(), action_values[best], sweeps
 
 
-def value_iteration(edges: DataFrame, group_cols: Sequence[str], state_type: T.DataType,
-                    gamma: float = 0.999, eps: float = 0.001) -> DataFrame:
-    """Per group: value, greedy action and adopted sweeps for every state with outgoing edges."""
+def value_iteration_in_tasks(edges: DataFrame, group_cols: Sequence[str], state_type: T.DataType,
+                             gamma: float = 0.999, eps: float = 0.001) -> DataFrame:
+    """Per group: value iteration inside one task per group (``applyInPandas``)."""
     ship_code(edges.sparkSession)
     group_cols = list(group_cols)
     fields = [edges.schema[c] for c in group_cols]
@@ -132,6 +132,79 @@ def value_iteration(edges: DataFrame, group_cols: Sequence[str], state_type: T.D
     return edges.select(*cols).groupBy(*group_cols).applyInPandas(solve, schema)
 
 
+def q_backup(edges: DataFrame, values: DataFrame, group_cols: Sequence[str], gamma: float) -> DataFrame:
+    """Q(s,a) = Σ prob·(reward + γ·V(s′)) by a left equi-join on next_state; unseen V = 0."""
+    group_cols = list(group_cols)
+    v_next = values.select(*group_cols, F.col("state").alias("next_state"), F.col("value").alias("_v_next"))
+    joined = edges.join(v_next, [*group_cols, "next_state"], "left")
+    term = F.col("prob") * (F.coalesce(F.col("reward"), F.lit(0.0))
+                            + F.lit(gamma) * F.coalesce(F.col("_v_next"), F.lit(0.0)))
+    return joined.groupBy(*group_cols, "state", "action").agg(F.sum(term).alias("q"))
+
+
+def value_iteration_sweeps(edges: DataFrame, group_cols: Sequence[str], gamma: float = 0.999,
+                           eps: float = 0.001, max_sweeps: int = 1_000_000) -> DataFrame:
+    """Value iteration as a loop of Spark jobs, for models too large for one task.
+
+    Each sweep is a ``q_backup`` join and a grouped maximum; a group stops at
+    the first sweep whose largest change is below ``eps`` (that sweep is not
+    adopted) while the other groups go on.  Values and the per-group status
+    are checkpointed every sweep, so the lineage stays one sweep long.
+    """
+    spark = edges.sparkSession
+    from quarry.session import checkpoint_root
+
+    checkpoint_root(spark)
+    group_cols = list(group_cols) or ["_vi_all"]
+    if "_vi_all" in group_cols and "_vi_all" not in edges.columns:
+        edges = edges.withColumn("_vi_all", F.lit(0))
+    edges = edges.select(*group_cols, "state", "action", "next_state", "prob", "reward").checkpoint()
+    values = edges.select(*group_cols, "state").distinct().withColumn("value", F.lit(0.0)).checkpoint()
+    status = edges.select(*group_cols).distinct() \
+        .withColumn("active", F.lit(True)).withColumn("sweeps", F.lit(0)).checkpoint()
+    for _ in range(max_sweeps):
+        live = status.where("active").select(*group_cols)
+        q = q_backup(edges.join(live, group_cols, "left_semi"), values, group_cols, gamma)
+        v_new = q.groupBy(*group_cols, "state").agg(F.max("q").alias("v_new"))
+        change = (v_new.join(values, [*group_cols, "state"])
+                  .groupBy(*group_cols).agg(F.max(F.abs(F.col("v_new") - F.col("value"))).alias("delta")))
+        adopt = change.where(F.col("delta") >= F.lit(eps)).select(*group_cols)
+        updates = v_new.join(adopt, group_cols, "left_semi")
+        values = (values.join(updates, [*group_cols, "state"], "left")
+                  .select(*group_cols, "state", F.coalesce("v_new", "value").alias("value"))).checkpoint()
+        adopted = adopt.withColumn("_adopted", F.lit(True))
+        status = (status.join(adopted, group_cols, "left")
+                  .select(*group_cols,
+                          (F.col("active") & F.coalesce("_adopted", F.lit(False))).alias("active"),
+                          (F.col("sweeps") + F.when(F.col("_adopted"), 1).otherwise(0)).alias("sweeps"))
+                  ).checkpoint()
+        if status.where("active").limit(1).count() == 0:
+            break
+    q = q_backup(edges, values, group_cols, gamma)
+    best = q.groupBy(*group_cols, "state").agg(
+        F.max_by("action", F.struct(F.col("q"), F.col("action"))).alias("action"))
+    out = values.join(best, [*group_cols, "state"]).join(status.select(*group_cols, "sweeps"), group_cols)
+    out = out.select(*group_cols, "state", "value", F.col("action").cast("int").alias("action"),
+                     F.col("sweeps").cast("int").alias("sweeps"))
+    return out.drop("_vi_all") if "_vi_all" in out.columns else out
+
+
+def value_iteration(edges: DataFrame, group_cols: Sequence[str], state_type: T.DataType,
+                    gamma: float = 0.999, eps: float = 0.001,
+                    max_edges_per_task: int = 2_000_000) -> DataFrame:
+    """Per group: value, greedy action (largest on ties) and adopted sweeps.
+
+    When every group's edge table has at most ``max_edges_per_task`` rows
+    (the usual case: it is bounded by the state and action spaces), each
+    group is solved inside one task; otherwise the sweeps run as Spark joins.
+    """
+    group_cols = list(group_cols)
+    largest = edges.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_edges_per_task:
+        return value_iteration_in_tasks(edges, group_cols, state_type, gamma, eps)
+    return value_iteration_sweeps(edges, group_cols, gamma, eps)
+
+
 # ----------------------------------------------------------------- Q-learning
 
 def _replay_partition(group_cols: Sequence[str], gamma: float, alpha: float, actions):

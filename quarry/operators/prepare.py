@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.arrays import lit_array
 from quarry.functions.random import uniform
-from quarry.operators.ordering import running_sum
+from quarry.operators.ordering import number_within, running_sum
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -174,3 +174,50 @@ def discretize(x: Column, edges: Sequence[float]) -> Column:
     """Number of edges less than or equal to ``x`` (0..len(edges))."""
     counted = F.size(F.filter(lit_array(edges), lambda e: e <= x.cast("double"))).cast("int")
     return F.when(x.isNotNull(), counted)
+
+
+def assemble_features(df: DataFrame, features: Sequence[str], target: str | None = None,
+                      with_bias: bool = False, drop: Sequence[str] = ("__index_level_0__",),
+                      out_col: str = "features") -> DataFrame:
+    """Drop leftover index columns and gather the features into one array<double>.
+
+    With ``with_bias`` a trailing constant 1 is appended (the bias input of
+    the logistic model).  The target, when given, is kept as ``label``.
+    """
+    cols = [F.col(c).cast("double") for c in features]
+    if with_bias:
+        cols.append(F.lit(1.0))
+    keep = [c for c in df.columns if c not in set(drop) | set(features) and c != target]
+    out = [*keep, F.array(*cols).alias(out_col)]
+    if target is not None:
+        out.append(F.col(target).alias("label"))
+    return df.select(*out)
+
+
+def ordered_split(df: DataFrame, order_cols: Sequence[str], shares: Sequence[tuple[str, float]],
+                  out_col: str = "split") -> DataFrame:
+    """Split in row order (the unshuffled mode): the first share of rows, then the next, ...
+
+    Rows are numbered by a distributed sort of ``order_cols`` (which must be
+    a total order), then cut at the cumulative shares of the row count.
+    """
+    numbered = number_within(df.withColumn("_os_g", F.lit(0)), ["_os_g"], list(order_cols), "_os_k")
+    total = numbered.agg(F.max("_os_k").alias("_os_n"))
+    with_n = numbered.crossJoin(F.broadcast(total))
+    position = (F.col("_os_k") - 1) / F.col("_os_n")
+    expr, bound = None, 0.0
+    for name, share in shares[:-1]:
+        bound += share
+        cond = position < F.lit(bound)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    last = F.lit(shares[-1][0])
+    label = last if expr is None else expr.otherwise(last)
+    return with_n.withColumn(out_col, label).drop("_os_g", "_os_k", "_os_n")
+
+
+def merge_splits(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union of several splits (for example train and validation)."""
+    out = frames[0]
+    for other in frames[1:]:
+        out = out.unionByName(other)
+    return out

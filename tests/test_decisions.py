@@ -185,3 +185,23 @@ def test_event_q_learning_replay(spark, data_root):
         assert len(mine) == len(q)
         for r in mine.itertuples():
             assert r.q == pytest.approx(q[(r.state, r.action)], rel=1e-12, abs=1e-12)
+
+
+def test_sweep_loop_matches_in_task_solver(spark, data_root):
+    edges = car.car_transition_model(spark, f"{data_root}/sf0.001").where(F.col("run_id") <= 3)
+    a = decisions.value_iteration_in_tasks(edges, ["run_id"], T.ArrayType(T.IntegerType()), gamma=0.9, eps=0.01)
+    b = decisions.value_iteration_sweeps(edges, ["run_id"], gamma=0.9, eps=0.01)
+    left = {(r.run_id, tuple(r.state)): (r.value, r.action, r.sweeps) for r in a.collect()}
+    right = {(r.run_id, tuple(r.state)): (r.value, r.action, r.sweeps) for r in b.collect()}
+    assert left.keys() == right.keys()
+    for k, (v, act, n) in left.items():
+        assert right[k][0] == pytest.approx(v, rel=1e-9, abs=1e-9) and right[k][1:] == (act, n)
+
+
+def test_sweep_loop_worked_case(spark):
+    edges = spark.createDataFrame(
+        [("A", 0, "T", 1.0, 1.0), ("A", 1, "T", 1.0, 1.0), ("B", 0, "A", 1.0, 0.0)],
+        "state string, action int, next_state string, prob double, reward double")
+    rows = {r["state"]: r for r in decisions.value_iteration_sweeps(edges, [], gamma=0.5).collect()}
+    assert rows["A"]["value"] == pytest.approx(1.0) and rows["B"]["value"] == pytest.approx(0.5)
+    assert rows["A"]["action"] == 1 and rows["B"]["action"] == 0 and rows["A"]["sweeps"] == 2

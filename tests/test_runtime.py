@@ -150,3 +150,16 @@ def test_mse_gradient_oracle(spark, small_dir):
 def test_profile_column_name_and_nulls(spark, data_root):
     out = runtime.runtime_profile(spark, f"{data_root}/odd").where(F.col("column") == "Run_time")
     assert out.count() == 1
+
+
+def test_ordered_split_and_assembly(spark):
+    from quarry.operators.prepare import assemble_features, merge_splits, ordered_split
+
+    df = spark.createDataFrame([(i, float(i), float(2 * i), i % 2) for i in range(20)],
+                               "__index_level_0__ long, a double, b double, y int")
+    split = ordered_split(df, ["__index_level_0__"], [("train", 0.8), ("test", 0.2)]).toPandas()
+    assert sorted(split[split.split == "test"].__index_level_0__) == [16, 17, 18, 19]
+    feats = assemble_features(df, ["a", "b"], target="y", with_bias=True).first()
+    assert feats["features"] == [0.0, 0.0, 1.0] and feats["label"] == 0
+    assert "__index_level_0__" not in assemble_features(df, ["a"]).columns
+    assert merge_splits([df, df]).count() == 40
