@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import last_non_null, number_within, trailing_window
-from quarry.session import work_path
+from quarry.session import completed_versions, work_path
 from quarry.sources.tables import SCHEMAS, read_table
 
 METRIC_COLUMNS = ["run_id", "step", "logged_at", "loss", "reward", "lr", "step_seconds"]
@@ -47,9 +47,7 @@ def ingest_train_metrics(spark: SparkSession, data_dir: str, out_dir: str | None
 def merge_latest(spark: SparkSession, new_rows: DataFrame, table_path: str, keys: list[str],
                  order_col: str, columns: list[str]) -> DataFrame:
     """Upsert ``new_rows`` into the Parquet table at ``table_path`` (versioned folders)."""
-    import os
-
-    versions = sorted(int(v) for v in os.listdir(table_path)) if os.path.isdir(table_path) else []
+    versions = completed_versions(spark, table_path)
     combined = new_rows.select(*columns)
     if versions:
         current = spark.read.parquet(f"{table_path}/{versions[-1]}").select(*columns)

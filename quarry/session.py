@@ -75,27 +75,64 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any Hadoop-compatible file system."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names inside a folder on any Hadoop-compatible file system ([] if absent)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def completed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbered sub-folders of ``path`` that were written completely (have _SUCCESS)."""
+    return sorted(int(name) for name in list_names(spark, path)
+                  if name.isdigit() and "_SUCCESS" in list_names(spark, f"{path}/{name}"))
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def ship_code(spark: SparkSession) -> None:
     """Make the quarry package importable by Python workers (once per context).
 
     Jobs that run Python inside tasks (Arrow batches, grouped maps, blocks)
-    pickle functions by reference to this package.  When the workers cannot
-    already import it, a zip of the package is written to the shared work
-    folder and added with ``addPyFile``, as ``--py-files`` would.
+    pickle functions by reference to this package.  A zip of the package is
+    written to the shared work folder and added with ``addPyFile``, as
+    ``--py-files`` would.
     """
     sc = spark.sparkContext
     if getattr(sc, "_quarry_shipped", False):
         return
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), "code", uuid.uuid4().hex[:12], "quarry.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
-                    path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{checkpoint_root(spark).rstrip('/')}/code/{uuid.uuid4().hex[:12]}/quarry.zip"
+    write_bytes(spark, target, buffer.getvalue())
     sc.addPyFile(target)
     sc._quarry_shipped = True

@@ -27,29 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import ship_code
+from quarry.session import completed_versions, is_dir, ship_code
 from quarry.sources.tables import SCHEMAS, table_path
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names in a folder of any Hadoop-compatible file system ([] if it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(hpath)]
-
-
-def completed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbered sub-folders of ``path`` that were written completely (have _SUCCESS)."""
-    out = []
-    for name in list_names(spark, path):
-        if name.isdigit() and "_SUCCESS" in list_names(spark, f"{path}/{name}"):
-            out.append(int(name))
-    return sorted(out)
-
-
 def log_stream(spark: SparkSession, data_dir: str, table: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of one log table with its declared schema (never inferred).
@@ -63,7 +44,7 @@ def log_stream(spark: SparkSession, data_dir: str, table: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = table_path(data_dir, table)
-    if os.path.isdir(path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
 

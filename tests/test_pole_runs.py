@@ -127,3 +127,17 @@ def test_model_params_roundtrip(spark, small_dir):
     path = models.save_model_table(spark.createDataFrame(back), f"{spark.conf.get('spark.checkpoint.dir')}/m2")
     with pytest.raises(KeyError):
         models.load_model_table(spark, path, "no_such_model")
+
+
+def test_metrics_merge_is_idempotent(spark, data_root):
+    import tempfile
+
+    data_dir = f"{data_root}/odd"
+    out = tempfile.mkdtemp(prefix="metrics-")
+    first = runs.ingest_train_metrics(spark, data_dir, out_dir=out).toPandas()
+    second = runs.ingest_train_metrics(spark, data_dir, out_dir=out).toPandas()
+    key = ["run_id", "step"]
+    a = first.sort_values(key).reset_index(drop=True)
+    b = second.sort_values(key).reset_index(drop=True)
+    assert len(a) == len(b) and (a[key] == b[key]).all().all()
+    assert ((a.logged_at == b.logged_at) | (a.logged_at.isna() & b.logged_at.isna())).all()
