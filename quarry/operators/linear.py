@@ -108,3 +108,15 @@ def regression_metrics(prediction: Column, target: Column) -> list[Column]:
             mean_y.alias("mean_target"),
             (F.abs(mean_p - mean_y) / mean_y).alias("relative_error"),
             (F.lit(1.0) - mse / F.var_pop(target)).alias("r2")]
+
+
+def ridge_minimiser(m: Moments, lam: float) -> tuple[np.ndarray, float]:
+    """Exact minimiser of mean((x·w + b − y)²) + λ·|w|² (bias unpenalised) from the moments."""
+    n, d = m.n, len(m.sx)
+    a = np.zeros((d + 1, d + 1))
+    a[:d, :d] = m.sxx / n + lam * np.eye(d)
+    a[:d, d] = a[d, :d] = m.sx / n
+    a[d, d] = 1.0
+    rhs = np.append(m.sxy / n, m.sy / n)
+    sol = np.linalg.solve(a, rhs)
+    return sol[:d], float(sol[d])

@@ -90,3 +90,14 @@ def final_loss(rows: DataFrame, width: int, beta: Sequence[float]) -> float:
     finally:
         blocks.release()
     return float(tot[1] / tot[0])
+
+
+def logistic_optimum(rows: DataFrame, max_iter: int = 500) -> np.ndarray:
+    """Unpenalised cross-entropy minimiser (bias last) of weighted rows, by MLlib's L-BFGS."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    data = rows.select(array_to_vector("x").alias("features"), F.col("y").alias("label"), "w")
+    model = LogisticRegression(regParam=0.0, standardization=False, maxIter=max_iter, tol=1e-12,
+                               weightCol="w", family="binomial").fit(data)
+    return np.append(model.coefficients.toArray(), model.intercept)

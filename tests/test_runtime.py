@@ -163,3 +163,30 @@ def test_ordered_split_and_assembly(spark):
     assert feats["features"] == [0.0, 0.0, 1.0] and feats["label"] == 0
     assert "__index_level_0__" not in assemble_features(df, ["a"]).columns
     assert merge_splits([df, df]).count() == 40
+
+
+def test_jobs_near_exact_minimisers(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import linear, logistic
+    from quarry.sources.kernel_timings import load_clean_timings
+
+    scaled, x = runtime._scaled(load_clean_timings(spark, mid_dir))
+    split = runtime.hash_split(123, [F.col("row_index")], runtime.SPLIT_SHARES)
+    rows = scaled.withColumn("split", split)
+    train = rows.where(F.col("split") != "test")
+    test = rows.where(F.col("split") == "test")
+    w, b = linear.ridge_minimiser(linear.moments(train, x, F.col("log_run_time")), 10.0)
+    best = test.agg(*linear.regression_metrics(linear.linear_predict(x, w, b), F.col("log_run_time"))).first()
+    job = runtime.runtime_regression_job(spark, mid_dir).first()
+    assert job["n"] == best["n"]
+    assert job["mse"] == pytest.approx(best["mse"], rel=0.05)
+    assert job["mean_prediction"] == pytest.approx(best["mean_prediction"], abs=0.05)
+
+    labelled = train.withColumn("label", runtime.threshold_label(F.col("log_run_time"), runtime.SLOW_THRESHOLD))
+    beta = logistic.logistic_optimum(logistic.weighted_rows(labelled, x, F.col("label")))
+    pred = (logistic.logistic_probability(x, beta) > 0.5).cast("int")
+    labels = runtime.threshold_label(F.col("log_run_time"), runtime.SLOW_THRESHOLD)
+    acc = test.agg(F.avg((pred == labels).cast("double"))).first()[0]
+    out = runtime.runtime_classification_job(spark, mid_dir, steps=1000).first()
+    assert out["accuracy"] == pytest.approx(acc, abs=0.03)
