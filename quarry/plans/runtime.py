@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +23,7 @@ from quarry.operators.ordering import number_within
 from quarry.operators.prepare import (hash_split, minmax_scale, profile, standard_scale,
                                       threshold_label)
 from quarry.functions.random import uniform
-from quarry.session import work_path
+from quarry.session import ship_code, work_path
 from quarry.sources import models
 from quarry.sources.kernel_timings import (ROW_KEY, distinct_runs, ingest_kernel_timings,
                                            load_clean_timings)
@@ -142,6 +143,65 @@ def assign_minibatches(rows: DataFrame, key: str, batch_size: int, epochs: int,
     return out, n, n_batches
 
 
+def _gram_by_batch(feats: list[str], n: int, batch_size: int, perms: list[tuple[int, int, int]]):
+    """Per partition: the Gram matrix of [x, 1, y] for every (epoch, batch) its rows fall in."""
+    d = len(feats) + 2
+
+    def run(batches):
+        parts = [b for b in batches if b.num_rows]
+        if not parts:
+            return
+        table = pa.Table.from_batches(parts)
+        z = np.column_stack([table.column(c).to_numpy().astype(np.float64) for c in feats]
+                            + [np.ones(table.num_rows), table.column("y").to_numpy().astype(np.float64)])
+        idx = table.column("_mb_i").to_numpy().astype(object if n >= 2 ** 31 else np.int64)
+        for epoch, a, c in perms:
+            batch = ((idx * a + c) % n // batch_size).astype(np.int64)
+            order = np.argsort(batch, kind="stable")
+            ids, starts = np.unique(batch[order], return_index=True)
+            ends = np.append(starts[1:], len(order))
+            grams = [z[order[s:e]].T @ z[order[s:e]] for s, e in zip(starts, ends)]
+            yield pa.RecordBatch.from_pydict({
+                "epoch": pa.array([epoch] * len(ids), pa.int32()),
+                "batch_id": pa.array(ids.astype(np.int32), pa.int32()),
+                "gram": pa.array([g.ravel() for g in grams], pa.list_(pa.float64()))})
+
+    return run, d
+
+
+def minibatch_moments(rows: DataFrame, feats: list[str], batch_size: int, epochs: int, seed: int):
+    """Least-squares moments of every (epoch, batch) of shuffled mini-batches, in step order.
+
+    Rows are numbered once (distributed sort by a seeded hash); each task
+    then deals its own rows into every epoch's batches by the affine
+    permutation and sums [x, 1, y]ᵀ[x, 1, y] per batch with NumPy.  Partial
+    sums of one batch (at most one per partition) are added in a grouped
+    aggregate, and the steps stream to the driver in order.  Returns
+    (iterator of ((epoch, batch), Moments), N, batches per epoch).
+    """
+    spark = rows.sparkSession
+    ship_code(spark)
+    keyed = rows.withColumn("_mb_g", F.lit(0)).withColumn("_mb_h", uniform(seed, F.col("row_index")))
+    numbered = number_within(keyed, ["_mb_g"], ["_mb_h", "row_index"], "_mb_i") \
+        .withColumn("_mb_i", F.col("_mb_i") - 1).select(*feats, "y", "_mb_i")
+    n = numbered.count()
+    n_batches = max(1, -(-n // batch_size))
+    run, d = _gram_by_batch(feats, n, batch_size, _coprime_steps(n, epochs, seed))
+    partial = numbered.mapInArrow(run, "epoch int, batch_id int, gram array<double>")
+    summed = partial.groupBy("epoch", "batch_id").agg(F.aggregate(
+        F.collect_list("gram"), F.array_repeat(F.lit(0.0), d * d),
+        lambda acc, g: F.zip_with(acc, g, lambda u, v: u + v)).alias("gram")).orderBy("epoch", "batch_id")
+
+    def steps():
+        k = d - 2
+        for row in summed.toLocalIterator(prefetchPartitions=True):
+            g = np.asarray(row["gram"]).reshape(d, d)
+            yield (row["epoch"], row["batch_id"]), linear.Moments(
+                g[k, k], g[:k, k], g[:k, :k], g[:k, k + 1], g[k, k + 1], g[k + 1, k + 1])
+
+    return steps(), n, n_batches
+
+
 def runtime_minibatches(spark: SparkSession, data_dir: str, batch_size: int = 4096,
                         epochs: int = 100, seed: int = 123) -> DataFrame:
     """Rows per (epoch, batch) when valid runs are dealt into shuffled mini-batches."""
@@ -225,11 +285,9 @@ def runtime_regression_job(spark: SparkSession, data_dir: str, batch_size: int =
 
     splits = spark.read.parquet(f"{out_dir}/splits")
     fit_rows = splits.where(F.col("split").isin("train", "validation"))
-    dealt, n, n_batches = assign_minibatches(fit_rows, "row_index", batch_size, epochs, seed)
-    x = [F.col(c) for c in feats]
+    ordered, n, n_batches = minibatch_moments(fit_rows, feats, batch_size, epochs, seed)
     total_steps = epochs * n_batches
     rates = step_decay(0.01, 0.99, 10, 0.0001, total_steps)
-    ordered = linear.batch_moments(dealt, ["epoch", "batch_id"], x, F.col("y"))
     keys: list[tuple] = []
 
     def steps():

@@ -190,3 +190,23 @@ def test_jobs_near_exact_minimisers(spark, mid_dir):
     acc = test.agg(F.avg((pred == labels).cast("double"))).first()[0]
     out = runtime.runtime_classification_job(spark, mid_dir, steps=1000).first()
     assert out["accuracy"] == pytest.approx(acc, abs=0.03)
+
+
+def test_minibatch_moments_match_dealt_rows(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import linear
+    from quarry.sources.kernel_timings import load_clean_timings
+
+    scaled, _ = runtime._scaled(load_clean_timings(spark, small_dir))
+    feats = [f"{c}_x" for c in runtime.KERNEL_PARAMS]
+    rows = scaled.select("row_index", *feats, F.col("log_run_time").alias("y"))
+    fast, n, nb = runtime.minibatch_moments(rows, feats, 100, 3, 9)
+    dealt, n2, nb2 = runtime.assign_minibatches(rows, "row_index", 100, 3, 9)
+    slow = dict(linear.batch_moments(dealt, ["epoch", "batch_id"], [F.col(c) for c in feats], F.col("y")))
+    fast = dict(fast)
+    assert (n, nb) == (n2, nb2) and fast.keys() == slow.keys() and len(fast) == 3 * nb
+    for key, m in fast.items():
+        s = slow[key]
+        assert m.n == s.n and np.allclose(m.sxx, s.sxx) and np.allclose(m.sx, s.sx)
+        assert np.allclose(m.sxy, s.sxy) and m.sy == pytest.approx(s.sy) and m.syy == pytest.approx(s.syy)
