@@ -106,8 +106,8 @@ def regression_metrics(prediction: Column, target: Column) -> list[Column]:
     mean_p, mean_y = F.avg(prediction), F.avg(target)
     return [F.count(F.lit(1)).alias("n"), mse.alias("mse"), mean_p.alias("mean_prediction"),
             mean_y.alias("mean_target"),
-            (F.abs(mean_p - mean_y) / mean_y).alias("relative_error"),
-            (F.lit(1.0) - mse / F.var_pop(target)).alias("r2")]
+            F.try_divide(F.abs(mean_p - mean_y), mean_y).alias("relative_error"),
+            (F.lit(1.0) - F.try_divide(mse, F.var_pop(target))).alias("r2")]
 
 
 def ridge_minimiser(m: Moments, lam: float) -> tuple[np.ndarray, float]:

@@ -24,8 +24,8 @@ GOAL_EVENT = "purchase"
 def action_from_props(props) -> F.Column:
     """k mod 3 (0..2) when the JSON text has an integer field k, else NULL."""
     k = F.get_json_object(props, "$.k")
-    integral = k.rlike(r"^-?[0-9]+$")
-    return F.when(integral, F.pmod(k.cast("long"), F.lit(3)).cast("int"))
+    value = F.when(k.rlike(r"^-?[0-9]+$"), k.try_cast("long"))
+    return F.pmod(value, F.lit(3)).cast("int")
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:

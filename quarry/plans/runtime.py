@@ -355,7 +355,7 @@ def runtime_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     pred = (logistic.logistic_probability(x, beta) > F.lit(0.5)).cast("int")
     correct = F.sum((pred == F.col("label")).cast("long"))
     return rows.agg(F.count(F.lit(1)).alias("n"), correct.alias("correct"),
-                    (correct / F.count(F.lit(1))).alias("accuracy"))
+                    F.try_divide(correct, F.count(F.lit(1))).alias("accuracy"))
 
 
 def runtime_logistic_fit(spark: SparkSession, data_dir: str, steps: int = 1000,
