@@ -269,7 +269,7 @@ def car_policy_tables_roundtrip(spark: SparkSession, data_dir: str,
     return fresh.read.schema(schema).parquet(f"{out_dir}/q")
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------ expected-result SQL (DuckDB dialect)
 
 def _edges_sql(edges: list[float]) -> str:
     return "[" + ", ".join(repr(e) for e in edges) + "]"

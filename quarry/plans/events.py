@@ -93,7 +93,7 @@ def event_rolling_value(spark: SparkSession, data_dir: str, w: int = 5) -> DataF
     return rolled.select("event_id", "user_id", "k", "rolling_mean", full.alias("full_window_mean"))
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------ expected-result SQL (DuckDB dialect)
 
 _TRANSITIONS_SQL = """
 ev AS (

@@ -138,7 +138,7 @@ def flower_deep_mlp(spark: SparkSession, data_dir: str, max_iter: int = 1000, se
         "n_layers int, n_iter int, final_loss double, accuracy double")
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------ expected-result SQL (DuckDB dialect)
 
 STANDARD_SCALE_SQL = """
 WITH f AS (SELECT DISTINCT * FROM flower_samples)

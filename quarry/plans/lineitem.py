@@ -79,7 +79,7 @@ def lineitem_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(lines, cols, exact=True)
 
 
-# Reference SQL (DuckDB dialect) for the profile job, over the ``lineitem`` table.
+# Expected-result SQL (DuckDB dialect) for the profile job, over the ``lineitem`` table.
 FEATURE_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{name}' AS "column", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std,
        min(v) AS min, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50,

@@ -190,7 +190,7 @@ def pole_policy_gradient(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.createDataFrame(out, "name string, grad array<double>, updated array<double>, loss double")
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------ expected-result SQL (DuckDB dialect)
 
 _POLE_STEPS_SQL = """
 steps AS (

@@ -135,7 +135,7 @@ def reward_moving_average(spark: SparkSession, data_dir: str, w: int = 30) -> Da
     return rolled.where(F.col("_k") > F.lit(w)).select("run_id", "step", "moving_average")
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------ expected-result SQL (DuckDB dialect)
 
 _UPSERTED_SQL = """
 m AS (SELECT * EXCLUDE (rn) FROM (

@@ -403,7 +403,7 @@ def runtime_classification_job(spark: SparkSession, data_dir: str, steps: int =
                .withColumn("final_loss", F.lit(loss))
 
 
-# ------------------------------------------------ reference SQL (DuckDB dialect)
+# ------------------------------------------ expected-result SQL (DuckDB dialect)
 # Each constant states, over tables registered under their own names, what the
 # job of the same purpose returns; the tests compare the Spark jobs with them.
 

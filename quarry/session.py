@@ -114,7 +114,7 @@ def ship_code(spark: SparkSession) -> None:
     """Make the quarry package importable by Python workers (once per context).
 
     Jobs that run Python inside tasks (Arrow batches, grouped maps, blocks)
-    pickle functions by reference to this package.  A zip of the package is
+    pickle functions by name from this package.  A zip of the package is
     written to the shared work folder and added with ``addPyFile``, as
     ``--py-files`` would.
     """

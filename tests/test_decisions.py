@@ -1,4 +1,4 @@
-"""Transition logs: reference SQL, worked MDP cases and brute-force replays."""
+"""Transition logs: expected-result SQL, worked MDP cases and brute-force replays."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ def _sortable(df: pd.DataFrame) -> pd.DataFrame:
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql,key", CAR_SQL + EVENT_SQL, ids=[c[0] for c in CAR_SQL + EVENT_SQL])
-def test_matches_reference_sql(spark, data_root, folder, name, sql, key):
+def test_matches_expected_sql(spark, data_root, folder, name, sql, key):
     data_dir = f"{data_root}/{folder}"
     module = car if name.startswith("car") else events
     got = getattr(module, name)(spark, data_dir)

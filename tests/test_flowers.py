@@ -1,4 +1,4 @@
-"""Flower jobs: reference SQL, NumPy back-propagation and the label check."""
+"""Flower jobs: expected-result SQL, NumPy back-propagation and the label check."""
 
 from __future__ import annotations
 

@@ -22,7 +22,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,key", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
-def test_matches_reference_sql(spark, data_root, folder, job, sql, key):
+def test_matches_expected_sql(spark, data_root, folder, job, sql, key):
     data_dir = f"{data_root}/{folder}"
     assert_frames_match(job(spark, data_dir), duck(sql, data_dir), key, rel=1e-9, abs_=1e-9)
 

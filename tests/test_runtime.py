@@ -1,4 +1,4 @@
-"""Kernel-timing jobs against reference SQL, worked cases and invariants."""
+"""Kernel-timing jobs against expected-result SQL, worked cases and invariants."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ SQL_CASES = [
 
 
 @pytest.mark.parametrize("name,sql,key", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_matches_reference_sql(spark, small_dir, name, sql, key):
+def test_matches_expected_sql(spark, small_dir, name, sql, key):
     job = getattr(runtime, name)
     assert_frames_match(job(spark, small_dir), duck(sql, small_dir), key, rel=1e-9, abs_=1e-9)
 
