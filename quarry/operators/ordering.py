@@ -86,7 +86,8 @@ def running_sum(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
                                                    T.StructField(_LOCAL, sum_type, False)])
     local = ordered.mapInPandas(_local_running_sums(group_cols, value_col, integral), schema)
     local = local.checkpoint(eager=True)
-    totals = local.groupBy(_PID, *group_cols).agg(F.max(_LOCAL).alias("_ord_total"))
+    filled = F.coalesce(F.col(value_col).cast(sum_type), F.lit(0).cast(sum_type))
+    totals = local.groupBy(_PID, *group_cols).agg(F.sum(filled).alias("_ord_total"))
     before = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PID, *group_cols,
                             F.coalesce(F.sum("_ord_total").over(before), F.lit(0).cast(sum_type))
