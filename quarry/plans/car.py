@@ -382,3 +382,12 @@ def car_stream_q_learning(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or work_path(spark, "car_stream_q")
     steps = _stream_transitions(spark, data_dir, max_files_per_trigger)
     return stream_q_learning(spark, steps, STATE_TYPE, out_dir, gamma=GAMMA)
+
+INGEST_SQL = "WITH " + _STEPS_SQL + "\nSELECT " + ", ".join(LOG_COLUMNS) + " FROM steps"
+
+RETURN_MOVING_AVERAGE_SQL = "WITH " + _STEPS_SQL + """,
+e AS (SELECT run_id, episode_id, min(seq) AS first_seq, sum(reward) AS ret FROM tr GROUP BY ALL),
+k AS (SELECT run_id, ret, row_number() OVER (PARTITION BY run_id ORDER BY first_seq, episode_id) AS k FROM e),
+a AS (SELECT run_id, k, avg(ret) OVER (PARTITION BY run_id ORDER BY k
+        ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS moving_average FROM k)
+SELECT run_id, k AS episode_index, moving_average FROM a WHERE k > 30"""

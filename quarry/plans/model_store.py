@@ -23,3 +23,7 @@ def model_params_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | No
     for name in names:
         models.load_model_table(fresh, f"{out_dir}/models", name)
     return models.load_model_table(fresh, f"{out_dir}/models")
+
+
+# Expected-result SQL (DuckDB dialect): the stored parameter rows, each once.
+ROUNDTRIP_SQL = 'SELECT DISTINCT model, name, shape, "values" FROM model_params'

@@ -216,3 +216,14 @@ def ingest_pole_steps(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or work_path(spark, "pole_ingest")
     return ingest_log(spark, data_dir, "pole_steps", valid_step(), ["episode_id", "t"], out_dir,
                       max_files_per_trigger)
+
+INGEST_SQL = "WITH " + _POLE_STEPS_SQL + "\nSELECT " + ", ".join(LOG_COLUMNS) + " FROM steps"
+
+RETURNS_TO_GO_SQL = "WITH " + _POLE_STEPS_SQL + """,
+r AS (SELECT episode_id, t, coalesce(reward, 0) AS reward,
+             row_number() OVER (PARTITION BY episode_id ORDER BY t) AS i FROM steps),
+g AS (SELECT a.episode_id, a.t, sum(power(0.9, b.i - a.i) * b.reward) AS g
+      FROM r a JOIN r b ON a.episode_id = b.episode_id AND b.i >= a.i GROUP BY a.episode_id, a.t)
+SELECT episode_id, t, g,
+       (g - avg(g) OVER e) / (stddev_pop(g) OVER e + 1.1920928955078125e-07) AS normalised
+FROM g WINDOW e AS (PARTITION BY episode_id)"""

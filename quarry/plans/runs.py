@@ -172,3 +172,15 @@ b AS (SELECT m.run_id, min(m.step) AS min_loss_step FROM m JOIN h ON m.run_id =
 SELECT s.run_id, s.task, s.lr, s.reg_lambda, s.batch_size, coalesce(h.n_steps, 0) AS n_steps,
        h.final_loss, h.min_loss, b.min_loss_step, coalesce(h.bad, false) AS diverged
 FROM s LEFT JOIN h ON s.run_id = h.run_id LEFT JOIN b ON s.run_id = b.run_id"""
+
+SETTINGS_SQL = "WITH " + _SETTINGS_SQL + "\nSELECT * FROM s"
+
+BEST_RUN_SQL = "WITH " + _UPSERTED_SQL + ", " + _SETTINGS_SQL + """,
+h AS (SELECT run_id, arg_max(loss, step) AS final_loss,
+             coalesce(bool_or(isnan(loss) OR isinf(loss)), false) AS diverged
+      FROM m GROUP BY run_id),
+c AS (SELECT s.task, s.run_id, h.final_loss, s.lr FROM s JOIN h ON s.run_id = h.run_id
+      WHERE NOT h.diverged AND h.final_loss IS NOT NULL)
+SELECT task, arg_min(run_id, (final_loss, run_id)) AS run_id, min(final_loss) AS final_loss,
+       arg_min(lr, (final_loss, run_id)) AS lr, count(*) AS n_candidates
+FROM c GROUP BY task"""

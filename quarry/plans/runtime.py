@@ -486,3 +486,32 @@ PROFILE_SQL = "\nUNION ALL\n".join(
        quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75,
        CAST(max({c}) AS DOUBLE) AS max FROM kernel_timings"""
     for c in KERNEL_PARAMS + ["Run_time"])
+
+MSE_GRADIENT_SQL = "WITH " + _SCALED_SQL + """,
+m AS (SELECT (SELECT "values" FROM model_params WHERE model = 'runtime_linear' AND name = 'W') AS w,
+             (SELECT "values"[1] FROM model_params WHERE model = 'runtime_linear' AND name = 'b') AS b),
+r AS (SELECT x, w, list_sum(list_transform(range(1, 15), lambda i: x[i] * w[i])) + b - log_run_time AS r
+      FROM s, m)
+SELECT count(*) AS n, avg(r * r) AS loss, list_value(""" + ", ".join(
+    f"2 * avg(x[{i}] * r) + 20 * any_value(w[{i}])" for i in range(1, 15)) + """) AS grad_w,
+       2 * avg(r) AS grad_b
+FROM r"""
+
+BCE_GRADIENT_SQL = "WITH " + _SCALED_SQL + """,
+m AS (SELECT "values" AS beta FROM model_params WHERE model = 'runtime_logistic' AND name = 'beta'),
+p AS (SELECT x, CAST(log_run_time > 4.347130011700828 AS DOUBLE) AS y,
+             1 / (1 + exp(-(list_sum(list_transform(range(1, 15), lambda i: x[i] * beta[i])) + beta[15]))) AS p
+      FROM s, m),
+q AS (SELECT *, least(greatest(p, 1e-15), 1 - 1e-15) AS q FROM p)
+SELECT count(*) AS n, -avg(y * ln(q) + (1 - y) * ln(1 - q)) AS loss,
+       list_value(""" + ", ".join(f"avg(x[{i}] * (p - y))" for i in range(1, 15)) + """, avg(p - y)) AS grad
+FROM q"""
+
+MINIBATCHES_SQL = "WITH " + _VALID_RUNS_SQL + """,
+n AS (SELECT count(*) AS n, CAST(ceil(count(*) / 4096) AS BIGINT) AS nb FROM valid),
+e AS (SELECT CAST(range AS INTEGER) AS epoch FROM range(0, 100)),
+b AS (SELECT CAST(range AS INTEGER) AS batch_id FROM range(0, (SELECT nb FROM n)))
+SELECT epoch, batch_id,
+       CASE WHEN batch_id < (SELECT nb FROM n) - 1 THEN 4096
+            ELSE (SELECT n - 4096 * (nb - 1) FROM n) END AS n_rows
+FROM e, b"""

@@ -20,7 +20,14 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
+def _naive_utc(v):
+    if isinstance(v, pd.Timestamp) and v.tzinfo is not None:
+        return v.tz_convert("UTC").tz_localize(None)
+    return v
+
+
 def _same(a, b, rel: float, abs_: float) -> bool:
+    a, b = _naive_utc(a), _naive_utc(b)
     if isinstance(a, (list, tuple, np.ndarray)) or isinstance(b, (list, tuple, np.ndarray)):
         a, b = list(a), list(b)
         return len(a) == len(b) and all(_same(x, y, rel, abs_) for x, y in zip(a, b))

@@ -205,3 +205,14 @@ def test_sweep_loop_worked_case(spark):
     rows = {r["state"]: r for r in decisions.value_iteration_sweeps(edges, [], gamma=0.5).collect()}
     assert rows["A"]["value"] == pytest.approx(1.0) and rows["B"]["value"] == pytest.approx(0.5)
     assert rows["A"]["action"] == 1 and rows["B"]["action"] == 0 and rows["A"]["sweeps"] == 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_more_car_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = car.car_return_moving_average(spark, data_dir, w=2)
+    expected = duck(car.RETURN_MOVING_AVERAGE_SQL.replace("29 PRECEDING", "1 PRECEDING").replace("k > 30", "k > 2"),
+                    data_dir)
+    assert_frames_match(got, expected, ["run_id", "episode_index"], rel=1e-9, abs_=1e-9)
+    ingested = car.ingest_car_transitions(spark, data_dir)
+    assert ingested.count() == len(duck(car.INGEST_SQL, data_dir))

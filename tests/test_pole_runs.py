@@ -141,3 +141,32 @@ def test_metrics_merge_is_idempotent(spark, data_root):
     b = second.sort_values(key).reset_index(drop=True)
     assert len(a) == len(b) and (a[key] == b[key]).all().all()
     assert ((a.logged_at == b.logged_at) | (a.logged_at.isna() & b.logged_at.isna())).all()
+
+
+MORE_SQL = [
+    ("register_run_settings", "SETTINGS_SQL", ["run_id"]),
+    ("best_run_per_task", "BEST_RUN_SQL", ["task"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql,key", MORE_SQL, ids=[c[0] for c in MORE_SQL])
+def test_run_tables_match_sql(spark, data_root, folder, name, sql, key):
+    data_dir = f"{data_root}/{folder}"
+    assert_frames_match(getattr(runs, name)(spark, data_dir), duck(getattr(runs, sql), data_dir), key)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_pole_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_frames_match(pole.pole_returns_to_go(spark, data_dir), duck(pole.RETURNS_TO_GO_SQL, data_dir),
+                        ["episode_id", "t"], rel=1e-9, abs_=1e-9)
+    got = pole.ingest_pole_steps(spark, data_dir)
+    expected = duck(pole.INGEST_SQL, data_dir)
+    assert got.count() == len(expected)
+
+
+def test_model_roundtrip_sql(spark, small_dir):
+    from quarry.plans.model_store import ROUNDTRIP_SQL, model_params_roundtrip
+
+    assert_frames_match(model_params_roundtrip(spark, small_dir), duck(ROUNDTRIP_SQL, small_dir), ["model", "name"])

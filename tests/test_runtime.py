@@ -210,3 +210,12 @@ def test_minibatch_moments_match_dealt_rows(spark, small_dir):
         s = slow[key]
         assert m.n == s.n and np.allclose(m.sxx, s.sxx) and np.allclose(m.sx, s.sx)
         assert np.allclose(m.sxy, s.sxy) and m.sy == pytest.approx(s.sy) and m.syy == pytest.approx(s.syy)
+
+
+@pytest.mark.parametrize("name,sql", [("runtime_mse_gradient", "MSE_GRADIENT_SQL"),
+                                      ("runtime_bce_gradient", "BCE_GRADIENT_SQL"),
+                                      ("runtime_minibatches", "MINIBATCHES_SQL")])
+def test_more_runtime_sql(spark, small_dir, name, sql):
+    key = ["epoch", "batch_id"] if name == "runtime_minibatches" else None
+    assert_frames_match(getattr(runtime, name)(spark, small_dir), duck(getattr(runtime, sql), small_dir), key,
+                        rel=1e-9, abs_=1e-12)
