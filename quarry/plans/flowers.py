@@ -152,3 +152,21 @@ ONE_HOT_SQL = """
 WITH f AS (SELECT DISTINCT row_id, target FROM flower_samples),
 k AS (SELECT count(DISTINCT target) AS k FROM f)
 SELECT row_id, list_transform(range(0, k), lambda i: CAST(i = target AS INTEGER)) AS one_hot FROM f, k"""
+
+MLP_SCORES_SQL = "WITH std AS (" + STANDARD_SCALE_SQL + """),
+r AS (SELECT * FROM std WHERE sepal_length IS NOT NULL AND sepal_width IS NOT NULL
+        AND petal_length IS NOT NULL AND petal_width IS NOT NULL),
+m AS (SELECT max(CASE WHEN name = 'W1' THEN "values" END) AS w1, max(CASE WHEN name = 'b1' THEN "values" END) AS b1,
+             max(CASE WHEN name = 'W2' THEN "values" END) AS w2, max(CASE WHEN name = 'b2' THEN "values" END) AS b2
+      FROM model_params WHERE model = 'flower_mlp'),
+h AS (SELECT row_id, w2, b2, list_transform(range(0, 10), lambda j: 1 / (1 + exp(-(b1[j + 1]
+          + sepal_length * w1[j + 1] + sepal_width * w1[10 + j + 1]
+          + petal_length * w1[20 + j + 1] + petal_width * w1[30 + j + 1])))) AS h
+      FROM r, m),
+o AS (SELECT row_id, list_transform(range(0, 3), lambda k: 1 / (1 + exp(-(b2[k + 1]
+          + list_sum(list_transform(range(0, 10), lambda j: h[j + 1] * w2[3 * j + k + 1])))))) AS outputs
+      FROM h)
+SELECT row_id, outputs,
+       CAST(list_position(list_transform(outputs, lambda v: round_even(v, 0)),
+                          list_max(list_transform(outputs, lambda v: round_even(v, 0)))) - 1 AS INTEGER) AS predicted
+FROM o"""

@@ -227,3 +227,22 @@ g AS (SELECT a.episode_id, a.t, sum(power(0.9, b.i - a.i) * b.reward) AS g
 SELECT episode_id, t, g,
        (g - avg(g) OVER e) / (stddev_pop(g) OVER e + 1.1920928955078125e-07) AS normalised
 FROM g WINDOW e AS (PARTITION BY episode_id)"""
+
+POLICY_SCORES_SQL = "WITH " + _POLE_STEPS_SQL + """,
+m AS (SELECT max(CASE WHEN name = 'fc1.weight' THEN "values" END) AS w1,
+             max(CASE WHEN name = 'fc1.bias' THEN "values" END) AS b1,
+             max(CASE WHEN name = 'fc2.weight' THEN "values" END) AS w2,
+             max(CASE WHEN name = 'fc2.bias' THEN "values" END) AS b2
+      FROM model_params WHERE model = 'pole_policy'),
+h AS (SELECT episode_id, t, action, w2, b2,
+             list_transform(range(0, 24), lambda j: greatest(0, b1[j + 1]
+               + list_sum(list_transform(range(0, 4), lambda i: CAST(obs[i + 1] AS DOUBLE) * w1[4 * j + i + 1]))))
+               AS h
+      FROM steps, m),
+l AS (SELECT episode_id, t, action,
+             list_transform(range(0, 2), lambda k: b2[k + 1]
+               + list_sum(list_transform(range(0, 24), lambda j: h[j + 1] * w2[24 * k + j + 1]))) AS z
+      FROM h),
+s AS (SELECT *, list_max(z) + ln(list_sum(list_transform(z, lambda v: exp(v - list_max(z))))) AS lse FROM l)
+SELECT episode_id, t, list_transform(z, lambda v: exp(v - lse)) AS probs, z[action + 1] - lse AS log_prob
+FROM s"""

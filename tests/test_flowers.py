@@ -73,3 +73,8 @@ def test_deep_mlp_reaches_pass_mark(spark, mid_dir):
 def test_split_share(spark, mid_dir):
     pdf = flowers.flower_split(spark, mid_dir).toPandas()
     assert abs((pdf.split == "test").mean() - 0.2) < 0.03
+
+
+def test_mlp_scores_sql(spark, mid_dir):
+    assert_frames_match(flowers.flower_mlp_scores(spark, mid_dir), duck(flowers.MLP_SCORES_SQL, mid_dir),
+                        ["row_id"], rel=1e-9, abs_=1e-12)

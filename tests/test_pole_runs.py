@@ -170,3 +170,8 @@ def test_model_roundtrip_sql(spark, small_dir):
     from quarry.plans.model_store import ROUNDTRIP_SQL, model_params_roundtrip
 
     assert_frames_match(model_params_roundtrip(spark, small_dir), duck(ROUNDTRIP_SQL, small_dir), ["model", "name"])
+
+
+def test_policy_scores_sql(spark, small_dir):
+    assert_frames_match(pole.pole_policy_scores(spark, small_dir), duck(pole.POLICY_SCORES_SQL, small_dir),
+                        ["episode_id", "t"], rel=1e-9, abs_=1e-12)
