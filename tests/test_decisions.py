@@ -216,3 +216,75 @@ def test_more_car_sql(spark, data_root, folder):
     assert_frames_match(got, expected, ["run_id", "episode_index"], rel=1e-9, abs_=1e-9)
     ingested = car.ingest_car_transitions(spark, data_dir)
     assert ingested.count() == len(duck(car.INGEST_SQL, data_dir))
+
+
+def _brute_force_vi(edges: pd.DataFrame, gamma: float, eps: float):
+    """Plain dictionary value iteration (the semantics written out directly)."""
+    out: dict = {}
+    for s, a, s2, p, r in edges[["s", "action", "s2", "prob", "reward"]].itertuples(index=False):
+        out.setdefault(s, {}).setdefault(a, []).append((s2, p, 0.0 if r is None or r != r else r))
+    v = {s: 0.0 for s in out}
+    sweeps = 0
+    while True:
+        new = {s: max(sum(p * (r + gamma * v.get(s2, 0.0)) for s2, p, r in nxt) for nxt in acts.values())
+               for s, acts in out.items()}
+        if max(abs(new[s] - v[s]) for s in out) < eps:
+            break
+        v, sweeps = new, sweeps + 1
+    policy = {}
+    for s, acts in out.items():
+        q = {a: sum(p * (r + gamma * v.get(s2, 0.0)) for s2, p, r in nxt) for a, nxt in acts.items()}
+        best = max(q.values())
+        policy[s] = max(a for a, val in q.items() if val == best)
+    return v, policy, sweeps
+
+
+def test_car_value_iteration_brute_force(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    edges = duck(car.TRANSITION_MODEL_SQL, data_dir)
+    edges["s"] = edges.state.map(lambda x: tuple(int(i) for i in x))
+    edges["s2"] = edges.next_state.map(lambda x: tuple(int(i) for i in x))
+    got = car.car_value_iteration(spark, data_dir).toPandas()
+    for run_id, grp in edges.groupby("run_id"):
+        v, policy, sweeps = _brute_force_vi(grp, 0.999, 0.001)
+        mine = got[got.run_id == run_id]
+        assert len(mine) == len(v)
+        for r in mine.itertuples():
+            s = tuple(int(i) for i in r.state)
+            assert r.value == pytest.approx(v[s], rel=1e-9, abs=1e-9)
+            assert r.action == policy[s] and r.sweeps == sweeps
+
+
+def test_event_value_iteration_brute_force(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    edges = duck(events.TRANSITION_MODEL_SQL, data_dir).rename(columns={"state": "s", "next_state": "s2"})
+    v, policy, sweeps = _brute_force_vi(edges, 0.999, 0.001)
+    got = events.event_value_iteration(spark, data_dir).toPandas()
+    assert len(got) == len(v)
+    for r in got.itertuples():
+        assert r.value == pytest.approx(v[r.state], rel=1e-9) and r.action == policy[r.state]
+        assert r.sweeps == sweeps
+
+
+def test_model_based_snapshot_brute_force(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    every = 700
+    got = car.car_model_based_policy(spark, data_dir, every=every).toPandas()
+    rows = duck("WITH " + car._STEPS_SQL + " SELECT * FROM tr ORDER BY run_id, seq, episode_id, t", data_dir)
+    checked = 0
+    for run_id, grp in rows.groupby("run_id"):
+        for k in range(1, len(grp) // every + 1):
+            part = grp.iloc[:k * every].copy()
+            part["s"] = part.state.map(lambda x: tuple(int(i) for i in x))
+            part["s2"] = part.next_state.map(lambda x: tuple(int(i) for i in x))
+            counts = part.groupby(["s", "action", "s2"]).agg(n=("reward", "size"), reward=("reward", "mean"))
+            counts = counts.reset_index()
+            counts["prob"] = counts.n / counts.groupby(["s", "action"]).n.transform("sum")
+            v, policy, _ = _brute_force_vi(counts, 0.999, 0.001)
+            mine = got[(got.run_id == run_id) & (got.snapshot == k)]
+            assert len(mine) == len(v)
+            for r in mine.itertuples():
+                s = tuple(int(i) for i in r.state)
+                assert r.value == pytest.approx(v[s], rel=1e-9, abs=1e-9) and r.action == policy[s]
+            checked += 1
+    assert checked > 0
