@@ -349,7 +349,7 @@ def _stream_transitions(spark: SparkSession, data_dir: str, max_files_per_trigge
 
 
 def ingest_car_transitions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Stream the car log into an exactly-once transitions table; invalid rows quarantined."""
     from quarry.streaming.logs import ingest_log
 
@@ -359,7 +359,7 @@ def ingest_car_transitions(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def car_stream_transition_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                max_files_per_trigger: int | None = None, replan_every: int = 5
+                                max_files_per_trigger: int | None = 1000, replan_every: int = 5
                                 ) -> DataFrame:
     """Per-learner transition model kept current from the live log, re-planned periodically."""
     from quarry.streaming.logs import stream_transition_model
@@ -375,7 +375,7 @@ def car_stream_transition_model(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def car_stream_q_learning(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Online Q-learning per learner in arrival order, carried across micro-batches."""
     from quarry.streaming.logs import stream_q_learning
 

@@ -209,7 +209,7 @@ FROM e GROUP BY run_id"""
 
 
 def ingest_pole_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Stream the pole log into an exactly-once steps table; invalid rows quarantined."""
     from quarry.streaming.logs import ingest_log
 

@@ -37,6 +37,8 @@ def log_stream(spark: SparkSession, data_dir: str, table: str,
 
     The table may be a single Parquet file inside ``data_dir`` or a folder of
     files; new files appearing there are picked up by later micro-batches.
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
+    processed in bounded pieces (the jobs default to 1,000 files).
     """
     import os
 
