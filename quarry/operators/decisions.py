@@ -21,12 +21,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import json
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.ordering import number_within
 from quarry.session import ship_code
 
 ACTIONS = (0, 1, 2)
@@ -207,76 +210,89 @@ def value_iteration(edges: DataFrame, group_cols: Sequence[str], state_type: T.D
 
 # ----------------------------------------------------------------- Q-learning
 
-def _replay_partition(group_cols: Sequence[str], gamma: float, alpha: float, actions):
-    """Replay sorted rows of each group through tabular Q-learning."""
-
-    def run(batches):
-        current = None
-        q: dict = {}
-        updates: dict = {}
-
-        def emit(group):
-            if group is None or not q:
-                return None
-            keys = list(q)
-            out = {c: [group[i]] * len(keys) for i, c in enumerate(group_cols)}
-            out["state"] = [_unkey(k[0]) for k in keys]
-            out["action"] = np.array([k[1] for k in keys], dtype=np.int32)
-            out["q"] = np.array([q[k] for k in keys], dtype=float)
-            out["updates"] = np.array([updates[k] for k in keys], dtype=np.int64)
-            return pd.DataFrame(out)
-
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            groups = list(zip(*[pdf[c].tolist() for c in group_cols]))
-            states = [_key(s) for s in pdf["state"]]
-            nexts = [_key(s) for s in pdf["next_state"]]
-            acts = pdf["action"].astype(int).tolist()
-            rewards = pdf["reward"].fillna(0.0).astype(float).tolist()
-            terms = pdf["terminal"].fillna(False).astype(bool).tolist()
-            for g, s, a, r, s2, done in zip(groups, states, acts, rewards, nexts, terms):
-                if g != current:
-                    out = emit(current)
-                    if out is not None:
-                        yield out
-                    current, q, updates = g, {}, {}
-                if done:
-                    target = r
-                else:
-                    target = r + gamma * max(q.get((s2, b), 0.0) for b in actions)
-                old = q.get((s, a), 0.0)
-                q[(s, a)] = old + alpha * (target - old)
-                updates[(s, a)] = updates.get((s, a), 0) + 1
-        out = emit(current)
-        if out is not None:
-            yield out
-
-    return run
+def replay_steps(q: dict, counts: dict, pdf: pd.DataFrame, gamma: float, alpha: float, actions) -> None:
+    """Apply the rows of ``pdf`` (already in order) to the Q table ``q`` in place."""
+    states = [_key(s) for s in pdf["state"]]
+    nexts = [_key(s) for s in pdf["next_state"]]
+    acts = pdf["action"].astype(int).tolist()
+    rewards = pdf["reward"].fillna(0.0).astype(float).tolist()
+    terms = pdf["terminal"].fillna(False).astype(bool).tolist()
+    for s, a, r, s2, done in zip(states, acts, rewards, nexts, terms):
+        target = r if done else r + gamma * max(q.get((s2, b), 0.0) for b in actions)
+        old = q.get((s, a), 0.0)
+        q[(s, a)] = old + alpha * (target - old)
+        counts[(s, a)] = counts.get((s, a), 0) + 1
+
+
+def encode_table(q: dict, counts: dict) -> tuple[list, list, list]:
+    keys = list(q)
+    return ([json.dumps([_unkey(k[0]), int(k[1])]) for k in keys],
+            [float(q[k]) for k in keys], [int(counts[k]) for k in keys])
+
+
+def decode_table(keys, values, counts) -> tuple[dict, dict]:
+    q, n = {}, {}
+    for text, v, c in zip(keys, values, counts):
+        state, action = json.loads(text)
+        q[(_key(state), int(action))] = float(v)
+        n[(_key(state), int(action))] = int(c)
+    return q, n
 
 
 def q_learning(steps: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                state_type: T.DataType, gamma: float = 0.999, alpha: float = 0.1,
-               actions=ACTIONS) -> DataFrame:
+               actions=ACTIONS, chunk_rows: int = 1_000_000) -> DataFrame:
     """Final Q table per group after replaying its steps in order.
 
     Q starts at 0; each step moves Q(s,a) by ``alpha`` toward r (terminal) or
     r + γ·maxₐ′ Q(s′,a′).  A null reward counts 0.  Returns (group, state,
     action, q, updates) for every pair updated at least once.
+
+    The order matters, so a group's steps are applied one after another, but
+    never all in one task: steps are numbered per group (skew-proof), cut
+    into chunks of ``chunk_rows``, and chunk c of every group is cogrouped
+    with the group's Q table carried from chunk c − 1.  The tables (one row
+    per group, bounded by states × actions) are checkpointed after every
+    chunk, so a lost executor repeats at most one chunk.
     """
-    ship_code(steps.sparkSession)
+    spark = steps.sparkSession
+    ship_code(spark)
     group_cols, order_cols = list(group_cols), list(order_cols)
-    fields = [steps.schema[c] for c in group_cols]
-    schema = T.StructType(fields + [T.StructField("state", state_type),
-                                    T.StructField("action", T.IntegerType()),
-                                    T.StructField("q", T.DoubleType()),
-                                    T.StructField("updates", T.LongType())])
     cols = [*group_cols, *[c for c in order_cols if c not in group_cols],
             "state", "action", "reward", "next_state", "terminal"]
-    n_parts = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = (steps.select(*cols).repartition(n_parts, *group_cols)
-               .sortWithinPartitions(*group_cols, *order_cols))
-    return ordered.mapInPandas(_replay_partition(group_cols, gamma, alpha, actions), schema)
+    numbered = number_within(steps.select(*cols), group_cols, order_cols, "_qn")
+    numbered = numbered.withColumn("_qchunk", F.floor((F.col("_qn") - 1) / F.lit(chunk_rows)).cast("long"))
+    n_chunks = int(numbered.agg(F.max("_qchunk")).first()[0] or 0) + 1
+    group_fields = [steps.schema[c] for c in group_cols]
+    table_schema = T.StructType(group_fields + [
+        T.StructField("keys", T.ArrayType(T.StringType())), T.StructField("qs", T.ArrayType(T.DoubleType())),
+        T.StructField("ns", T.ArrayType(T.LongType()))])
+
+    def step(key, rows: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+        if len(table):
+            q, n = decode_table(table["keys"].iloc[0], table["qs"].iloc[0], table["ns"].iloc[0])
+        else:
+            q, n = {}, {}
+        if len(rows):
+            replay_steps(q, n, rows.sort_values("_qn"), gamma, alpha, actions)
+        keys, values, counts = encode_table(q, n)
+        out = {c: [v] for c, v in zip(group_cols, key)}
+        out.update({"keys": [keys], "qs": [values], "ns": [counts]})
+        return pd.DataFrame(out)
+
+    tables = spark.createDataFrame([], table_schema)
+    for chunk in range(n_chunks):
+        rows = numbered.where(F.col("_qchunk") == chunk).drop("_qchunk")
+        tables = (rows.groupBy(*group_cols).cogroup(tables.groupBy(*group_cols))
+                  .applyInPandas(step, table_schema)).checkpoint()
+    exploded = tables.select(*group_cols, F.inline(F.arrays_zip(
+        F.col("keys").alias("k"), F.col("qs").alias("q"), F.col("ns").alias("updates"))))
+    state_json = F.get_json_object("k", "$[0]")
+    state_col = (F.from_json(state_json, state_type) if isinstance(state_type, T.ArrayType)
+                 else F.get_json_object("k", "$[0]").cast(state_type))
+    return exploded.select(*group_cols, state_col.alias("state"),
+                           F.get_json_object("k", "$[1]").cast("int").alias("action"),
+                           "q", F.col("updates").cast("long").alias("updates"))
 
 
 def q_by_action(q_table: DataFrame, group_cols: Sequence[str], actions=ACTIONS) -> DataFrame:

@@ -288,3 +288,19 @@ def test_model_based_snapshot_brute_force(spark, data_root):
                 assert r.value == pytest.approx(v[s], rel=1e-9, abs=1e-9) and r.action == policy[s]
             checked += 1
     assert checked > 0
+
+
+def test_chunked_replay_matches_brute_force(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    steps = car.transitions(spark, data_dir)
+    got = decisions.q_learning(steps, ["run_id"], ["seq", "episode_id", "t"], T.ArrayType(T.IntegerType()),
+                               gamma=0.999, chunk_rows=100).toPandas()
+    rows = duck("WITH " + car._STEPS_SQL + " SELECT * FROM tr ORDER BY run_id, seq, episode_id, t", data_dir)
+    expected = {}
+    for run_id, grp in rows.groupby("run_id"):
+        for (s, a), v in _replay(grp, 0.999).items():
+            expected[(run_id, s, a)] = v
+    mine = {(r.run_id, tuple(int(i) for i in r.state), r.action): (r.q, r.updates) for r in got.itertuples()}
+    assert mine.keys() == expected.keys()
+    for k, (q, n) in expected.items():
+        assert mine[k][1] == n and mine[k][0] == pytest.approx(q, rel=1e-12, abs=1e-12)
