@@ -1,4 +1,4 @@
-"""Array arithmetic on columns, evaluated in the JVM under whole-stage codegen."""
+"""Array and activation helpers for column expressions, evaluated in the JVM."""
 
 from __future__ import annotations
 
@@ -9,34 +9,9 @@ from pyspark.sql import functions as F
 
 
 def lit_array(values: Sequence[float]) -> Column:
+    """A literal array<double> column."""
     return F.array(*[F.lit(float(v)) for v in values])
 
 
-def dot(a: Column, b: Column) -> Column:
-    """Sum of element-wise products of two equally long numeric arrays."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def affine(x: Sequence[Column], weights: Sequence[Sequence[float]], bias: Sequence[float]) -> list[Column]:
-    """``x · W + b`` for a small literal matrix ``W`` (rows = inputs, columns = outputs)."""
-    n_out = len(bias)
-    out = []
-    for j in range(n_out):
-        term = F.lit(float(bias[j]))
-        for i, xi in enumerate(x):
-            term = term + xi * F.lit(float(weights[i][j]))
-        out.append(term)
-    return out
-
-
 def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-
-
-def first_argmax(values: Column) -> Column:
-    """Position (from 0) of the first largest element of an array column."""
-    return F.array_position(values, F.array_max(values)).cast("int") - 1
-
-
-def to_doubles(arr: Column) -> Column:
-    return F.transform(arr, lambda v: v.cast("double"))

@@ -24,7 +24,6 @@ from quarry.operators.reduction import (PCAModel, as_doubles, covariance_pairs,
 from quarry.session import work_path
 from quarry.sources import models
 from quarry.sources.images import SIDE, encoded_images, ingest_digit_images
-from quarry.sources.tables import read_table
 
 PIXELS = SIDE * SIDE
 DIM = 6
