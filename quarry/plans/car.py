@@ -391,3 +391,25 @@ k AS (SELECT run_id, ret, row_number() OVER (PARTITION BY run_id ORDER BY first_
 a AS (SELECT run_id, k, avg(ret) OVER (PARTITION BY run_id ORDER BY k
         ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS moving_average FROM k)
 SELECT run_id, k AS episode_index, moving_average FROM a WHERE k > 30"""
+
+
+def car_policy_agreement(spark: SparkSession, data_dir: str, gamma: float = GAMMA,
+                         eps: float = 0.001) -> DataFrame:
+    """Per learner: how often its logged actions match the greedy policy of its own model.
+
+    The policy is the value-iteration policy of the learner's estimated
+    model; steps from cells without outgoing edges cannot occur, so every
+    step has a planned action.  Also reports the mean shaped reward of the
+    agreeing and disagreeing steps.
+    """
+    steps = transitions(spark, data_dir)
+    policy = decisions.value_iteration(decisions.transition_model(steps, ["run_id"]), ["run_id"],
+                                       STATE_TYPE, gamma, eps).select(
+        "run_id", "state", F.col("action").alias("planned"))
+    joined = steps.join(policy, ["run_id", "state"], "left")
+    agree = F.col("action") == F.col("planned")
+    return joined.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_steps"),
+        F.avg(agree.cast("double")).alias("agreement"),
+        F.avg(F.when(agree, F.col("reward"))).alias("mean_reward_agreeing"),
+        F.avg(F.when(~agree, F.col("reward"))).alias("mean_reward_disagreeing"))

@@ -515,3 +515,24 @@ SELECT epoch, batch_id,
        CASE WHEN batch_id < (SELECT nb FROM n) - 1 THEN 4096
             ELSE (SELECT n - 4096 * (nb - 1) FROM n) END AS n_rows
 FROM e, b"""
+
+
+def kernel_config_summary(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per distinct tuning configuration: runs, mean, deviation and median of the log timing.
+
+    A configuration recurs with different timings; this table ranks
+    configurations by their typical speed.  One grouped aggregate with
+    map-side combine; the median is approximate (``percentile_approx``).
+    """
+    clean = load_clean_timings(spark, data_dir)
+    y = F.col("log_run_time")
+    return clean.groupBy(*KERNEL_PARAMS).agg(
+        F.count(F.lit(1)).alias("n_runs"), F.avg(y).alias("mean_log_run_time"),
+        F.stddev_samp(y).alias("std_log_run_time"),
+        F.percentile_approx(y, 0.5, accuracy).alias("median_log_run_time"))
+
+
+CONFIG_SUMMARY_SQL = "WITH " + _VALID_RUNS_SQL + """
+SELECT """ + ", ".join(KERNEL_PARAMS) + """, count(*) AS n_runs, avg(log_run_time) AS mean_log_run_time,
+       stddev_samp(log_run_time) AS std_log_run_time, quantile_disc(log_run_time, 0.5) AS median_log_run_time
+FROM valid GROUP BY ALL"""

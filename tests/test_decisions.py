@@ -304,3 +304,16 @@ def test_chunked_replay_matches_brute_force(spark, data_root):
     assert mine.keys() == expected.keys()
     for k, (q, n) in expected.items():
         assert mine[k][1] == n and mine[k][0] == pytest.approx(q, rel=1e-12, abs=1e-12)
+
+
+def test_policy_agreement(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    got = car.car_policy_agreement(spark, data_dir).toPandas().set_index("run_id")
+    steps = car.transitions(spark, data_dir).toPandas()
+    policy = car.car_value_iteration(spark, data_dir).toPandas()
+    plan = {(r.run_id, tuple(r.state)): r.action for r in policy.itertuples()}
+    steps["planned"] = [plan[(r.run_id, tuple(r.state))] for r in steps.itertuples()]
+    for run_id, grp in steps.groupby("run_id"):
+        agree = grp.action == grp.planned
+        assert got.loc[run_id, "n_steps"] == len(grp)
+        assert got.loc[run_id, "agreement"] == pytest.approx(agree.mean())

@@ -219,3 +219,15 @@ def test_more_runtime_sql(spark, small_dir, name, sql):
     key = ["epoch", "batch_id"] if name == "runtime_minibatches" else None
     assert_frames_match(getattr(runtime, name)(spark, small_dir), duck(getattr(runtime, sql), small_dir), key,
                         rel=1e-9, abs_=1e-12)
+
+
+def test_kernel_config_summary(spark, mid_dir):
+    got = runtime.kernel_config_summary(spark, mid_dir).toPandas()
+    expected = duck(runtime.CONFIG_SUMMARY_SQL, mid_dir)
+    key = list(runtime.KERNEL_PARAMS)
+    merged = got.merge(expected, on=key, suffixes=("", "_e"))
+    assert len(got) == len(expected) == len(merged)
+    assert (merged.n_runs == merged.n_runs_e).all()
+    assert np.allclose(merged.mean_log_run_time, merged.mean_log_run_time_e, rtol=1e-9)
+    small = merged[merged.n_runs <= 2]
+    assert np.allclose(small.median_log_run_time, small.median_log_run_time_e)
