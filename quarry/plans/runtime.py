@@ -536,3 +536,34 @@ CONFIG_SUMMARY_SQL = "WITH " + _VALID_RUNS_SQL + """
 SELECT """ + ", ".join(KERNEL_PARAMS) + """, count(*) AS n_runs, avg(log_run_time) AS mean_log_run_time,
        stddev_samp(log_run_time) AS std_log_run_time, quantile_disc(log_run_time, 0.5) AS median_log_run_time
 FROM valid GROUP BY ALL"""
+
+
+def _linear_fit_sql(steps: int = 100, lam: float = 10.0) -> str:
+    d = len(KERNEL_PARAMS)
+    sxx = "list_value(" + ", ".join(
+        "list_value(" + ", ".join(f"sum(x[{i}] * x[{j}])" for j in range(1, d + 1)) + ")"
+        for i in range(1, d + 1)) + ")"
+    sx = "list_value(" + ", ".join(f"sum(x[{i}])" for i in range(1, d + 1)) + ")"
+    sxy = "list_value(" + ", ".join(f"sum(x[{i}] * log_run_time)" for i in range(1, d + 1)) + ")"
+    return "WITH RECURSIVE " + _SCALED_SQL + f""",
+mm AS (SELECT CAST(count(*) AS DOUBLE) AS n, {sxx} AS sxx, {sx} AS sx, {sxy} AS sxy,
+              sum(log_run_time) AS sy, sum(log_run_time * log_run_time) AS syy FROM s),
+m0 AS (SELECT (SELECT "values" FROM model_params WHERE model = 'runtime_linear' AND name = 'W') AS w,
+              (SELECT "values"[1] FROM model_params WHERE model = 'runtime_linear' AND name = 'b') AS b),
+fit(step, lr, loss, w, b) AS (
+  SELECT 0, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), w, b FROM m0
+  UNION ALL
+  SELECT f.step + 1,
+         greatest(0.0001, 0.01 * power(0.99, floor(f.step / 10))),
+         (list_dot_product(f.w, list_transform(range(1, {d + 1}), lambda i: list_dot_product(mm.sxx[i], f.w)))
+          + 2 * f.b * list_dot_product(f.w, mm.sx) + mm.n * f.b * f.b
+          - 2 * list_dot_product(f.w, mm.sxy) - 2 * f.b * mm.sy + mm.syy) / mm.n,
+         list_transform(range(1, {d + 1}), lambda i: f.w[i] - greatest(0.0001, 0.01 * power(0.99, floor(f.step / 10)))
+           * (2 * (list_dot_product(mm.sxx[i], f.w) + f.b * mm.sx[i] - mm.sxy[i]) / mm.n + {2 * lam} * f.w[i])),
+         f.b - greatest(0.0001, 0.01 * power(0.99, floor(f.step / 10)))
+           * 2 * (list_dot_product(f.w, mm.sx) + mm.n * f.b - mm.sy) / mm.n
+  FROM fit f, mm WHERE f.step < {steps})
+SELECT CAST(step AS INTEGER) AS step, lr, loss, w, b FROM fit WHERE step >= 1"""
+
+
+LINEAR_FIT_SQL = _linear_fit_sql()

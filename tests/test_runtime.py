@@ -231,3 +231,8 @@ def test_kernel_config_summary(spark, mid_dir):
     assert np.allclose(merged.mean_log_run_time, merged.mean_log_run_time_e, rtol=1e-9)
     small = merged[merged.n_runs <= 2]
     assert np.allclose(small.median_log_run_time, small.median_log_run_time_e)
+
+
+def test_linear_fit_recursive_sql(spark, small_dir):
+    assert_frames_match(runtime.runtime_linear_fit(spark, small_dir), duck(runtime.LINEAR_FIT_SQL, small_dir),
+                        ["step"], rel=1e-8, abs_=1e-10)
