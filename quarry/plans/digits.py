@@ -127,7 +127,8 @@ def digit_gmm_init(spark: SparkSession, data_dir: str) -> DataFrame:
 def _start_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, mixture.Mixture]:
     coords = train_coords(spark, data_dir).cache()
     start = mixture.mixture_of(mixture.init_from_labels(coords, "coords", "label", DIM).collect(), DIM)
-    return coords, start
+    # A label with too few images has a singular covariance: it gets the 1e-6 ridge.
+    return coords, mixture.regularised(start)
 
 
 def digit_gaussian_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,8 +199,7 @@ def fit_digit_mixture(coords: DataFrame, rounds: int = EM_ROUNDS, seed: int = SE
         start_rows = mixture.init_from_labels(labelled, "coords", "cluster", DIM).collect()
         start = mixture.mixture_of(start_rows, DIM)
         # A one-row cluster has no sample covariance: count it as singular (zero).
-        start.covs = np.array([mixture.with_ridge_if_singular(np.where(np.isfinite(c), c, 0.0))
-                               for c in start.covs])
+        start = mixture.regularised(start)
         return mixture.fit_mixture(blocks, "coords", start, rounds)
     finally:
         blocks.release()
@@ -220,8 +220,8 @@ def digit_gmm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most responsible initial component (lowest on ties) for every decoded image."""
     model = fit_pca(spark, data_dir)
     coords = coords_of(spark, data_dir, model)
-    start = mixture.mixture_of(mixture.init_from_labels(
-        coords.where(F.col("split") == "train"), "coords", "label", DIM).collect(), DIM)
+    start = mixture.regularised(mixture.mixture_of(mixture.init_from_labels(
+        coords.where(F.col("split") == "train"), "coords", "label", DIM).collect(), DIM))
 
     def predict(x: np.ndarray) -> dict:
         gamma, _ = mixture.responsibilities(x, start)
@@ -253,8 +253,9 @@ def digit_gmm_sample(spark: SparkSession, data_dir: str, n: int = 10_000, seed:
     model = fit_pca(spark, data_dir)
     coords = coords_of(spark, data_dir, model).where(F.col("split") == "train")
     start = mixture.mixture_of(mixture.init_from_labels(coords, "coords", "label", DIM).collect(), DIM)
+    start = mixture.regularised(start)
     mean, cov = start.means[component], start.covs[component]
-    chol = np.linalg.cholesky(mixture.with_ridge_if_singular(cov))
+    chol = np.linalg.cholesky(cov)
     z = [standard_normal(seed, F.col("id"), F.lit(d)) for d in range(DIM)]
     drawn = [F.lit(float(mean[i])) + sum((z[j] * F.lit(float(chol[i, j])) for j in range(i + 1)),
                                          F.lit(0.0)) for i in range(DIM)]
