@@ -40,14 +40,19 @@ def train_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     return imgs.select("image_id", "label", as_doubles("image1D").alias("x"))
 
 
-def pixel_moments(spark: SparkSession, data_dir: str) -> tuple[int, np.ndarray, np.ndarray]:
-    blocks = RowBlocks(train_pixels(spark, data_dir), {"x": PIXELS})
+def moments_of(train: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """(n, mean, sample covariance) of the ``x`` pixel vectors of a frame."""
+    blocks = RowBlocks(train, {"x": PIXELS})
     try:
         return mean_and_covariance(blocks, "x", PIXELS)
     finally:
         blocks.release()
 
 
+def pixel_moments(spark: SparkSession, data_dir: str) -> tuple[int, np.ndarray, np.ndarray]:
+    return moments_of(train_pixels(spark, data_dir))
+
+
 def fit_pca(spark: SparkSession, data_dir: str, dim: int = DIM) -> PCAModel:
     _, mean, cov = pixel_moments(spark, data_dir)
     return pca_from_covariance(cov, mean, dim)
@@ -70,9 +75,13 @@ def digit_pca_fit(spark: SparkSession, data_dir: str, dim: int = DIM, out_dir: s
 
 def coords_of(spark: SparkSession, data_dir: str, model: PCAModel | None = None) -> DataFrame:
     """Every decoded image with label, split and its six principal coordinates."""
-    model = model or fit_pca(spark, data_dir)
     imgs = encoded_images(spark, data_dir).select("image_id", "label", "split",
                                                   as_doubles("image1D").alias("x"))
+    if model is None:
+        # Decode once: the fit and the projection read the same checkpointed pixels.
+        imgs = imgs.checkpoint()
+        _, mean, cov = moments_of(imgs.where(F.col("split") == "train"))
+        model = pca_from_covariance(cov, mean, DIM)
     return project(imgs, "x", model, ["image_id", "label", "split"])
 
 
