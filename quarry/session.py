@@ -32,6 +32,10 @@ def build_session(app_name: str = "quarry", master: str = "local[*]", shuffle_pa
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        # Streaming state (seen steps, counts, Q tables) lives in RocksDB on
+        # local disk instead of executor memory, with changelog checkpoints.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
