@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import checkpoint_root, ship_code, shuffle_partitions
+from quarry.session import checkpoint_root, ship_code
 
 _PID = "_ord_pid"
 _LOCAL = "_ord_local"
@@ -75,12 +75,14 @@ def running_sum(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
     checkpoint_root(spark)
     ship_code(spark)
     group_cols, order_cols = list(group_cols), list(order_cols)
-    n_parts = partitions or shuffle_partitions(spark)
     value_type = df.schema[value_col].dataType
     integral = isinstance(value_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType,
                                        T.BooleanType))
     keys = group_cols + order_cols
-    ordered = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
+    # Without an explicit count, adaptive execution may merge small range
+    # partitions; merged partitions are adjacent ranges, so order is kept.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions(*keys)
     sum_type = T.LongType() if integral else T.DoubleType()
     schema = T.StructType(ordered.schema.fields + [T.StructField(_PID, T.IntegerType(), False),
                                                    T.StructField(_LOCAL, sum_type, False)])
