@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import packing, repeats, token_files
+from quarry.llm import packing, repeats, similar, token_files
 from quarry.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -33,3 +33,8 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words left in each document once repeated passages of 35 words or more are gone."""
     out = repeats.remove_repeats(read_table(spark, data_dir, "documents"), width=35)
     return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree by 90 per cent or more."""
+    return similar.similar_groups(read_table(spark, data_dir, "documents"), width=3, percent=90)

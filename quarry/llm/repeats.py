@@ -104,8 +104,10 @@ def remove_repeats(docs: DataFrame, width: int = 35, id_col: str = "doc_id", tex
     """
     spark = docs.sparkSession
     ship_code(spark)
-    block, buckets = (width + 1) // 2, shuffle_partitions(spark)
-    group = F.pmod(F.xxhash64(F.col(id_col), F.length(text_col)), F.lit(4 * buckets))
+    parts = shuffle_partitions(spark)
+    # Each group of documents may send a packet to each bucket: their product stays parts squared.
+    block, buckets = (width + 1) // 2, max(1, parts // 2)
+    group = F.pmod(F.xxhash64(F.col(id_col), F.length(text_col)), F.lit(2 * parts))
     rows = docs.select(group.alias("grp"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     by_group = rows.groupBy("grp")
     hits = repeated(by_group.applyInArrow(on_group(_probe, block=block, buckets=buckets), PACKETS), "<u4")
