@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import packing, repeats, similar, token_files
+from quarry.llm import benchmark, html, language_id, packing, repeats, similar, token_files
 from quarry.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -38,3 +38,26 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree by 90 per cent or more."""
     return similar.similar_groups(read_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def _checksum_class(modulus: int):
+    """crc32 of the document id as text, modulo ``modulus``."""
+    return F.crc32(F.col("doc_id").cast("string")) % modulus
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(_checksum_class(4) == 2, F.lit(False))
+    profiles = language_id.learn_profiles(docs.where(~held_out).select("lang", "text"))
+    return language_id.identify(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that stand in a document, whole or with a few characters changed."""
+    return benchmark.leaked_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html.extract_pages(read_table(spark, data_dir, "pages"))
