@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import benchmark, html, language_id, packing, repeats, similar, token_files
+from quarry.llm import (benchmark, html, language_id, language_model, neighbours, packing, repeats, secrets, similar,
+                        token_files)
 from quarry.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -61,3 +62,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html.extract_pages(read_table(spark, data_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a word model learned from six sevenths of them."""
+    return language_model.score_texts(read_table(spark, data_dir, "documents"), _checksum_class(7) == 2)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten nearest other embeddings of every hundredth one."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in documents: where they stand, how they begin and how sure the forest is."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents")).where("is_secret")
+    return found.select("doc_id", F.left("value", F.lit(4)).alias("begins"), F.col("length").cast("int").alias("length"), "probability")
