@@ -17,9 +17,10 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.text import slices
@@ -133,3 +134,17 @@ def identify(docs: DataFrame, profiles: tuple[list[str], np.ndarray], id_col: st
     shared = docs.sparkSession.sparkContext.broadcast(table)  # four bytes for each of 64**3 groups and language
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col))
     return rows.mapInArrow(lambda batches: _predict(batches, names, shared.value), "doc_id long, lang_pred string, score double")
+
+
+def language_of(text: Column, profiles: tuple[list[str], np.ndarray]) -> Column:
+    """The language of a text as a column, for filters that should not move the rows."""
+    names, table = profiles
+    shared = SparkSession.active().sparkContext.broadcast(table)
+
+    @F.pandas_udf("string")
+    def predict(texts: pd.Series) -> pd.Series:
+        column = pa.array(texts, pa.string(), from_pandas=True)
+        batch = pa.RecordBatch.from_arrays([pa.nulls(len(column), pa.int64()), column], ["id", "text"])
+        return next(_predict([batch], names, shared.value)).column(1).to_pandas()
+
+    return predict(text)
