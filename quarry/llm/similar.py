@@ -8,7 +8,8 @@ word at least.  Documents that share such a word are candidates, and the sets
 themselves decide.
 
 Sets that are equal are represented by one document.  Candidates are first
-compared with the smallest document that shares the word.  Only where a word
+compared with the document that shares most words among the smallest of each
+word.  Only where a word
 still joins documents of different groups are the others compared too, so a
 group of thousands of copies costs about one comparison each and no link that
 would join two groups is missed.
@@ -103,7 +104,7 @@ def _probe(key, docs: pa.Table, width: int, percent: int, buckets: int) -> pa.Ta
 
 
 def _shared(key, docs: pa.Table, found: pa.Table, width: int, percent: int, buckets: int) -> pa.Table:
-    """Per document its set's size and fingerprint and the sketch words that occur again."""
+    """Per document its set's size and fingerprint, the sketch words that occur again and, if any, the set."""
     sets = shingle_sets(docs.column("text").combine_chunks(), width) if docs.num_rows else []
     words = [band_words(s, percent) for s in sets]
     h = np.concatenate(words) if words else np.zeros(0, np.uint64)
@@ -112,40 +113,25 @@ def _shared(key, docs: pa.Table, found: pa.Table, width: int, percent: int, buck
     chosen = [h[a:b][again[a:b]].view(np.int64) for a, b in zip(first[:-1], first[1:])]
     prints = [np.array([s.sum(), mix(s).sum()]).tobytes() if len(s) else None for s in sets]
     return pa.table({"doc_id": docs.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                     "print": pa.array(prints, pa.binary()), "words": pa.array(chosen, pa.list_(pa.int64()))})
+                     "print": pa.array(prints, pa.binary()), "words": pa.array(chosen, pa.list_(pa.int64())),
+                     "shingles": pa.array([_pack_set(s) if len(c) else None for s, c in zip(sets, chosen)], pa.binary())})
 
 
-def _sets(batches, width: int):
-    for batch in batches:
-        sets = shingle_sets(batch.column(1), width)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "set"])
+def _pack_set(hashes: np.ndarray) -> bytes:
+    """The upper five bytes of each hash, enough to tell the shingles of two texts apart."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
 
 
-def _verify(batches, percent: int):
-    """Pairs whose sets are similar enough."""
-    for batch in batches:
-        good = []
-        for left, right in zip(batch.column(2), batch.column(3)):
-            a, b = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            good.append(100 * both >= percent * (len(a) + len(b) - both))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-
-def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the candidate pairs (a, b) that are similar."""
-    pairs = keep(pairs, "candidates")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = docs.join(asked, "doc_id").select("doc_id", "text").mapInArrow(lambda rows: _sets(rows, width), "doc_id long, set binary")
-    sides = pairs.join(sets.withColumnsRenamed({"doc_id": "a", "set": "set_a"}), "a") \
-                 .join(sets.withColumnsRenamed({"doc_id": "b", "set": "set_b"}), "b")
-    return keep(sides.select("a", "b", "set_a", "set_b").mapInArrow(lambda rows: _verify(rows, percent), "a long, b long"), "links")
+def _unpack_set(data: bytes) -> np.ndarray:
+    whole = np.zeros((len(data) // 5, 8), dtype=np.uint8)
+    whole[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return whole.view("<u8").ravel()
 
 
 def _compare(key, docs: pa.Table, percent: int) -> pa.Table:
-    """Links among the documents of two blocks, as one edge from each document to the first of its group."""
+    """Links among a bounded number of documents, as one edge from each document to the first it is linked with."""
     ids, component = docs.column("doc_id").to_numpy(), docs.column("component").to_numpy()
-    sets = [np.frombuffer(s, np.uint64) for s in docs.column("set").to_pylist()]
+    sets = [_unpack_set(s) for s in docs.column("shingles").to_pylist()]
     size = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), size)
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -172,7 +158,26 @@ def _compare(key, docs: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(ids[label]), "b": pa.array(ids)}).filter(pa.array(label != np.arange(len(sets))))
 
 
-def _links_in_blocks(left: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) inside the groups of ``members`` (compared, doc_id, component), which must be of bounded size."""
+    return keep(members.join(sets, "doc_id").groupBy("compared").applyInArrow(on_group(_compare, percent=percent), "a long, b long"), "links")
+
+
+def _links_by_anchor(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of documents with the document ``a`` that shares most sketch words with them, and with each other.
+
+    ``shared`` has (a, doc_id), once for each word.  The documents of one
+    ``a`` are dealt into parts of bounded size, and ``a`` joins every part.
+    """
+    best = shared.groupBy("doc_id", "a").agg(F.count("*").alias("n")).groupBy("doc_id").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a"))
+    best = keep(best, "anchors")
+    parts = best.groupBy("a").agg(F.ceil(F.count("*") / _BLOCK).alias("parts"))
+    dealt = best.join(parts, "a").select("a", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), "doc_id")
+    anchors = parts.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("a").alias("doc_id"))
+    return _links(dealt.unionByName(anchors).select(F.xxhash64("a", "part").alias("compared"), "doc_id", F.col("doc_id").alias("component")), sets, percent)
+
+
+def _links_in_blocks(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between documents of different groups, for documents (a, doc_id, component) that share sketch words.
 
     ``a`` is the smallest document that shares the word.  Documents that words
@@ -193,9 +198,7 @@ def _links_in_blocks(left: DataFrame, docs: DataFrame, width: int, percent: int)
     pairs = blocks.join(other, F.col("block.cluster") == F.col("other.cluster")).where(
         (F.col("block") <= F.col("other")) & ((F.col("block.large") == -1) | (F.col("block.large") != F.col("other.large"))))
     sides = pairs.select(F.struct("block", "other").alias("pair"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
-    sets = docs.join(dealt.select("doc_id"), "doc_id").select("doc_id", "text").mapInArrow(lambda rows: _sets(rows, width), "doc_id long, set binary")
-    return keep(sides.join(dealt.join(sets, "doc_id"), "block").select(F.xxhash64("pair").alias("pair"), "doc_id", "component", "set")
-                .groupBy("pair").applyInArrow(on_group(_compare, percent=percent), "a long, b long"), "links")
+    return _links(sides.join(dealt, "block").select(F.xxhash64("pair").alias("compared"), "doc_id", "component"), sets, percent)
 
 
 def similar_groups(docs: DataFrame, width: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,17 +220,16 @@ def similar_groups(docs: DataFrame, width: int, percent: int, id_col: str = "doc
     settings = {"width": width, "percent": percent, "buckets": buckets}
     found = repeated(groups.applyInArrow(on_group(_probe, **settings), PACKETS))
     sketched = keep(groups.cogroup(found.groupBy("grp")).applyInArrow(
-        on_cogroup(_shared, **settings), "doc_id long, n_shingles long, print binary, words array<long>"), "sketched")
+        on_cogroup(_shared, **settings), "doc_id long, n_shingles long, print binary, words array<long>, shingles binary"), "sketched")
 
     classes = sketched.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("first"))
-    member = keep(sketched.join(classes, "print", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first"),
-                                                                 F.when(F.col("doc_id") == F.col("first"), F.col("words")).alias("words")), "members")
-    word = member.where("words is not null").select(F.explode("words").alias("word"), "doc_id", F.col("n_shingles").alias("n"))
+    word = keep(sketched.select("doc_id", "n_shingles", "print", "words").join(classes, "print").where("doc_id = first")
+                .select(F.explode("words").alias("word"), "doc_id", F.col("n_shingles").alias("n")), "sketch-words")
     smallest = word.groupBy("word").agg(F.min(F.struct("doc_id", "n")).alias("s"), F.max("doc_id").alias("last")) \
                    .where("s.doc_id != last").select("word", F.col("s.doc_id").alias("a"), F.col("s.n").alias("m"))
     fits = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
-    tested = word.join(smallest, "word").where(fits & (F.col("a") != F.col("doc_id"))).select("a", F.col("doc_id").alias("b")).distinct()
-    links = _links(tested, rows, width, percent)
+    sets = sketched.where("shingles is not null").select("doc_id", "shingles")
+    links = _links_by_anchor(word.join(smallest, "word").where(fits & (F.col("a") != F.col("doc_id"))).select("a", "doc_id"), sets, percent)
     group = connected_components(links)
 
     # Words that still join documents of different groups: compare those documents with each other.
@@ -235,7 +237,8 @@ def similar_groups(docs: DataFrame, width: int, percent: int, id_col: str = "doc
     mixed = placed.groupBy("word").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("doc_id").alias("a")).where("x != y")
     left = keep(placed.join(mixed.select("word", "a"), "word").select("a", "doc_id", "component").distinct(), "unsettled")
     if not left.isEmpty():
-        more = _links_in_blocks(left, rows, width, percent)
+        more = _links_in_blocks(left, sets, percent)
         group = connected_components(links.unionByName(more))
-    return member.join(group.withColumnRenamed("node", "first"), "first", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
+    return sketched.select("doc_id", "n_shingles", "print").join(classes, "print", "left") \
+        .join(group.withColumnRenamed("node", "first"), "first", "left") \
+        .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
