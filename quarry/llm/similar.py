@@ -160,7 +160,7 @@ def _compare(key, docs: pa.Table, percent: int) -> pa.Table:
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) inside the groups of ``members`` (compared, doc_id, component), which must be of bounded size."""
-    return keep(members.join(sets, "doc_id").groupBy("compared").applyInArrow(on_group(_compare, percent=percent), "a long, b long"), "links")
+    return keep(members.join(sets, "doc_id").groupBy("compared").applyInArrow(on_group(_compare, percent=percent), "a long, b long"), "links", release=True)
 
 
 def _links_by_anchor(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -170,7 +170,7 @@ def _links_by_anchor(shared: DataFrame, sets: DataFrame, percent: int) -> DataFr
     ``a`` are dealt into parts of bounded size, and ``a`` joins every part.
     """
     best = shared.groupBy("doc_id", "a").agg(F.count("*").alias("n")).groupBy("doc_id").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a"))
-    best = keep(best, "anchors")
+    best = keep(best, "anchors", release=True)
     parts = best.groupBy("a").agg(F.ceil(F.count("*") / _BLOCK).alias("parts"))
     dealt = best.join(parts, "a").select("a", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), "doc_id")
     anchors = parts.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("a").alias("doc_id"))
@@ -220,7 +220,7 @@ def similar_groups(docs: DataFrame, width: int, percent: int, id_col: str = "doc
     settings = {"width": width, "percent": percent, "buckets": buckets}
     found = repeated(groups.applyInArrow(on_group(_probe, **settings), PACKETS))
     sketched = keep(groups.cogroup(found.groupBy("grp")).applyInArrow(
-        on_cogroup(_shared, **settings), "doc_id long, n_shingles long, print binary, words array<long>, shingles binary"), "sketched")
+        on_cogroup(_shared, **settings), "doc_id long, n_shingles long, print binary, words array<long>, shingles binary"), "sketched", release=True)
 
     classes = sketched.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("first"))
     word = keep(sketched.select("doc_id", "n_shingles", "print", "words").join(classes, "print").where("doc_id = first")
@@ -235,7 +235,7 @@ def similar_groups(docs: DataFrame, width: int, percent: int, id_col: str = "doc
     # Words that still join documents of different groups: compare those documents with each other.
     placed = word.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("word").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("doc_id").alias("a")).where("x != y")
-    left = keep(placed.join(mixed.select("word", "a"), "word").select("a", "doc_id", "component").distinct(), "unsettled")
+    left = keep(placed.join(mixed.select("word", "a"), "word").select("a", "doc_id", "component").distinct(), "unsettled", release=True)
     if not left.isEmpty():
         more = _links_in_blocks(left, sets, percent)
         group = connected_components(links.unionByName(more))
