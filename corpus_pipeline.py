@@ -28,7 +28,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group whose five-word shingles agree by 80 per cent or more."""
     groups = similar.similar_groups(docs, width=5, percent=80)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # As a written table its size is known, and a small one is sent to the documents instead of moving them.
+    copies = keep(groups.where("doc_id != component_id").select("doc_id"), "copies", release=True)
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
