@@ -57,24 +57,26 @@ def sketch_size(low: int, high: int, percent: int) -> tuple[int, int]:
     """(words, spare) of the sketches of sets with ``low`` to ``high`` shingles.
 
     Sets that are similar enough differ in at most ``words - 1 - spare``
-    words, so ``spare + 1`` words agree.  ``spare`` is above the number of
-    words that stay empty in nearly all sets.
+    words, so ``spare + 1`` words agree.  ``spare`` is well above the number
+    of words that stay empty in nearly all sets.
     """
     least = (100 - percent) * 2 * high // (100 + percent) + 1
     empty = least * math.exp(-low / least) if least > 1 else 0
-    spare = math.ceil(empty + 4 * math.sqrt(empty) + 2) if empty else 0
+    spare = math.ceil(empty + 4 * math.sqrt(empty) + 2) + least // 8 if empty else 0
     return least + spare, spare
 
 
-def band_words(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Words of a set's parity sketches, each hashed with its band and position.
+def band_words(hashes: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
+    """Words of a set's parity sketches, and how many of them a similar set has too, for each of its bands.
+
+    Each word is hashed with its band and position.
 
     An empty word says nothing, so it is left out unless the set has more of
     them than the sketch has spare ones.
     """
     n, found = len(hashes), []
     if not n:
-        return hashes
+        return found
     ratio = max(1.25, 100 / percent)
     band = int(math.log(n) / math.log(ratio))
     band += math.ceil(ratio ** (band + 1)) <= n
@@ -88,29 +90,34 @@ def band_words(hashes: np.ndarray, percent: int) -> np.ndarray:
         place = ((hashes >> np.uint64(32)) * np.uint64(words)) >> np.uint64(32)
         first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
         sketch, place = np.bitwise_xor.reduceat(hashes, first), place[first]
-        if words - len(first) > spare:
+        least = spare + 1 - (words - len(first))
+        if least < 1:
             whole = np.zeros(words, dtype=np.uint64)
             whole[place.astype(np.int64)] = sketch
             sketch, place = whole, np.arange(words, dtype=np.uint64)
-        found.append(mix(mix(sketch) + _SPREAD * (place * np.uint64(256) + np.uint64(b + 1))))
-    return np.concatenate(found)
+        found.append((mix(mix(sketch) + _SPREAD * (place * np.uint64(256) + np.uint64(b + 1))), max(1, least)))
+    return found
 
 
 def _probe(key, docs: pa.Table, width: int, percent: int, buckets: int) -> pa.Table:
     """A group's sketch words."""
-    words = [band_words(s, percent) for s in shingle_sets(docs.column("text").combine_chunks(), width)]
-    h = np.concatenate(words)
+    sets = shingle_sets(docs.column("text").combine_chunks(), width)
+    h = np.concatenate([np.zeros(0, np.uint64)] + [words for s in sets for words, _ in band_words(s, percent)])
     return packets(key[0].as_py(), h >> np.uint64(2), mix(h), None, buckets)
 
 
 def _shared(key, docs: pa.Table, found: pa.Table, width: int, percent: int, buckets: int) -> pa.Table:
     """Per document its set's size and fingerprint, the sketch words that occur again and, if any, the set."""
     sets = shingle_sets(docs.column("text").combine_chunks(), width) if docs.num_rows else []
-    words = [band_words(s, percent) for s in sets]
-    h = np.concatenate(words) if words else np.zeros(0, np.uint64)
-    again = is_repeated(found, h >> np.uint64(2), mix(h), buckets)
-    first = np.cumsum([0, *map(len, words)])
-    chosen = [h[a:b][again[a:b]].view(np.int64) for a, b in zip(first[:-1], first[1:])]
+    bands = [(row, words, least) for row, s in enumerate(sets) for words, least in band_words(s, percent)]
+    h = np.concatenate([np.zeros(0, np.uint64)] + [words for _, words, _ in bands])
+    again, end = is_repeated(found, h >> np.uint64(2), mix(h), buckets), 0
+    chosen = [np.zeros(0, np.int64)] * len(sets)
+    for row, words, least in bands:
+        mine = words[again[end:end + len(words)]].view(np.int64)
+        end += len(words)
+        if len(mine) >= least:  # with fewer, no set can be similar
+            chosen[row] = np.append(chosen[row], mine)
     prints = [np.array([s.sum(), mix(s).sum()]).tobytes() if len(s) else None for s in sets]
     return pa.table({"doc_id": docs.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                      "print": pa.array(prints, pa.binary()), "words": pa.array(chosen, pa.list_(pa.int64())),
