@@ -14,6 +14,7 @@ length of a text's vector that of its group counts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -43,9 +44,9 @@ def _symbol_table() -> np.ndarray:
     return table
 
 
-def letter_groups(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+def letter_groups(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per text its distinct groups of three symbols with a letter in them, and their counts."""
-    found, table = [], _symbol_table()
+    table = _symbol_table()
     lengths = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
     for lo, hi, data, _ in slices(texts):
         codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), dtype="<u4")
@@ -55,8 +56,7 @@ def letter_groups(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
             s = np.concatenate(([0], symbols[a:b], [0]))
             s = s[np.append(True, (s[1:] > 0) | (s[:-1] > 0))]  # runs of other characters count as one
             groups = (s[:-2] * _SYMBOLS + s[1:-1]) * _SYMBOLS + s[2:]
-            found.append(np.unique(groups, return_counts=True) if s.any() else (groups[:0], groups[:0]))
-    return found
+            yield np.unique(groups, return_counts=True) if s.any() else (groups[:0], groups[:0])
 
 
 def _count(batches):
