@@ -4,7 +4,7 @@ A page is cut into blocks of text at its block elements.  The first pass
 decides clear cases: blocks in menus, headers, footers, forms and the like or
 full of links are left out, long blocks with enough function words are kept.
 In the second pass each undecided block takes the label of the nearest decided
-blocks in its part of the page.
+block of running text in its part of the page.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def _blocks(page: str) -> list[tuple[str, float, bool, int, bool]]:
         if tag in BLOCKS:
             close()
         if out_tag == "p" and tag in BLOCKS:  # a paragraph ends where the next block begins
-            out_tag, part = "", part + 1
+            out_tag = ""
         if tag == "a":
             links = 0 if ends else 1
         elif tag in ("article", "main"):
@@ -86,11 +86,11 @@ def _blocks(page: str) -> list[tuple[str, float, bool, int, bool]]:
                 out_depth += -1 if ends else 1
                 if not out_depth:
                     close()
-                    out_tag, part = "", part + 1
+                    out_tag = ""
         elif not ends and tag not in EMPTY and tag not in ("html", "body", "article", "main") and (
                 tag in OUTSIDE or tag == "header" and not article or MARKED.search(token[4]) or HIDDEN.search(token[4])):
             close()
-            out_tag, out_depth, part = tag, 1, part + 1
+            out_tag, out_depth = tag, 1
     add(page[at:])
     close()
     return found
@@ -116,7 +116,8 @@ def main_text(page: str | None) -> str:
         last = None
         for i in order:
             if labels[i] is not None:
-                last = i
+                # What a menu or an advert stands beside may be anything, and so may a list of links in an article.
+                last = i if labels[i] or not (blocks[i][2] or blocks[i][4]) else last
             elif last is not None and blocks[last][3] == blocks[i][3]:
                 near[i].append((abs(i - last), labels[last]))
     kept = []

@@ -69,7 +69,7 @@ def _count(batches):
             totals[lang][groups] += counts
     for lang, total in totals.items():
         there = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"lang": [lang] * len(there), "grp": pa.array(there, pa.int64()), "n": total[there]})
+        yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(there), pa.string()), "grp": pa.array(there, pa.int64()), "n": total[there]})
 
 
 def learn_profiles(labelled: DataFrame, dimensions: int = 2048, seed: int = 7) -> tuple[list[str], np.ndarray]:
