@@ -80,7 +80,7 @@ def learn_profiles(labelled: DataFrame, dimensions: int = 2048, seed: int = 7) -
     their mean, so that what all languages share tells nothing.
     """
     ship_code(labelled.sparkSession)
-    rows = labelled.where("lang is not null and text is not null")
+    rows = labelled.select("lang", "text").where("lang is not null and text is not null")
     counts = rows.mapInArrow(_count, "lang string, grp long, n long").groupBy("lang", "grp").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(counts["lang"].unique())
     table = np.zeros((len(names), _GROUPS), dtype=np.float32)
