@@ -8,12 +8,16 @@ ids of the parts it has met and asks the tokenizer only for new ones.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
+_PLAIN = re.compile(r"([A-Za-z]+)([.,]?)")
+_SAMPLES = ["the", "Word", "tHe.", "internationalisation,", "s", "zyxwvut.", "RE"]
 REMEMBERED = 300_000  # parts whose ids a worker keeps; others are encoded again when met
 
 
@@ -24,13 +28,29 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {"": b""}
+        self.marks = {mark: self._whole([mark])[0] for mark in ("", ".", ",")}
+        # Most parts are plain words.  Where the tokenizer folds case and sets words apart from marks,
+        # its model alone gives their ids, in a quarter of the time.
+        self.plain = [self._word(*_PLAIN.fullmatch(s).groups()) for s in _SAMPLES] == self._whole(_SAMPLES)
+
+    def _whole(self, parts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def _word(self, word: str, mark: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(word.lower())
+        return array("I", [t.id for t in tokens]).tobytes() + self.marks[mark]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text without special tokens; null counts as empty."""
         parts = [text.replace("\n", " ").split(" ") if text else [""] for text in texts]
         new = list(set(chain.from_iterable(parts)).difference(self.known))
-        for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(encoded.ids, dtype="<u4").tobytes()
+        rest = []
+        for part in new:
+            if self.plain and (found := _PLAIN.fullmatch(part)):
+                self.known[part] = self._word(*found.groups())
+            else:
+                rest.append(part)
+        self.known.update(zip(rest, self._whole(rest)))
         ids = [b"".join(map(self.known.__getitem__, p)) for p in parts]
         if len(self.known) > REMEMBERED:
             for part in new:
