@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_root, ship_code
 
 
+BLOCK_BYTES = 16 << 20  # a block is cut at this size; with the rows of one more batch it stays under twice that
+
+
 def _pack(columns: Sequence[str], widths: Sequence[int], max_rows: int):
     def run(batches):
         pending: dict[str, list[np.ndarray]] = {c: [] for c in columns}
@@ -42,9 +45,7 @@ def _pack(columns: Sequence[str], widths: Sequence[int], max_rows: int):
             fields["_rows"] = [int(next(iter(arrays.values())).shape[0])]
             return pa.RecordBatch.from_pydict(fields)
 
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in (b.slice(k, max_rows) for b in batches for k in range(0, b.num_rows, max_rows)):
             for c, wdt in zip(columns, widths):
                 col = batch.column(c)
                 if wdt == 0:
@@ -74,6 +75,7 @@ class RowBlocks:
                  rows_per_task: int = 200_000):
         ship_code(df.sparkSession)
         names = list(widths)
+        max_rows = max(1, min(max_rows, BLOCK_BYTES // (8 * sum(max(1, w) for w in widths.values()))))
         selected = df.select(*[F.col(n) for n in names])
         for n, wdt in widths.items():
             if wdt == 0:
@@ -112,9 +114,7 @@ class RowBlocks:
         """Sum of ``fn(block)`` over all blocks (``size`` = length of the result)."""
         if self.n_blocks == 0:
             return np.zeros(size)
-        if self.rdd.getNumPartitions() > 256:
-            return self.rdd.map(fn).treeReduce(np.add, depth=2)
-        return self.rdd.map(fn).reduce(np.add)
+        return self.rdd.map(fn).treeReduce(np.add, depth=2)
 
     def map_blocks(self, fn: Callable[[dict], list]) -> list:
         """Apply ``fn`` to each block and collect the (small) results."""

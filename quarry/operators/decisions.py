@@ -106,6 +106,8 @@ def solve_values(edges: pd.DataFrame, gamma: float, eps: float, max_sweeps: int
             break
         v[:n_out] = v_new
         sweeps += 1
+    else:
+        raise RuntimeError(f"value iteration has not converged after {max_sweeps} sweeps")
     q = q_of(v)
     # Largest action on ties: take the argmax over the reversed action axis.
     best = len(action_values) - 1 - np.argmax(q[:, ::-1], axis=1)
@@ -183,6 +185,8 @@ def value_iteration_sweeps(edges: DataFrame, group_cols: Sequence[str], gamma: f
                   ).checkpoint()
         if status.where("active").limit(1).count() == 0:
             break
+    else:
+        raise RuntimeError(f"value iteration has not converged after {max_sweeps} sweeps")
     q = q_backup(edges, values, group_cols, gamma)
     best = q.groupBy(*group_cols, "state").agg(
         F.max_by("action", F.struct(F.col("q"), F.col("action"))).alias("action"))
@@ -194,16 +198,14 @@ def value_iteration_sweeps(edges: DataFrame, group_cols: Sequence[str], gamma: f
 
 def value_iteration(edges: DataFrame, group_cols: Sequence[str], state_type: T.DataType,
                     gamma: float = 0.999, eps: float = 0.001,
-                    max_edges_per_task: int = 2_000_000) -> DataFrame:
+                    in_tasks: bool = True) -> DataFrame:
     """Per group: value, greedy action (largest on ties) and adopted sweeps.
 
-    When every group's edge table has at most ``max_edges_per_task`` rows
-    (the usual case: it is bounded by the state and action spaces), each
-    group is solved inside one task; otherwise the sweeps run as Spark joins.
+    A group's edge table is bounded by its state and action spaces, not by
+    the log, so each group is solved inside one task.  For state spaces too
+    large for that, ``in_tasks=False`` runs the sweeps as Spark joins.
     """
-    group_cols = list(group_cols)
-    largest = edges.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_edges_per_task:
+    if in_tasks:
         return value_iteration_in_tasks(edges, group_cols, state_type, gamma, eps)
     return value_iteration_sweeps(edges, group_cols, gamma, eps)
 

@@ -317,3 +317,12 @@ def test_policy_agreement(spark, data_root):
         agree = grp.action == grp.planned
         assert got.loc[run_id, "n_steps"] == len(grp)
         assert got.loc[run_id, "agreement"] == pytest.approx(agree.mean())
+
+
+def test_sweep_limit_is_an_error(spark):
+    edges = pd.DataFrame({"state": [0], "action": [0], "next_state": [0], "prob": [1.0], "reward": [1.0]})
+    with pytest.raises(RuntimeError, match="not converged"):
+        decisions.solve_values(edges, 0.999, 0.001, max_sweeps=5)
+    table = spark.createDataFrame(edges.assign(run_id=1))
+    with pytest.raises(RuntimeError, match="not converged"):
+        decisions.value_iteration_sweeps(table, ["run_id"], max_sweeps=1)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.functions.blocks import BLOCK_BYTES, RowBlocks
 from quarry.operators import mixture
 from quarry.plans import digits, embeddings
 from quarry.sources.png import decode_grey8
@@ -252,3 +253,13 @@ def test_encoder_embed_runs(spark, small_dir):
     again = digits.digit_encoder_embed(spark, small_dir).toPandas().set_index("image_id")
     first = out.set_index("image_id")
     assert np.allclose(np.stack(first.embedding), np.stack(again.loc[first.index].embedding))
+
+
+def test_round_limit_is_an_error_and_blocks_are_bounded(spark):
+    rows = spark.createDataFrame([([float(i % 7)] * 2000,) for i in range(3000)], "x array<double>")
+    blocks = RowBlocks(rows, {"x": 2000})
+    assert blocks.n_rows == 3000
+    assert max(n for part in blocks.map_blocks(lambda b: [b["x"].nbytes]) for n in part) <= 2 * BLOCK_BYTES
+    with pytest.raises(RuntimeError, match="fixed point"):
+        mixture.kmeans_fixed_point(blocks, "x", np.zeros((2, 2000)) + [[0.1], [0.2]], max_rounds=1)
+    blocks.release()
