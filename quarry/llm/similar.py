@@ -9,10 +9,11 @@ themselves decide.
 
 Sets that are equal are represented by one document.  Candidates are first
 compared with the document that shares most words among the smallest of each
-word.  Only where a word
-still joins documents of different groups are the others compared too, so a
-group of thousands of copies costs about one comparison each and no link that
-would join two groups is missed.
+word.  A link between two groups that this leaves needs many words that both
+documents share, so only documents with that many words which still occur in
+different groups are compared too.  A group of thousands of copies costs about
+one comparison each, a passage that many documents quote costs none, and no
+link that would join two groups is missed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -30,6 +31,7 @@ from quarry.llm.storage import keep
 from quarry.llm.text import find_words, mix, slices, window_hashes
 from quarry.session import ship_code, shuffle_partitions
 
+SKETCHED = "doc_id long, n_shingles long, print binary, words array<long>, even int, odd int, shingles binary"
 _BLOCK = 512  # documents in a block that is compared with another
 _COLUMNS = 4096  # shingles compared at once
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -69,7 +71,8 @@ def sketch_size(low: int, high: int, percent: int) -> tuple[int, int]:
 def band_words(hashes: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]:
     """Words of a set's parity sketches, and how many of them a similar set has too, for each of its bands.
 
-    Each word is hashed with its band and position.
+    Each word is hashed with its band and position; its lowest bit is that of
+    the band, which tells the words of a set's two bands apart.
 
     An empty word says nothing, so it is left out unless the set has more of
     them than the sketch has spare ones.
@@ -95,7 +98,8 @@ def band_words(hashes: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]
             whole = np.zeros(words, dtype=np.uint64)
             whole[place.astype(np.int64)] = sketch
             sketch, place = whole, np.arange(words, dtype=np.uint64)
-        found.append((mix(mix(sketch) + _SPREAD * (place * np.uint64(256) + np.uint64(b + 1))), max(1, least)))
+        h = mix(mix(sketch) + _SPREAD * (place * np.uint64(256) + np.uint64(b + 1)))
+        found.append((h & ~np.uint64(1) | np.uint64(b & 1), max(1, least)))
     return found
 
 
@@ -113,14 +117,17 @@ def _shared(key, docs: pa.Table, found: pa.Table, width: int, percent: int, buck
     h = np.concatenate([np.zeros(0, np.uint64)] + [words for _, words, _ in bands])
     again, end = is_repeated(found, h >> np.uint64(2), mix(h), buckets), 0
     chosen = [np.zeros(0, np.int64)] * len(sets)
+    needed = np.zeros((2, len(sets)), dtype=np.int32)
     for row, words, least in bands:
         mine = words[again[end:end + len(words)]].view(np.int64)
         end += len(words)
         if len(mine) >= least:  # with fewer, no set can be similar
             chosen[row] = np.append(chosen[row], mine)
+            needed[mine[0] & 1, row] = least
     prints = [np.array([s.sum(), mix(s).sum()]).tobytes() if len(s) else None for s in sets]
     return pa.table({"doc_id": docs.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                      "print": pa.array(prints, pa.binary()), "words": pa.array(chosen, pa.list_(pa.int64())),
+                     "even": needed[0], "odd": needed[1],
                      "shingles": pa.array([_pack_set(s) if len(c) else None for s, c in zip(sets, chosen)], pa.binary())})
 
 
@@ -184,6 +191,21 @@ def _links_by_anchor(shared: DataFrame, sets: DataFrame, percent: int) -> DataFr
     return _links(dealt.unionByName(anchors).select(F.xxhash64("a", "part").alias("compared"), "doc_id", F.col("doc_id").alias("component")), sets, percent)
 
 
+def _undecided(placed: DataFrame) -> DataFrame:
+    """Rows of ``placed`` (word, doc_id, needed, component) by which to find all links that are left between groups.
+
+    Such a link rests on ``needed`` words of one band that also occur in
+    another group.  Documents with fewer drop out.  Of the others, all but
+    ``needed - 1`` words are enough to meet in one at least, so the most
+    frequent ones, which many unlike documents share, are left out.
+    """
+    mixed = placed.groupBy("word").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("often")).where("x != y")
+    mine = Window.partitionBy("doc_id", F.col("word") % 2 == 0)
+    ranked = placed.join(mixed.select("word", "often"), "word").select(
+        *placed.columns, F.count("*").over(mine).alias("n"), F.row_number().over(mine.orderBy("often", "word")).alias("rank"))
+    return ranked.where("rank <= n - needed + 1").select(*placed.columns)
+
+
 def _links_in_blocks(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between documents of different groups, for documents (a, doc_id, component) that share sketch words.
 
@@ -227,11 +249,12 @@ def similar_groups(docs: DataFrame, width: int, percent: int, id_col: str = "doc
     settings = {"width": width, "percent": percent, "buckets": buckets}
     found = repeated(groups.applyInArrow(on_group(_probe, **settings), PACKETS))
     sketched = keep(groups.cogroup(found.groupBy("grp")).applyInArrow(
-        on_cogroup(_shared, **settings), "doc_id long, n_shingles long, print binary, words array<long>, shingles binary"), "sketched", release=True)
+        on_cogroup(_shared, **settings), SKETCHED), "sketched", release=True)
 
     classes = sketched.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("first"))
-    word = keep(sketched.select("doc_id", "n_shingles", "print", "words").join(classes, "print").where("doc_id = first")
-                .select(F.explode("words").alias("word"), "doc_id", F.col("n_shingles").alias("n")), "sketch-words")
+    word = keep(sketched.drop("shingles").join(classes, "print").where("doc_id = first")
+                .select(F.explode("words").alias("word"), "doc_id", F.col("n_shingles").alias("n"), "even", "odd")
+                .select("word", "doc_id", "n", F.when(F.col("word") % 2 == 0, F.col("even")).otherwise(F.col("odd")).alias("needed")), "sketch-words")
     smallest = word.groupBy("word").agg(F.min(F.struct("doc_id", "n")).alias("s"), F.max("doc_id").alias("last")) \
                    .where("s.doc_id != last").select("word", F.col("s.doc_id").alias("a"), F.col("s.n").alias("m"))
     fits = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
@@ -239,10 +262,11 @@ def similar_groups(docs: DataFrame, width: int, percent: int, id_col: str = "doc
     links = _links_by_anchor(word.join(smallest, "word").where(fits & (F.col("a") != F.col("doc_id"))).select("a", "doc_id"), sets, percent)
     group = connected_components(links)
 
-    # Words that still join documents of different groups: compare those documents with each other.
-    placed = word.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("word").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("doc_id").alias("a")).where("x != y")
-    left = keep(placed.join(mixed.select("word", "a"), "word").select("a", "doc_id", "component").distinct(), "unsettled", release=True)
+    placed = word.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+                 .select("word", "doc_id", "needed", F.coalesce("component", "doc_id").alias("component"))
+    rare = keep(_undecided(placed), "undecided", release=True)
+    mixed = rare.groupBy("word").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("doc_id").alias("a")).where("x != y")
+    left = keep(rare.join(mixed.select("word", "a"), "word").select("a", "doc_id", "component").distinct(), "unsettled")
     if not left.isEmpty():
         more = _links_in_blocks(left, sets, percent)
         group = connected_components(links.unionByName(more))
