@@ -4,10 +4,10 @@ The encoder is: batch norm with stored statistics, 3×3 convolution (padding
 1) with ReLU, a second 3×3 convolution with ReLU, flatten (channel, row,
 column), dense with ReLU, dense to the embedding.  Convolutions are computed
 as matrix products over image patches (im2col), a few images at a time, so
-memory per task stays bounded.  Weights use the usual names of such a model:
-norm.weight, norm.bias, norm.running_mean, norm.running_var, conv1.weight
-[C1, C0, 3, 3], conv1.bias, conv2.weight, conv2.bias, mlp.0.weight [H, F],
-mlp.0.bias, mlp.2.weight [D, H], mlp.2.bias.
+memory per task stays bounded.  Weights are named:
+norm.weight, norm.bias, norm.mean, norm.variance, conv1.weight
+[C1, C0, 3, 3], conv1.bias, conv2.weight, conv2.bias, dense1.weight [H, F],
+dense1.bias, dense2.weight [D, H], dense2.bias.
 """
 
 from __future__ import annotations
@@ -35,11 +35,11 @@ def seeded_weights(seed: int, side: int = 28, channels=(1, 32, 128), hidden: int
 
     return {
         "norm.weight": np.ones(c0, np.float32), "norm.bias": np.zeros(c0, np.float32),
-        "norm.running_mean": np.full(c0, 33.0, np.float32), "norm.running_var": np.full(c0, 6000.0, np.float32),
+        "norm.mean": np.full(c0, 33.0, np.float32), "norm.variance": np.full(c0, 6000.0, np.float32),
         "conv1.weight": he((c1, c0, 3, 3), c0 * 9), "conv1.bias": np.zeros(c1, np.float32),
         "conv2.weight": he((c2, c1, 3, 3), c1 * 9), "conv2.bias": np.zeros(c2, np.float32),
-        "mlp.0.weight": he((hidden, flat), flat), "mlp.0.bias": np.zeros(hidden, np.float32),
-        "mlp.2.weight": he((dim, hidden), hidden), "mlp.2.bias": np.zeros(dim, np.float32),
+        "dense1.weight": he((hidden, flat), flat), "dense1.bias": np.zeros(hidden, np.float32),
+        "dense2.weight": he((dim, hidden), hidden), "dense2.bias": np.zeros(dim, np.float32),
     }
 
 
@@ -58,14 +58,14 @@ def _conv3x3(x: np.ndarray, w: np.ndarray, b: np.ndarray) -> np.ndarray:
 def encode(x: np.ndarray, w: dict[str, np.ndarray], side: int) -> np.ndarray:
     """Embeddings of a (B, side·side) batch of greyscale pixel rows."""
     img = x.reshape(len(x), 1, side, side).astype(np.float32)
-    scale = w["norm.weight"] / np.sqrt(w["norm.running_var"] + BN_EPS)
-    img = (img - w["norm.running_mean"][None, :, None, None]) * scale[None, :, None, None] \
+    scale = w["norm.weight"] / np.sqrt(w["norm.variance"] + BN_EPS)
+    img = (img - w["norm.mean"][None, :, None, None]) * scale[None, :, None, None] \
         + w["norm.bias"][None, :, None, None]
     h1 = np.maximum(_conv3x3(img, w["conv1.weight"], w["conv1.bias"]), 0)
     h2 = np.maximum(_conv3x3(h1, w["conv2.weight"], w["conv2.bias"]), 0)
     flat = h2.reshape(len(x), -1)
-    hidden = np.maximum(flat @ w["mlp.0.weight"].T + w["mlp.0.bias"], 0)
-    return (hidden @ w["mlp.2.weight"].T + w["mlp.2.bias"]).astype(np.float64)
+    hidden = np.maximum(flat @ w["dense1.weight"].T + w["dense1.bias"], 0)
+    return (hidden @ w["dense2.weight"].T + w["dense2.bias"]).astype(np.float64)
 
 
 def embed_images(df: DataFrame, pixels_col: str, keep: list[str],

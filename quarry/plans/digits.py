@@ -19,11 +19,13 @@ from pyspark.sql import types as T
 from quarry.functions.blocks import RowBlocks
 from quarry.functions.random import standard_normal
 from quarry.operators import mixture
+from quarry.operators.encoder import embed_images
 from quarry.operators.reduction import (PCAModel, as_doubles, covariance_pairs, map_vectors,
                                         mean_and_covariance, pca_from_covariance, pca_rows, project)
 from quarry.session import work_path
 from quarry.sources import models
 from quarry.sources.images import SIDE, encoded_images, ingest_digit_images
+from quarry.sources.tables import read_table
 
 PIXELS = SIDE * SIDE
 DIM = 6
@@ -313,26 +315,21 @@ def digit_cluster_job(spark: SparkSession, data_dir: str, rounds: int = EM_ROUND
                                        "test_log_likelihood double, davies_bouldin double")
 
 
-def digit_encoder_embed(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                        dim: int = 2, seed: int = SEED) -> DataFrame:
-    """Embed every decoded image with a convolutional encoder.
+def encoder_weights(spark: SparkSession, data_dir: str) -> dict[str, np.ndarray]:
+    """Arrays of the ``encoder_params`` table, which has one row per slice of an array.
 
-    The encoder's arrays are read from the model table at ``model_path``
-    (model ``digit_encoder``); without one, He-initialised weights are drawn
-    from ``seed`` inside each task, which gives a fixed random projection.
+    The table has the fixed size of the encoder, about 100 MB, so the driver can hold it.
     """
-    from quarry.operators.encoder import embed_images, seeded_weights
-
-    if model_path:
-        arrays = models.arrays_of(models.load_model_table(spark, model_path, "digit_encoder"),
-                                  "digit_encoder")
-        shared = spark.sparkContext.broadcast({k: v.astype(np.float32) for k, v in arrays.items()})
-
-        def weights():
-            return shared.value
-    else:
-        def weights():
-            return seeded_weights(seed, side=SIDE, dim=dim)
-
-    imgs = encoded_images(spark, data_dir)
-    return embed_images(imgs, "image1D", ["image_id", "label", "split"], weights, side=SIDE)
+    rows = read_table(spark, data_dir, "encoder_params").dropDuplicates(["name", "unit"]).orderBy("name", "unit").toArrow()
+    names, values = np.array(rows.column("name").to_pylist()), rows.column("values")
+    arrays = {str(name): np.stack([values[int(i)].values.to_numpy(zero_copy_only=False).astype(np.float32)
+                                   for i in np.flatnonzero(names == name)]) for name in np.unique(names)}
+    return {name: a.reshape(len(a), -1, 3, 3) if name.startswith("conv") and name.endswith("weight")
+            else a if name in ("dense1.weight", "dense2.weight") else a.ravel() for name, a in arrays.items()}
+
+
+def digit_encoder_embed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embed every decoded image with the convolutional encoder of the ``encoder_params`` table."""
+    shared = spark.sparkContext.broadcast(encoder_weights(spark, data_dir))
+    return embed_images(encoded_images(spark, data_dir), "image1D", ["image_id", "label", "split"],
+                        lambda: shared.value, side=SIDE)

@@ -66,6 +66,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "model_params": _schema(
         ("model", _STR), ("name", _STR), ("shape", T.ArrayType(_INT)),
         ("values", T.ArrayType(_DBL))),
+    "encoder_params": _schema(("name", _STR), ("unit", _LONG), ("values", T.ArrayType(T.FloatType()))),
     "lineitem": _schema(
         ("l_orderkey", _LONG), ("l_partkey", _LONG), ("l_suppkey", _LONG),
         ("l_linenumber", _INT), ("l_quantity", _DBL), ("l_extendedprice", _DBL),

@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -243,16 +244,23 @@ def test_encoder_matches_direct_convolution(spark):
 
     h = np.maximum(conv(np.maximum(conv(img, w["conv1.weight"], w["conv1.bias"]), 0),
                         w["conv2.weight"], w["conv2.bias"]), 0).reshape(3, -1)
-    hidden = np.maximum(h @ w["mlp.0.weight"].T + w["mlp.0.bias"], 0)
-    assert np.allclose(got, hidden @ w["mlp.2.weight"].T + w["mlp.2.bias"], rtol=1e-4, atol=1e-4)
-
-
-def test_encoder_embed_runs(spark, small_dir):
-    out = digits.digit_encoder_embed(spark, small_dir).toPandas()
-    assert len(out) > 0 and all(len(e) == 2 for e in out.embedding)
-    again = digits.digit_encoder_embed(spark, small_dir).toPandas().set_index("image_id")
-    first = out.set_index("image_id")
-    assert np.allclose(np.stack(first.embedding), np.stack(again.loc[first.index].embedding))
+    hidden = np.maximum(h @ w["dense1.weight"].T + w["dense1.bias"], 0)
+    assert np.allclose(got, hidden @ w["dense2.weight"].T + w["dense2.bias"], rtol=1e-4, atol=1e-4)
+
+
+def test_encoder_uses_the_given_weights(spark, small_dir):
+    from quarry.operators.encoder import encode
+
+    given = pd.read_parquet(f"{small_dir}/encoder_params.parquet").sort_values(["name", "unit"])
+    shapes = {"conv1.weight": (32, 1, 3, 3), "conv2.weight": (128, 32, 3, 3), "dense1.weight": (256, -1), "dense2.weight": (2, 256)}
+    w = {name: np.concatenate(list(rows)).astype(np.float64).reshape(shapes.get(name, -1))
+         for name, rows in given.groupby("name")["values"]}
+    images = digits.encoded_images(spark, small_dir).select("image_id", "image1D").toPandas().set_index("image_id")["image1D"]
+    out = digits.digit_encoder_embed(spark, small_dir).toPandas().set_index("image_id")
+    assert sorted(out.index) == sorted(images.index)
+    some = sorted(images.index)[:5]
+    expected = encode(np.array([np.asarray(images[i], dtype=float) for i in some]), w, 28)
+    assert np.allclose(np.stack(out.loc[some, "embedding"]), expected, atol=1e-3)
 
 
 def test_round_limit_is_an_error_and_blocks_are_bounded(spark):
