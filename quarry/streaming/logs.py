@@ -160,12 +160,13 @@ def stream_q_learning(spark: SparkSession, steps: DataFrame, state_type: T.DataT
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         earlier = [v for v in completed_versions(spark, snapshots) if v < batch_id]
-        merged = batch
+        merged = batch = batch.persist()  # read twice below, but its updates must run once
         if earlier:
             previous = spark.read.schema(output).parquet(f"{snapshots}/{earlier[-1]}")
             merged = previous.join(batch.select("run_id").distinct(), "run_id", "left_anti") \
                              .unionByName(batch)
         merged.write.mode("overwrite").parquet(f"{snapshots}/{batch_id}")
+        batch.unpersist()
 
     query = (tables.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
