@@ -49,7 +49,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         windows = window_hashes(words.hashes, width)
         for lo, hi in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
             if hi - lo >= width:
-                sets.append(np.unique(windows[lo:hi - width + 1]))
+                mine = np.sort(windows[lo:hi - width + 1])  # several times as fast as np.unique
+                sets.append(mine[np.append(True, mine[1:] != mine[:-1])])
             else:
                 sets.append(window_hashes(words.hashes[lo:hi], hi - lo, salt=hi - lo) if hi > lo else windows[:0])
     return sets
