@@ -12,9 +12,9 @@ Scale notes:
   learner's edge table, which the state space bounds.  Thousands of sweeps
   then cost milliseconds each instead of one Spark job each.
 * Exact Q-learning depends on the order of updates, so each learner's steps
-  are streamed through one task in order (sorted within partitions, read as
-  Arrow batches, never collected); learners run in parallel.  The order-free
-  synchronous variant works on the aggregated edge table.
+  are numbered, written by chunk, and replayed chunk after chunk; learners run
+  in parallel.  The order-free synchronous variant works on the aggregated
+  edge table.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.ordering import number_within
-from quarry.session import ship_code
+from quarry.session import list_names, ship_code, work_path
 
 ACTIONS = (0, 1, 2)
 
@@ -63,15 +63,17 @@ def transition_model(steps: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 # ------------------------------------------------------------ value iteration
 
-def solve_values(edges: pd.DataFrame, gamma: float, eps: float, max_sweeps: int = 1_000_000
-                 ) -> tuple[list, np.ndarray, np.ndarray, int]:
+def solve_values(edges: pd.DataFrame, gamma: float, eps: float, max_sweeps: int = 1_000_000,
+                 must_converge: bool = True) -> tuple[list, np.ndarray, np.ndarray, int]:
     """Value iteration on one edge table (state, action, next_state, prob, reward).
 
     From V = 0, each sweep sets V_new(s) = max_a Σ prob·(reward + γ·V(s′)),
     with V = 0 for states without outgoing edges.  Sweeps continue while the
     largest change is at least ``eps``; the sweep below ``eps`` is not
     adopted.  Returns (states with outgoing edges, their values, greedy
-    actions with ties to the largest action, adopted sweeps).
+    actions with ties to the largest action, adopted sweeps).  After
+    ``max_sweeps`` adopted sweeps it fails, or with ``must_converge`` off
+    returns what it has.
     """
     src = [_key(s) for s in edges["state"]]
     dst = [_key(s) for s in edges["next_state"]]
@@ -107,7 +109,8 @@ def solve_values(edges: pd.DataFrame, gamma: float, eps: float, max_sweeps: int
         v[:n_out] = v_new
         sweeps += 1
     else:
-        raise RuntimeError(f"value iteration has not converged after {max_sweeps} sweeps")
+        if must_converge:
+            raise RuntimeError(f"value iteration has not converged after {max_sweeps} sweeps")
     q = q_of(v)
     # Largest action on ties: take the argmax over the reversed action axis.
     best = len(action_values) - 1 - np.argmax(q[:, ::-1], axis=1)
@@ -116,8 +119,12 @@ def solve_values(edges: pd.DataFrame, gamma: float, eps: float, max_sweeps: int
 
 
 def value_iteration_in_tasks(edges: DataFrame, group_cols: Sequence[str], state_type: T.DataType,
-                             gamma: float = 0.999, eps: float = 0.001) -> DataFrame:
-    """Per group: value iteration inside one task per group (``applyInPandas``)."""
+                             gamma: float | str = 0.999, eps: float = 0.001,
+                             max_sweeps: int = 1_000_000, must_converge: bool = True) -> DataFrame:
+    """Per group: value iteration inside one task per group (``applyInPandas``).
+
+    ``gamma`` is the discount, or the name of the group column that holds it.
+    """
     ship_code(edges.sparkSession)
     group_cols = list(group_cols)
     fields = [edges.schema[c] for c in group_cols]
@@ -127,7 +134,8 @@ def value_iteration_in_tasks(edges: DataFrame, group_cols: Sequence[str], state_
                                     T.StructField("sweeps", T.IntegerType())])
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        states, values, best, sweeps = solve_values(pdf, gamma, eps)
+        discount = float(pdf[gamma].iloc[0]) if isinstance(gamma, str) else gamma
+        states, values, best, sweeps = solve_values(pdf, discount, eps, max_sweeps, must_converge)
         out = {c: [pdf[c].iloc[0]] * len(states) for c in group_cols}
         out.update({"state": [_unkey(s) for s in states], "value": values,
                     "action": best.astype(np.int32), "sweeps": np.int32(sweeps)})
@@ -212,7 +220,8 @@ def value_iteration(edges: DataFrame, group_cols: Sequence[str], state_type: T.D
 
 # ----------------------------------------------------------------- Q-learning
 
-def replay_steps(q: dict, counts: dict, pdf: pd.DataFrame, gamma: float, alpha: float, actions) -> None:
+def replay_steps(q: dict, counts: dict, pdf: pd.DataFrame, gamma: float, alpha: float, actions,
+                 initial_q: float = 0.0) -> None:
     """Apply the rows of ``pdf`` (already in order) to the Q table ``q`` in place."""
     states = [_key(s) for s in pdf["state"]]
     nexts = [_key(s) for s in pdf["next_state"]]
@@ -220,8 +229,8 @@ def replay_steps(q: dict, counts: dict, pdf: pd.DataFrame, gamma: float, alpha:
     rewards = pdf["reward"].fillna(0.0).astype(float).tolist()
     terms = pdf["terminal"].fillna(False).astype(bool).tolist()
     for s, a, r, s2, done in zip(states, acts, rewards, nexts, terms):
-        target = r if done else r + gamma * max(q.get((s2, b), 0.0) for b in actions)
-        old = q.get((s, a), 0.0)
+        target = r if done else r + gamma * max(q.get((s2, b), initial_q) for b in actions)
+        old = q.get((s, a), initial_q)
         q[(s, a)] = old + alpha * (target - old)
         counts[(s, a)] = counts.get((s, a), 0) + 1
 
@@ -241,18 +250,28 @@ def decode_table(keys, values, counts) -> tuple[dict, dict]:
     return q, n
 
 
+def _packed_tables(q_table: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Q tables as the rows (group, keys, qs, ns) that a replay carries from chunk to chunk."""
+    state = F.regexp_replace(F.to_json(F.array("state")), r"\]$", ",")
+    entry = F.struct(F.concat(state, F.col("action").cast("string"), F.lit("]")).alias("k"), "q", "updates")
+    return q_table.groupBy(*group_cols).agg(F.collect_list(entry).alias("t")).select(
+        *group_cols, F.col("t.k").alias("keys"), F.col("t.q").alias("qs"), F.col("t.updates").alias("ns"))
+
+
 def q_learning(steps: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                state_type: T.DataType, gamma: float = 0.999, alpha: float = 0.1,
-               actions=ACTIONS, chunk_rows: int = 1_000_000) -> DataFrame:
+               actions=ACTIONS, chunk_rows: int = 1_000_000, initial_q: float = 0.0,
+               start: DataFrame | None = None) -> DataFrame:
     """Final Q table per group after replaying its steps in order.
 
-    Q starts at 0; each step moves Q(s,a) by ``alpha`` toward r (terminal) or
+    Every Q value starts at ``initial_q``, or where the Q table ``start`` of
+    an earlier replay has it, from there; each step moves Q(s,a) by ``alpha`` toward r (terminal) or
     r + γ·maxₐ′ Q(s′,a′).  A null reward counts 0.  Returns (group, state,
     action, q, updates) for every pair updated at least once.
 
     The order matters, so a group's steps are applied one after another, but
-    never all in one task: steps are numbered per group (skew-proof), cut
-    into chunks of ``chunk_rows``, and chunk c of every group is cogrouped
+    never all in one task: steps are numbered per group (skew-proof), written
+    in chunks of ``chunk_rows``, and chunk c of every group is cogrouped
     with the group's Q table carried from chunk c − 1.  The tables (one row
     per group, bounded by states × actions) are checkpointed after every
     chunk, so a lost executor repeats at most one chunk.
@@ -264,7 +283,10 @@ def q_learning(steps: DataFrame, group_cols: Sequence[str], order_cols: Sequence
             "state", "action", "reward", "next_state", "terminal"]
     numbered = number_within(steps.select(*cols), group_cols, order_cols, "_qn")
     numbered = numbered.withColumn("_qchunk", F.floor((F.col("_qn") - 1) / F.lit(chunk_rows)).cast("long"))
-    n_chunks = int(numbered.agg(F.max("_qchunk")).first()[0] or 0) + 1
+    by_chunk = work_path(spark, "steps-by-chunk")
+    numbered.write.partitionBy("_qchunk").parquet(by_chunk)
+    row_schema = numbered.drop("_qchunk").schema
+    chunks = sorted(int(name.split("=")[1]) for name in list_names(spark, by_chunk) if "=" in name)
     group_fields = [steps.schema[c] for c in group_cols]
     table_schema = T.StructType(group_fields + [
         T.StructField("keys", T.ArrayType(T.StringType())), T.StructField("qs", T.ArrayType(T.DoubleType())),
@@ -276,15 +298,15 @@ def q_learning(steps: DataFrame, group_cols: Sequence[str], order_cols: Sequence
         else:
             q, n = {}, {}
         if len(rows):
-            replay_steps(q, n, rows.sort_values("_qn"), gamma, alpha, actions)
+            replay_steps(q, n, rows.sort_values("_qn"), gamma, alpha, actions, initial_q)
         keys, values, counts = encode_table(q, n)
         out = {c: [v] for c, v in zip(group_cols, key)}
         out.update({"keys": [keys], "qs": [values], "ns": [counts]})
         return pd.DataFrame(out)
 
-    tables = spark.createDataFrame([], table_schema)
-    for chunk in range(n_chunks):
-        rows = numbered.where(F.col("_qchunk") == chunk).drop("_qchunk")
+    tables = spark.createDataFrame([], table_schema) if start is None else _packed_tables(start, group_cols)
+    for chunk in chunks:
+        rows = spark.read.schema(row_schema).parquet(f"{by_chunk}/_qchunk={chunk}")
         tables = (rows.groupBy(*group_cols).cogroup(tables.groupBy(*group_cols))
                   .applyInPandas(step, table_schema)).checkpoint()
     exploded = tables.select(*group_cols, F.inline(F.arrays_zip(
@@ -297,9 +319,10 @@ def q_learning(steps: DataFrame, group_cols: Sequence[str], order_cols: Sequence
                            "q", F.col("updates").cast("long").alias("updates"))
 
 
-def q_by_action(q_table: DataFrame, group_cols: Sequence[str], actions=ACTIONS) -> DataFrame:
-    """One row per (group, state) with q_<a> columns; absent pairs are 0."""
-    aggs = [F.coalesce(F.max(F.when(F.col("action") == a, F.col("q"))), F.lit(0.0)).alias(f"q_{a}")
+def q_by_action(q_table: DataFrame, group_cols: Sequence[str], actions=ACTIONS,
+                initial_q: float = 0.0) -> DataFrame:
+    """One row per (group, state) with q_<a> columns; absent pairs have ``initial_q``."""
+    aggs = [F.coalesce(F.max(F.when(F.col("action") == a, F.col("q"))), F.lit(initial_q)).alias(f"q_{a}")
             for a in actions]
     return q_table.groupBy(*group_cols, "state").agg(*aggs)
 
@@ -383,6 +406,77 @@ def sync_q_sweeps(steps: DataFrame, sweeps: int = 50, gamma: float = 0.999, alph
     return edges.groupBy("_one").applyInPandas(solve, schema)
 
 
+# ------------------------------------------------------------- policy trials
+
+def trial_outcome(moves: pd.DataFrame, turns: int) -> tuple[float, float, float, float]:
+    """(win rate, stuck rate, mean, deviation of the return) of one policy, as exact expectations.
+
+    ``moves`` has, for each cell's planned action, the logged outcomes
+    (next_state, terminal) with their count n and the mean and variance of
+    their reward; n is missing where the action was never logged.  ``starts``
+    says how many episodes begin in the cell.  The outcomes of k turns follow
+    from those of k - 1.
+    """
+    states = [_key(s) for s in moves["state"]]
+    index: dict = {}
+    for s in states:
+        index.setdefault(s, len(index))
+    size = len(index) + 1  # the last place stands for cells without a planned action
+    starts = np.zeros(size)
+    starts[[index[s] for s in states]] = moves["starts"].fillna(0).to_numpy(dtype=float)
+    known = moves["n"].notna().to_numpy()
+    src = np.array([index[s] for s, k in zip(states, known) if k], dtype=np.int64)
+    moves = moves[known]
+    dst = np.array([index.get(_key(s), size - 1) for s in moves["next_state"]], dtype=np.int64)
+    n, reward, spread = (moves[c].to_numpy(dtype=float) for c in ("n", "reward", "spread"))
+    prob = n / np.bincount(src, weights=n, minlength=size)[src]
+    ends = moves["terminal"].to_numpy(dtype=float)
+    goes_on = 1.0 - ends
+    no_move = np.ones(size)
+    no_move[src] = 0.0
+
+    def expected(x: np.ndarray) -> np.ndarray:
+        return np.bincount(src, weights=prob * x, minlength=size)
+
+    win, stuck, mean, var = np.zeros((4, size))
+    for _ in range(turns):
+        win, stuck = expected(ends + goes_on * win[dst]), no_move + expected(goes_on * stuck[dst])
+        total = reward + goes_on * mean[dst]
+        mean = expected(total)
+        var = expected(spread + goes_on * var[dst] + (total - mean[src]) ** 2)
+    share = starts / starts.sum()
+    average = share @ mean
+    return share @ win, share @ stuck, average, float(np.sqrt(share @ (var + (mean - average) ** 2)))
+
+
+def try_policies(steps: DataFrame, policies: DataFrame, group_col: str, plan_col: str,
+                 turns: int = 200) -> DataFrame:
+    """Try each policy of each group on the group's own logged steps.
+
+    ``policies`` has (group, plan, state, action).  A trial begins where an
+    episode of the group began, every episode equally likely.  In each turn
+    one of the steps logged for the cell and the planned action happens, all
+    equally likely.  It ends when won (a terminal step), stuck (no such step)
+    or after ``turns`` turns.  Returns win_rate, stuck_rate, mean_return and
+    std_return per group and plan.
+    """
+    ship_code(steps.sparkSession)
+    moves = steps.groupBy(group_col, "state", "action", "next_state", "terminal").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("reward").alias("reward"), F.var_pop("reward").alias("spread"))
+    starts = steps.groupBy(group_col, "episode_id").agg(F.min_by("state", "t").alias("state")) \
+                  .groupBy(group_col, "state").agg(F.count(F.lit(1)).alias("starts"))
+    planned = policies.select(group_col, plan_col, "state", "action") \
+                      .join(starts, [group_col, "state"], "left").join(moves, [group_col, "state", "action"], "left")
+    measures = ["win_rate", "stuck_rate", "mean_return", "std_return"]
+    schema = T.StructType([policies.schema[group_col], policies.schema[plan_col],
+                           *[T.StructField(c, T.DoubleType()) for c in measures]])
+
+    def run(key, pdf):
+        return pd.DataFrame([[*key, *trial_outcome(pdf, turns)]], columns=schema.names)
+
+    return planned.groupBy(group_col, plan_col).applyInPandas(run, schema)
+
+
 # ------------------------------------------------------------------ episodes
 
 def episode_returns(steps: DataFrame, episode_cols: Sequence[str], gamma: float,

@@ -7,7 +7,7 @@ merged into one weighted row; each epoch is one pass over cached blocks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -105,3 +105,71 @@ class Backprop:
 
     def release(self) -> None:
         self.blocks.release()
+
+
+class FoldedBackprop:
+    """The network trained once per fold on the rows of all other folds, all folds in the same passes.
+
+    ``rows`` are weighted rows with their ``fold``.  Measurements are
+    standardised with the mean and population deviation of each fold's
+    training rows; one without deviation becomes 0.
+    """
+
+    def __init__(self, rows: DataFrame, n_inputs: int, n_outputs: int, folds: int):
+        self.blocks = RowBlocks(rows, {"x": n_inputs, "y": n_outputs, "w": 0, "fold": 0})
+        self.n_outputs, self.folds = n_outputs, range(folds)
+
+        def by_fold(value: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
+            """Sum of a function of the measurements over each fold's training rows."""
+            def fn(b):
+                return np.stack([b["w"] * (b["fold"] != f) @ value(b["x"], f) for f in range(folds)])
+            return self.blocks.total(fn, (folds, n_inputs))
+
+        count = by_fold(lambda x, f: np.ones_like(x))
+        self.n_train, n = count[:, 0], np.maximum(count, 1.0)
+        self.mean = mean = by_fold(lambda x, f: x) / n
+        spread = np.sqrt(by_fold(lambda x, f: (x - mean[f]) ** 2) / n)
+        # Rounding leaves a constant column a tiny deviation.
+        self.scale = np.where(spread > 1e-12 * (1 + np.abs(mean)), 1.0 / np.maximum(spread, 1e-300), 0.0)
+
+    def _total(self, weights: list[dict], work: Callable, width: int, in_fold: bool) -> np.ndarray:
+        mean, scale = self.mean, self.scale
+
+        def fn(b):
+            out = []
+            for f, w in enumerate(weights):
+                mine = (b["fold"] == f) == in_fold
+                out.append(work(w)({"x": (b["x"][mine] - mean[f]) * scale[f], "y": b["y"][mine], "w": b["w"][mine]}))
+            return np.stack(out)
+        return self.blocks.total(fn, (len(weights), width))
+
+    def fit(self, w0: dict[str, np.ndarray], epochs: int, lr: float) -> tuple[np.ndarray, list[dict]]:
+        """Every array += lr × its mean delta per epoch; (losses before the last update, weights) per fold."""
+        weights = [{n: np.array(w0[n], dtype=float) for n in ARRAY_NAMES} for _ in self.folds]
+        width = 2 + sum(w0[name].size for name in ARRAY_NAMES)
+        n, losses = np.maximum(self.n_train, 1.0), np.full(len(self.folds), np.nan)
+        for _ in range(epochs):
+            total = self._total(weights, _delta_block, width, in_fold=False)
+            losses = total[:, 1] / (n * self.n_outputs)
+            deltas = [_split(t[2:] / n[f], weights[f]) for f, t in enumerate(total)]
+            weights = [{name: w[name] + lr * d[name] for name in ARRAY_NAMES} for w, d in zip(weights, deltas)]
+        return losses, weights
+
+    def score(self, weights: list[dict]) -> np.ndarray:
+        """(rows, rows predicted correctly) of each fold's own rows."""
+        return self._total(weights, _hits_block, 2, in_fold=True)
+
+    def release(self) -> None:
+        self.blocks.release()
+
+
+def _hits_block(w: dict[str, np.ndarray]):
+    w1, b1, w2, b2 = (w[n] for n in ARRAY_NAMES)
+
+    def fn(block):
+        h = 1.0 / (1.0 + np.exp(-(block["x"] @ w1 + b1)))
+        o = 1.0 / (1.0 + np.exp(-(h @ w2 + b2)))
+        hit = np.rint(o).argmax(axis=1) == block["y"].argmax(axis=1)
+        return np.array([block["w"].sum(), (hit * block["w"]).sum()])
+
+    return fn

@@ -25,6 +25,7 @@ N_EDGES = 20
 HIGH = (0.6, 0.07)
 GAMMA = 0.999
 STEP_CAP = 1000
+WORST_RETURN = -1870.0  # of an episode at the step cap, the pessimistic start of Q values
 STATE_TYPE = T.ArrayType(T.IntegerType())
 
 POSITION_EDGES = bin_edges(*POSITION_RANGE, N_EDGES)
@@ -164,6 +165,66 @@ def car_q_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("run_id", "state", action.alias("action"), value.alias("value"))
 
 
+def car_agent_trial(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per learner, how its planned and its learned policies do when tried on its own logged steps.
+
+    Three agents: value iteration on the learner's model, the greedy policy of
+    its Q table, and the same with Q values that start at the worst possible
+    return, which keeps it from actions it never took.  Win rate, stuck rate
+    and return within 200 turns are exact expectations.  The policies are
+    saved, and the trials use the saved tables.
+    """
+    steps = transitions(spark, data_dir)
+    out_dir = out_dir or work_path(spark, "car_agent_trial")
+    model = decisions.transition_model(steps, ["run_id"])
+    policies = {"value_iteration": decisions.value_iteration(model, ["run_id"], STATE_TYPE, GAMMA, 0.001)}
+    visited = steps.select("run_id", "state").distinct()
+    for agent, initial_q in (("tabular", 0.0), ("tabular_pessimistic", WORST_RETURN)):
+        q = decisions.q_learning(steps, ["run_id"], ["seq", "episode_id", "t"], STATE_TYPE, GAMMA, initial_q=initial_q)
+        known = visited.join(decisions.q_by_action(q, ["run_id"], initial_q=initial_q), ["run_id", "state"])
+        policies[agent] = known.withColumn("action", decisions.greedy_first()[0])
+    for agent, policy in policies.items():
+        policy.select("run_id", F.lit(agent).alias("agent"), "state", "action") \
+              .write.mode("append").parquet(f"{out_dir}/policies")
+    return decisions.try_policies(steps, spark.read.parquet(f"{out_dir}/policies"), "run_id", "agent")
+
+
+def car_discount_search(spark: SparkSession, data_dir: str, max_sweeps: int = 10_000) -> DataFrame:
+    """Per learner and discount: whether planning converges, and how the policy does when tried.
+
+    A plan that still changes after ``max_sweeps`` sweeps is flagged and tried
+    all the same, under the values it has by then.
+    """
+    steps = transitions(spark, data_dir)
+    discounts = F.explode(F.array(*[F.lit(g) for g in (0.9, 0.99, 0.999, 1.0)]))
+    model = decisions.transition_model(steps, ["run_id"]).withColumn("discount", discounts)
+    plans = decisions.value_iteration_in_tasks(model, ["run_id", "discount"], STATE_TYPE, "discount", 0.001,
+                                               max_sweeps, must_converge=False).checkpoint()
+    sweeps = plans.groupBy("run_id", "discount").agg(F.max("sweeps").alias("sweeps"))
+    return sweeps.join(decisions.try_policies(steps, plans, "run_id", "discount"), ["run_id", "discount"]).select(
+        "run_id", "discount", "sweeps", (F.col("sweeps") < max_sweeps).alias("converged"),
+        "win_rate", "stuck_rate", "mean_return")
+
+
+def car_policy_goal_rate(spark: SparkSession, data_dir: str, every: int = 100_000) -> DataFrame:
+    """Per learner and re-plan: the goal rate of the episodes that began under it.
+
+    Policies are re-planned after every ``every`` steps of a learner; snapshot
+    0 is the time before the first re-plan.  Snapshots without an episode
+    have no goal rate.
+    """
+    steps = distinct_steps(spark, data_dir, ["run_id", "episode_id", "t", "seq", "terminal"])
+    numbered = number_within(steps, ["run_id"], ["seq", "episode_id", "t"], "n")
+    episodes = numbered.groupBy("run_id", "episode_id").agg(
+        F.min("n").alias("first"), F.max("n").alias("last"), F.max("terminal").alias("won")).checkpoint()
+    snapshots = episodes.groupBy("run_id").agg(F.max("last").alias("n")).select(
+        "run_id", F.explode(F.sequence(F.lit(0), F.floor(F.col("n") / every).cast("int"))).alias("snapshot"))
+    begun = episodes.groupBy("run_id", F.floor((F.col("first") - 1) / every).cast("int").alias("snapshot")).agg(
+        F.count(F.lit(1)).alias("n_episodes"), F.avg(F.col("won").cast("double")).alias("goal_rate"))
+    return snapshots.join(begun, ["run_id", "snapshot"], "left").select(
+        "run_id", "snapshot", F.coalesce("n_episodes", F.lit(0)).alias("n_episodes"), "goal_rate")
+
+
 def car_td_errors(spark: SparkSession, data_dir: str, gamma: float = GAMMA) -> DataFrame:
     steps = transitions(spark, data_dir)
     q = decisions.q_learning(steps, ["run_id"], ["seq", "episode_id", "t"], STATE_TYPE, gamma=gamma)
@@ -413,3 +474,12 @@ def car_policy_agreement(spark: SparkSession, data_dir: str, gamma: float = GAMM
         F.avg(agree.cast("double")).alias("agreement"),
         F.avg(F.when(agree, F.col("reward"))).alias("mean_reward_agreeing"),
         F.avg(F.when(~agree, F.col("reward"))).alias("mean_reward_disagreeing"))
+
+
+POLICY_GOAL_RATE_SQL = "WITH " + _STEPS_SQL + """,
+n AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY seq, episode_id, t) AS n FROM steps),
+e AS (SELECT run_id, (min(n) - 1) // 100000 AS snapshot, bool_or(terminal) AS won FROM n GROUP BY run_id, episode_id),
+k AS (SELECT run_id, unnest(range(0, max(n) // 100000 + 1)) AS snapshot FROM n GROUP BY run_id)
+SELECT k.run_id, CAST(k.snapshot AS INTEGER) AS snapshot, count(e.won) AS n_episodes,
+       avg(CAST(e.won AS DOUBLE)) AS goal_rate
+FROM k LEFT JOIN e ON k.run_id = e.run_id AND k.snapshot = e.snapshot GROUP BY ALL"""

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import GaussianMixture
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -315,6 +315,32 @@ def digit_cluster_job(spark: SparkSession, data_dir: str, rounds: int = EM_ROUND
                                        "test_log_likelihood double, davies_bouldin double")
 
 
+def digit_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Classify held-out images by one Gaussian per digit in six dimensions; the confusion table.
+
+    The Gaussians are fitted to the training images of each label and saved
+    as a model table.  ``share`` is relative to the test images of the label.
+    """
+    coords = coords_of(spark, data_dir).checkpoint()
+    rows = sorted(mixture.init_from_labels(coords.where("split = 'train'"), "coords", "label", DIM).collect(),
+                  key=lambda r: r["component"])
+    labels = np.array([r["component"] for r in rows], dtype=np.int32)
+    given = mixture.mixture_of(rows, DIM)
+    n = np.array([r["n_k"] for r in rows], dtype=float)[:, None, None]
+    spread = np.where(n > 1, np.nan_to_num(given.covs) * (n - 1) / n, 0.0)
+    fitted = mixture.Mixture(given.weights, given.means, spread + mixture.RIDGE * np.eye(DIM))
+    out_dir = out_dir or work_path(spark, "digit_classifier")
+    models.save_model_table(models.model_frame(spark, "digit_classifier", {
+        "labels": labels, "weights": fitted.weights, "means": fitted.means, "covariances": fitted.covs}), f"{out_dir}/model")
+
+    def classify(x: np.ndarray) -> dict:
+        return {"predicted": labels[np.argmax(mixture.log_densities(x, fitted) + np.log(fitted.weights), axis=1)]}
+
+    predicted = map_vectors(coords.where("split = 'test'"), "coords", DIM, ["label"], {"predicted": T.IntegerType()}, classify)
+    counts = predicted.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("label")))
+
+
 def encoder_weights(spark: SparkSession, data_dir: str) -> dict[str, np.ndarray]:
     """Arrays of the ``encoder_params`` table, which has one row per slice of an array.
 

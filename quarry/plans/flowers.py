@@ -120,6 +120,30 @@ def flower_mlp_job(spark: SparkSession, data_dir: str, epochs: int = 1000, lr: f
                        F.lit(losses[-1]).alias("final_loss"))
 
 
+def flower_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5, epochs: int = 1000,
+                            lr: float = 12.0) -> DataFrame:
+    """Cross-validate the flower network: per fold, accuracy on its rows after training on all others.
+
+    Measurements are scaled on training rows only, and updates are averaged
+    over them, so that the same rate suits tables of any size.
+    """
+    w0 = models.given_model(spark, data_dir, MODEL)
+    rows = complete(distinct_flowers(spark, data_dir))
+    fold = F.pmod("row_id", F.lit(folds))
+    weighted = rows.groupBy(*FLOWER_MEASURES, "target", fold.alias("fold")).agg(F.count(F.lit(1)).alias("w"))
+    classes = F.array(*[(F.col("target") == k).cast("double") for k in range(N_CLASSES)])
+    net = mlp.FoldedBackprop(weighted.select(F.array(*FLOWER_MEASURES).alias("x"), classes.alias("y"), "w", "fold"),
+                             len(FLOWER_MEASURES), N_CLASSES, folds)
+    try:
+        losses, weights = net.fit(w0, epochs, lr)
+        tested = net.score(weights)
+    finally:
+        net.release()
+    out = [(f, int(net.n_train[f]), int(n), float(hits / n), float(losses[f]) if net.n_train[f] else None)
+           for f, (n, hits) in enumerate(tested) if n]
+    return spark.createDataFrame(out, "fold int, n_train long, n_test long, accuracy double, final_loss double")
+
+
 def flower_deep_mlp(spark: SparkSession, data_dir: str, max_iter: int = 1000, seed: int = SEED
                     ) -> DataFrame:
     """Two hidden layers of 10 and a softmax output, trained with MLlib (sigmoid, L-BFGS)."""

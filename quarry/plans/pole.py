@@ -22,6 +22,7 @@ from quarry.sources import models
 from quarry.sources.tables import read_table
 
 POLICY_MODEL = "pole_policy"
+POLICY_ARRAYS = ["fc1.weight", "fc1.bias", "fc2.weight", "fc2.bias"]
 GAMMA = 0.9
 NORM_EPS = 1.1920928955078125e-07  # float32 machine epsilon, added to the deviation
 ADAM = {"lr": 0.02, "beta1": 0.9, "beta2": 0.999, "eps": 1e-8}
@@ -154,7 +155,8 @@ def _gradient_block(weights: dict[str, np.ndarray]):
         d_w1 = d_h.T @ x
         d_b1 = d_h.sum(axis=0)
         loss = -(g * log_pa).sum()
-        return np.concatenate([[loss], d_w1.ravel(), d_b1, d_w2.ravel(), d_b2])
+        agree = (p.argmax(axis=1) == a).sum()
+        return np.concatenate([[loss, agree], d_w1.ravel(), d_b1, d_w2.ravel(), d_b2])
 
     return fn
 
@@ -168,14 +170,14 @@ def pole_policy_gradient(spark: SparkSession, data_dir: str, out_dir: str | None
         F.transform("obs", lambda v: v.cast("double")).alias("obs"), "action", "g")
     n_episodes = steps.select("episode_id").distinct().count()
     blocks = RowBlocks(rows, {"obs": 4, "action": 0, "g": 0})
-    names = ["fc1.weight", "fc1.bias", "fc2.weight", "fc2.bias"]
+    names = POLICY_ARRAYS
     sizes = [weights[n].size for n in names]
     try:
-        total = blocks.total(_gradient_block(weights), 1 + sum(sizes))
+        total = blocks.total(_gradient_block(weights), 2 + sum(sizes))
     finally:
         blocks.release()
     loss = total[0] / n_episodes
-    flat = total[1:] / n_episodes
+    flat = total[2:] / n_episodes
     out, updated_arrays, start = [], {}, 0
     for name, size in zip(names, sizes):
         grad = flat[start:start + size]
@@ -190,6 +192,38 @@ def pole_policy_gradient(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.createDataFrame(out, "name string, grad array<double>, updated array<double>, loss double")
 
 
+def pole_policy_pretrain(spark: SparkSession, data_dir: str, updates: int = 1000, save_every: int = 100,
+                         out_dir: str | None = None) -> DataFrame:
+    """Fit the policy network to the logged actions, as a start for policy-gradient training.
+
+    Every update uses all distinct steps.  One row per update with the loss
+    and the share of steps whose likelier action is the logged one, both
+    before it.  The weights are saved every ``save_every`` updates.
+    """
+    weights = models.given_model(spark, data_dir, POLICY_MODEL)
+    steps = distinct_steps(spark, data_dir, ["episode_id", "t", "obs", "action"])
+    blocks = RowBlocks(steps.select("obs", "action", F.lit(1.0).alias("g")), {"obs": 4, "action": 0, "g": 0})
+    shapes = [weights[n].shape for n in POLICY_ARRAYS]
+    ends = np.cumsum([int(np.prod(s)) for s in shapes])
+    flat = np.concatenate([weights[n].ravel() for n in POLICY_ARRAYS])
+    m, v, log = np.zeros_like(flat), np.zeros_like(flat), []
+    out_dir = out_dir or work_path(spark, "pole_policy_pretrain")
+    try:
+        for k in range(1, updates + 1 if blocks.n_rows else 1):
+            total = blocks.total(_gradient_block(weights), 2 + len(flat)) / blocks.n_rows
+            log.append((k, float(total[0]), float(total[1])))
+            m = ADAM["beta1"] * m + (1 - ADAM["beta1"]) * total[2:]
+            v = ADAM["beta2"] * v + (1 - ADAM["beta2"]) * total[2:] ** 2
+            rate = ADAM["lr"] / (1 - ADAM["beta1"] ** k)
+            flat = flat - rate * m / (np.sqrt(v / (1 - ADAM["beta2"] ** k)) + ADAM["eps"])
+            weights = {n: a.reshape(s) for n, a, s in zip(POLICY_ARRAYS, np.split(flat, ends[:-1]), shapes)}
+            if k % save_every == 0:
+                models.save_model_table(models.model_frame(spark, POLICY_MODEL, weights), f"{out_dir}/model/{k}")
+    finally:
+        blocks.release()
+    return spark.createDataFrame(log, "step int, loss double, agreement double")
+
+
 # ------------------------------------------ expected-result SQL (DuckDB dialect)
 
 _POLE_STEPS_SQL = """

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from quarry.operators.ordering import last_non_null, number_within, trailing_window
 from quarry.session import completed_versions, work_path
 from quarry.sources.tables import SCHEMAS, read_table
+from quarry.streaming.logs import log_stream
 
 METRIC_COLUMNS = ["run_id", "step", "logged_at", "loss", "reward", "lr", "step_seconds"]
 SETTING_COLUMNS = [f.name for f in SCHEMAS["run_settings"].fields]
+TUNED = ["lr", "lr_decay", "decay_every", "batch_size", "epochs", "steps", "reg_lambda", "discount", "exploration",
+         "hidden_units", "n_components", "num_bins"]
 
 
 def latest_versions(df: DataFrame, keys: list[str], order_col: str, columns: list[str]) -> DataFrame:
@@ -34,14 +37,24 @@ def upserted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_train_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the metric log into a table keyed by (run_id, step); the latest version wins.
 
-    The merge is incremental: rows already in the table and the new rows are
-    combined and reduced to the latest version per key, so loading the same
-    files again, or in another order, gives the same table.
+    A checkpointed stream reads only files that are new since the last run.
+    Each micro-batch adds its own latest versions to the table, and readers
+    take the latest over all of them, so loading files in another order, or
+    again after a stop, gives the same table.
     """
     out_dir = out_dir or work_path(spark, "train_metrics")
-    new_rows = read_table(spark, data_dir, "train_metrics").select(*METRIC_COLUMNS)
-    return merge_latest(spark, new_rows, f"{out_dir}/table", ["run_id", "step"], "logged_at",
-                        METRIC_COLUMNS)
+    table, keys = f"{out_dir}/table", ["run_id", "step"]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        latest_versions(batch, keys, "logged_at", METRIC_COLUMNS).write.mode("overwrite").parquet(f"{table}/{batch_id}")
+
+    query = (log_stream(spark, data_dir, "train_metrics").writeStream.foreachBatch(add)
+             .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    parts = [f"{table}/{v}" for v in completed_versions(spark, table)]
+    schema = SCHEMAS["train_metrics"]
+    rows = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+    return latest_versions(rows, keys, "logged_at", METRIC_COLUMNS)
 
 
 def merge_latest(spark: SparkSession, new_rows: DataFrame, table_path: str, keys: list[str],
@@ -113,6 +126,22 @@ def best_run_per_task(spark: SparkSession, data_dir: str) -> DataFrame:
                        "n_candidates")
 
 
+def run_settings_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per task and value of each setting: logged runs, diverged runs, and the final loss of the others.
+
+    Shows which learning rate, batch size and so on served a task best.  Runs
+    without a logged step and settings that are null or NaN do not count.
+    """
+    outcome = run_history(spark, data_dir).where("n_steps > 0").select("run_id", "final_loss", "diverged")
+    runs = settings_table(spark, data_dir).join(outcome, "run_id")
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("setting"), F.col(c).cast("double").alias("value")) for c in TUNED]))
+    values = runs.select("task", "diverged", F.when(~F.col("diverged"), F.col("final_loss")).alias("loss"), each.alias("s"))
+    return values.select("task", "s.*", "diverged", "loss").where("value is not null and not isnan(value)") \
+        .groupBy("task", "setting", "value").agg(
+            F.count(F.lit(1)).alias("n_runs"), F.count_if("diverged").alias("n_diverged"),
+            F.avg("loss").alias("mean_final_loss"), F.min("loss").alias("min_final_loss"))
+
+
 def rolling_metrics(spark: SparkSession, data_dir: str, window: int = 100) -> DataFrame:
     """Per run and step: means over the last ``window`` steps and the latest learning rate."""
     steps = upserted_metrics(spark, data_dir)
@@ -184,3 +213,12 @@ c AS (SELECT s.task, s.run_id, h.final_loss, s.lr FROM s JOIN h ON s.run_id = h.
 SELECT task, arg_min(run_id, (final_loss, run_id)) AS run_id, min(final_loss) AS final_loss,
        arg_min(lr, (final_loss, run_id)) AS lr, count(*) AS n_candidates
 FROM c GROUP BY task"""
+
+SETTINGS_EFFECTS_SQL = "WITH h AS (" + RUN_HISTORY_SQL + "), " + _SETTINGS_SQL + """,
+r AS (SELECT s.task, h.diverged, h.final_loss, """ + ", ".join(f"CAST(s.{c} AS DOUBLE) AS {c}" for c in TUNED) + """
+      FROM s JOIN h ON s.run_id = h.run_id WHERE h.n_steps > 0),
+u AS (UNPIVOT r ON """ + ", ".join(TUNED) + """ INTO NAME setting VALUE value)
+SELECT task, setting, value, count(*) AS n_runs, count(*) FILTER (WHERE diverged) AS n_diverged,
+       avg(final_loss) FILTER (WHERE NOT diverged) AS mean_final_loss,
+       min(final_loss) FILTER (WHERE NOT diverged) AS min_final_loss
+FROM u WHERE NOT isnan(value) GROUP BY ALL"""

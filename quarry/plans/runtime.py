@@ -245,6 +245,28 @@ def runtime_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("n", "mse", "mean_prediction", "mean_target", "relative_error", "r2")
 
 
+def runtime_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the given linear model for every value of every tuning parameter.
+
+    ``relative_error`` compares run by run, so errors of opposite sign do not
+    cancel as they do in ``runtime_regression_metrics``.  Runs are summed per
+    configuration first, which leaves few rows to sort by parameter.
+    """
+    scaled, x = _linear_inputs(spark, data_dir)
+    m = models.given_model(spark, data_dir, "runtime_linear")
+    y, prediction = F.col("log_run_time"), F.col("prediction")
+    rows = scaled.withColumn("prediction", linear.linear_predict(x, m["W"].ravel(), float(m["b"].ravel()[0])))
+    sums = rows.groupBy(*KERNEL_PARAMS).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(y).alias("y"), F.sum("prediction").alias("p"),
+        F.sum((prediction - y) ** 2).alias("squares"), F.sum(F.abs(prediction - y)).alias("errors"))
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("parameter"), F.col(c).alias("value")) for c in KERNEL_PARAMS]))
+    n = F.sum("n")
+    return sums.select(each.alias("g"), "n", "y", "p", "squares", "errors").groupBy("g").agg(
+        n.alias("n"), (F.sum("y") / n).alias("mean_target"), (F.sum("p") / n).alias("mean_prediction"),
+        (F.sum("squares") / n).alias("mse"), F.try_divide(F.sum("errors") / n, F.sum("y") / n).alias("relative_error"),
+    ).select("g.*", "n", "mean_target", "mean_prediction", "mse", "relative_error")
+
+
 def runtime_linear_fit(spark: SparkSession, data_dir: str, steps: int = 100, lam: float = 10.0,
                        out_dir: str | None = None) -> DataFrame:
     """Full-batch ridge descent from the given weights; one log row per step.
@@ -567,3 +589,11 @@ SELECT CAST(step AS INTEGER) AS step, lr, loss, w, b FROM fit WHERE step >= 1"""
 
 
 LINEAR_FIT_SQL = _linear_fit_sql()
+
+ERROR_REPORT_SQL = "WITH p AS (" + LINEAR_SCORES_SQL + "), v AS (" + CLEAN_TIMINGS_SQL + """),
+r AS (SELECT v.*, p.prediction FROM v JOIN p ON v.row_index = p.row_index),
+u AS (UNPIVOT r ON """ + ", ".join(KERNEL_PARAMS) + """ INTO NAME parameter VALUE value)
+SELECT parameter, value, count(*) AS n, avg(log_run_time) AS mean_target, avg(prediction) AS mean_prediction,
+       avg((prediction - log_run_time) ** 2) AS mse,
+       avg(abs(prediction - log_run_time)) / nullif(avg(log_run_time), 0) AS relative_error
+FROM u GROUP BY ALL"""

@@ -8,9 +8,9 @@
   sums as streaming aggregation state; every micro-batch writes a complete
   snapshot named by its batch id (re-running a batch rewrites the same
   snapshot), and every few batches the policy is re-planned.
-* ``stream_q_learning``: one Q table per learner in ``applyInPandasWithState``
-  state, updated in arrival order; every micro-batch upserts the tables of
-  the learners it touched into a snapshot named by its batch id.
+* ``stream_q_learning``: one Q table per learner, carried in a snapshot named
+  by its batch id; steps count in the order of their arrival time, in whatever
+  order files bring them.
 
 All progress lives in the checkpoint folder, so a stopped job resumes where
 it stopped without losing or re-applying a step.
@@ -18,16 +18,14 @@ it stopped without losing or re-applying a step.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import completed_versions, is_dir, ship_code
+from quarry.operators.decisions import q_learning
+from quarry.session import completed_versions, is_dir
 from quarry.sources.tables import SCHEMAS, table_path
 
 
@@ -105,74 +103,50 @@ def normalised(counts: DataFrame) -> DataFrame:
                          (F.col("r_sum") / F.col("n")).alias("reward"))
 
 
-def _q_update(gamma: float, alpha: float, actions, state_type_is_array: bool):
-    def update(key, batches, state):
-        def as_key(s):
-            return tuple(int(v) for v in s) if state_type_is_array else s
-
-        q, n = {}, {}
-        if state.exists:
-            keys, values, counts = state.get
-            for text, v, c in zip(keys, values, counts):
-                s, a = json.loads(text)
-                q[(as_key(s), int(a))] = float(v)
-                n[(as_key(s), int(a))] = int(c)
-
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["logged_at", "seq"], kind="stable")
-        for s, a, r, s2, done in zip(pdf["state"], pdf["action"], pdf["reward"].fillna(0.0),
-                                     pdf["next_state"], pdf["terminal"]):
-            s, s2, a = as_key(s), as_key(s2), int(a)
-            target = float(r) if done else float(r) + gamma * max(q.get((s2, b), 0.0) for b in actions)
-            old = q.get((s, a), 0.0)
-            q[(s, a)] = old + alpha * (target - old)
-            n[(s, a)] = n.get((s, a), 0) + 1
-        keys = list(q)
-        state.update(([json.dumps([list(k[0]) if state_type_is_array else k[0], k[1]]) for k in keys],
-                      [float(q[k]) for k in keys], [int(n[k]) for k in keys]))
-        yield pd.DataFrame({"run_id": [key[0]] * len(keys),
-                            "state": [list(k[0]) if state_type_is_array else k[0] for k in keys],
-                            "action": np.array([k[1] for k in keys], dtype=np.int32),
-                            "q": np.array([q[k] for k in keys], dtype=float),
-                            "updates": np.array([n[k] for k in keys], dtype=np.int64)})
-
-    return update
+ARRIVAL = ["logged_at", "seq", "episode_id", "t"]
 
 
 def stream_q_learning(spark: SparkSession, steps: DataFrame, state_type: T.DataType, out_dir: str,
                       gamma: float = 0.999, alpha: float = 0.1, actions=(0, 1, 2)) -> DataFrame:
-    """Q-learning per run over a stream, each run's table carried in streaming state.
-
-    ``steps`` is a streaming frame with run_id, logged_at, seq, state, action,
-    reward, next_state, terminal.  Within a micro-batch a run's steps are
-    applied in (logged_at, seq) order.  Returns the latest Q tables.
+    """Q-learning per run over a stream, each run's table carried across micro-batches.
+
+    ``steps`` is a streaming frame with run_id, the columns of ``ARRIVAL``,
+    state, action, reward, next_state and terminal, without repeated steps.
+    A run whose new steps follow all that it has had goes on from its table.
+    When an earlier one turns up, the run is replayed from the steps kept of
+    it, so neither the layout of the files nor the size of the micro-batches
+    changes the result.  A micro-batch that is run again after a stop rewrites
+    its own steps and tables.  Returns the latest Q tables.
     """
-    ship_code(spark)
-    output = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("state", state_type),
-                           T.StructField("action", T.IntegerType()), T.StructField("q", T.DoubleType()),
-                           T.StructField("updates", T.LongType())])
-    state_schema = "keys array<string>, q array<double>, n array<long>"
-    is_array = isinstance(state_type, T.ArrayType)
-    tables = steps.select("run_id", "logged_at", "seq", "state", "action", "reward", "next_state",
-                          "terminal").groupBy("run_id").applyInPandasWithState(
-        _q_update(gamma, alpha, actions, is_array), output, state_schema, "Update", "NoTimeout")
-    snapshots = f"{out_dir}/snapshots"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    last_type = ", ".join(f"{c}: {steps.schema[c].dataType.simpleString()}" for c in ARRIVAL)
+    schema = f"run_id long, state {state_type.simpleString()}, action int, q double, updates long, last struct<{last_type}>"
+    kept, snapshots = f"{out_dir}/steps", f"{out_dir}/snapshots"
+    columns = ["run_id", *ARRIVAL, "state", "action", "reward", "next_state", "terminal"]
+    arrival = F.struct(*ARRIVAL)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*columns).write.mode("overwrite").parquet(f"{kept}/{batch_id}")
+        new = spark.read.schema(batch.select(*columns).schema).parquet(f"{kept}/{batch_id}")
+        last = new.groupBy("run_id").agg(F.max(arrival).alias("last"))
         earlier = [v for v in completed_versions(spark, snapshots) if v < batch_id]
-        merged = batch = batch.persist()  # read twice below, but its updates must run once
+        start = None
         if earlier:
-            previous = spark.read.schema(output).parquet(f"{snapshots}/{earlier[-1]}")
-            merged = previous.join(batch.select("run_id").distinct(), "run_id", "left_anti") \
-                             .unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{snapshots}/{batch_id}")
-        batch.unpersist()
-
-    query = (tables.writeStream.outputMode("update").foreachBatch(upsert)
+            tables = spark.read.schema(schema).parquet(f"{snapshots}/{earlier[-1]}")
+            before = tables.groupBy("run_id").agg(F.max("last").alias("last"))
+            overtaken = new.groupBy("run_id").agg(F.min(arrival).alias("first")).join(before, "run_id") \
+                           .where("first < last").select("run_id")
+            old = [f"{kept}/{v}" for v in completed_versions(spark, kept) if v < batch_id]
+            new = new.unionByName(spark.read.schema(new.schema).parquet(*old).join(overtaken, "run_id", "left_semi"))
+            start = tables.drop("last").join(overtaken, "run_id", "left_anti")
+            last = before.unionByName(last).groupBy("run_id").agg(F.max("last").alias("last"))
+        learned = q_learning(new, ["run_id"], ARRIVAL, state_type, gamma, alpha, actions, start=start)
+        learned.join(last, "run_id").write.mode("overwrite").parquet(f"{snapshots}/{batch_id}")
+
+    query = (steps.writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     versions = completed_versions(spark, snapshots)
     if not versions:
         raise RuntimeError(f"no Q-table snapshot was written under {snapshots}")
-    return spark.read.schema(output).parquet(f"{snapshots}/{versions[-1]}")
+    return spark.read.schema(schema).parquet(f"{snapshots}/{versions[-1]}").drop("last")

@@ -103,10 +103,23 @@ def test_stream_q_learning_equals_arrival_replay(spark, odd_dir):
     got = car.car_stream_q_learning(spark, src, out_dir=out, max_files_per_trigger=1)
     steps = car.transitions(spark, odd_dir).join(
         car.distinct_steps(spark, odd_dir).select("episode_id", "t", "logged_at"), ["episode_id", "t"])
-    expected = decisions.q_learning(steps, ["run_id"], ["logged_at", "seq"], T.ArrayType(T.IntegerType()),
+    expected = decisions.q_learning(steps, ["run_id"], ["logged_at", "seq", "episode_id", "t"], T.ArrayType(T.IntegerType()),
                                     gamma=car.GAMMA)
     a = {(r.run_id, tuple(r.state), r.action): (r.q, r.updates) for r in got.collect()}
     b = {(r.run_id, tuple(r.state), r.action): (r.q, r.updates) for r in expected.collect()}
     assert a.keys() == b.keys()
     for k, (q, n) in b.items():
         assert a[k][1] == n and a[k][0] == pytest.approx(q, rel=1e-12, abs=1e-12)
+
+
+def test_stream_q_learning_does_not_depend_on_file_layout(spark, odd_dir):
+    """Files that overlap in arrival time, read one by one and all at once, give the same tables."""
+    data = pq.read_table(os.path.join(odd_dir, "car_transitions.parquet"))
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    folder = os.path.join(src, "car_transitions.parquet")
+    os.makedirs(folder)
+    for i in range(3):
+        pq.write_table(data.take(list(range(i, data.num_rows, 3))), os.path.join(folder, f"part-{i}.parquet"))
+    one, every = ({(r.run_id, tuple(r.state), r.action): (r.q, r.updates) for r in car.car_stream_q_learning(
+        spark, src, out_dir=tempfile.mkdtemp(prefix="stream-out-"), max_files_per_trigger=n).collect()} for n in (1, 1000))
+    assert one == every and one
