@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.llm.encoding import text_groups
 from quarry.session import ship_code
 
-_KEY = 8  # bytes of a piece that are looked up first
+_KEY = 8  # most bytes of a piece that are looked up first
 _BITS = 22
 
 
@@ -46,24 +46,26 @@ def edit_distance_within(pattern: str, text: str, most: int) -> int | None:
 
 
 class PieceIndex:
-    """Pieces of the items, by the number that their first eight bytes make."""
+    """Pieces of the items, by the number that their first eight bytes make, or all bytes of a shorter piece."""
 
     def __init__(self, items: list[tuple[int, str]], percent: int):
-        self.texts, self.budget, pieces = {}, {}, defaultdict(list)
+        self.texts, self.budget = {}, {}
+        pieces = defaultdict(lambda: defaultdict(list))
         for number, (item, text) in enumerate(items):
             text = normal(text)
-            edits = len(text) * percent // 100
-            edits = min(edits, max(0, len(text) // (2 * _KEY) - 1))
+            if len(text.encode()) < _KEY:
+                continue
+            edits = min(len(text) * percent // 100, len(text) - 1)
             self.texts[number], self.budget[number] = (item, text), edits
             cuts = [len(text) * k // (edits + 1) for k in range(edits + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 piece = text[a:b].encode()
-                if len(piece) >= _KEY:
-                    pieces[int.from_bytes(piece[:_KEY], "little")].append((piece, number, len(text[:a].encode())))
-        self.pieces = dict(pieces)
-        self.keys = np.array(sorted(pieces), dtype=np.uint64)
-        self.seen = np.zeros(1 << _BITS, dtype=bool)
-        self.seen[self._slot(self.keys)] = True
+                width = min(len(piece), _KEY)
+                pieces[width][int.from_bytes(piece[:width], "little")].append((piece, number, len(text[:a].encode())))
+        self.pieces = {width: dict(found) for width, found in pieces.items()}
+        self.seen = {width: np.zeros(1 << _BITS, dtype=bool) for width in pieces}
+        for width, found in pieces.items():
+            self.seen[width][self._slot(np.array(list(found), dtype=np.uint64))] = True
 
     @staticmethod
     def _slot(keys: np.ndarray) -> np.ndarray:
@@ -71,15 +73,17 @@ class PieceIndex:
 
     def hits(self, body: bytes):
         """(position, item number, place of the piece in the item) of every unchanged piece."""
-        data = np.frombuffer(body, dtype=np.uint8)
-        for shift in range(min(_KEY, max(0, len(data) - _KEY + 1))):
-            keys = data[shift:shift + (len(data) - shift) // _KEY * _KEY].view("<u8")
-            maybe = np.flatnonzero(self.seen[self._slot(keys)])
-            for k, key in zip(maybe.tolist(), keys[maybe].tolist()):
-                for piece, number, place in self.pieces.get(key, ()):
-                    at = k * _KEY + shift
-                    if body.startswith(piece, at):
-                        yield at, number, place
+        data = np.frombuffer(body + bytes(_KEY), dtype=np.uint8)  # a short piece may be the end of the text
+        for shift in range(_KEY):
+            whole = data[shift:shift + (len(data) - shift) // _KEY * _KEY].view("<u8")
+            for width, pieces in self.pieces.items():
+                keys = whole if width == _KEY else whole & np.uint64((1 << 8 * width) - 1)
+                maybe = np.flatnonzero(self.seen[width][self._slot(keys)])
+                for k, key in zip(maybe.tolist(), keys[maybe].tolist()):
+                    for piece, number, place in pieces.get(key, ()):
+                        at = k * _KEY + shift
+                        if body.startswith(piece, at):
+                            yield at, number, place
 
 
 def _search(batches, index: PieceIndex):

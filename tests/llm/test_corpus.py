@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -192,6 +193,19 @@ def test_benchmark_leaks(spark, nothing):
     assert benchmark.leaked_items(nothing, items).count() == benchmark.leaked_items(docs, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length,percent", [(20, 5), (31, 5), (40, 5), (47, 5), (60, 5), (63, 5), (100, 5), (12, 10), (30, 10), (30, 20)])
+def test_short_benchmark_items_have_the_whole_budget(length, percent):
+    item = "which of these seven rivers flows north past the old harbour town and then meets its widest lake before winter"[:length].rstrip()
+    item += "?" * (length - len(item))
+    most = length * percent // 100
+    change = lambda n: "".join("#" if i in {length * (2 * k + 1) // (2 * n) for k in range(n)} else c for i, c in enumerate(item))
+    rows = [(1, item, 1), (2, "so: " + change(most), 2), (3, change(most + 1) + " so", 3)]
+    index = benchmark.PieceIndex([(7, item)], percent)
+    batch = pa.RecordBatch.from_pydict({"id": [r[0] for r in rows], "text": [r[1] for r in rows], "n": [len(r[1]) for r in rows]})
+    found = [r for out in benchmark._search([batch], index) for r in out.to_pylist()]
+    assert {r["doc_id"]: r["edits"] for r in found} == {1: 0, 2: most}
+
+
 def test_bit_parallel_distance():
     chance = random.Random(1)
     for _ in range(200):
