@@ -19,9 +19,15 @@ from quarry.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text has a language; those without any letter go."""
+    """Documents whose text has a language; those without any letter go.
+
+    Where no document names its language there is nothing to tell languages
+    by, and every text with a letter stays.
+    """
     ship_code(spark)
     profiles = language_id.learn_profiles(docs.select("lang", "text"))
+    if not profiles[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_id.language_of(F.col("text"), profiles) != language_id.UNKNOWN)
 
 

@@ -19,6 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import (benchmark, html, language_id, language_model, neighbours, packing, repeats, secrets, similar,
                         token_files)
 from quarry.llm.encoding import WordEncoder
@@ -181,6 +182,11 @@ def test_language_identification(spark, small_dir, nothing):
     assert language_id.identify(odd, language_id.learn_profiles(nothing)).where("lang_pred != 'und'").count() == 0
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "Some words.", None), (2, None, None), (3, "12 ?!", None), (4, "слово", None)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
 def test_benchmark_leaks(spark, nothing):
     item = "The quick brown fox jumps over the lazy dog while seven wizards quietly box up their jugs of liquor."
     changed = item.replace("quick", "quikc").replace("seven", "sven")
