@@ -9,6 +9,7 @@ words before it say.  A forest trained from labelled findings decides.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -84,17 +85,23 @@ def rule_label() -> Column:
 def classify(findings: DataFrame, labelled: DataFrame, sample_rows: int = 20_000, trees: int = 20, seed: int = 5) -> DataFrame:
     """Add ``probability`` of being a secret to findings, from a forest trained on ``labelled``.
 
-    ``labelled`` has the features and a ``label`` of 0 or 1; the forest is
-    fitted on at most ``sample_rows`` of them, taken by a hash of the value.
-    Labels that are all alike leave nothing to learn and are the answer.
+    ``labelled`` has the features and a ``label`` of 0 or 1.  The forest is
+    fitted on at most half of ``sample_rows`` of each label, taken by a hash of
+    the value and weighted by the rows they stand for, so that a rare label is
+    always there.  Labels that are all alike leave nothing to learn and are the
+    answer.
     """
-    sample = labelled.where("label is not null").orderBy(F.xxhash64("value", "doc_id"), "before").limit(sample_rows).select(*FEATURES, "label")
+    rows = labelled.where("label is not null")
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        return findings.withColumn("probability", F.lit(float(next(iter(counts), 0.0))))
+    most = max(1, sample_rows // 2)
+    sample = reduce(DataFrame.unionByName, [
+        rows.where(F.col("label") == label).orderBy(F.xxhash64("value", "doc_id"), "before").limit(most)
+            .select(*FEATURES, "label", F.lit(max(1.0, n / most)).alias("_weight")) for label, n in sorted(counts.items())])
     sample = keep(sample, "labelled-findings")
-    kinds = [r["label"] for r in sample.select("label").distinct().collect()]
-    if len(kinds) < 2:
-        return findings.withColumn("probability", F.lit(kinds[0] if kinds else 0.0))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="_features")
-    forest = RandomForestClassifier(featuresCol="_features", labelCol="label", numTrees=trees, maxDepth=6, seed=seed,
+    forest = RandomForestClassifier(featuresCol="_features", labelCol="label", weightCol="_weight", numTrees=trees, maxDepth=6, seed=seed,
                                     predictionCol="_prediction", probabilityCol="_probability", rawPredictionCol="_raw")
     scored = forest.fit(assemble.transform(sample)).transform(assemble.transform(findings))
     return scored.withColumn("probability", vector_to_array("_probability")[1]).drop("_features", "_prediction", "_probability", "_raw")

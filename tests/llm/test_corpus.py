@@ -256,6 +256,15 @@ def test_secrets(spark, nothing):
     assert secrets.find_secrets(nothing).count() == 0
 
 
+def test_rare_secrets_are_learned_from(spark):
+    chance = random.Random(2)
+    rows = [(i, f"the order number is {chance.randrange(10**15, 10**16)} as agreed") for i in range(3000)]
+    rows += [(5000 + i, f'token = "{chance.randbytes(20).hex()}"') for i in range(3)]  # made up for the test
+    found = secrets.candidates(spark.createDataFrame(rows, "doc_id long, text string"))
+    scored = secrets.classify(found, found.withColumn("label", secrets.rule_label()), sample_rows=20)
+    assert {r["doc_id"] for r in scored.where("probability >= 0.5").collect()} == {5000, 5001, 5002}
+
+
 def test_nearest_vectors(spark):
     random_rows = np.random.default_rng(4).normal(size=(1500, 8))
     random_rows[200:500] = random_rows[0]
