@@ -1,14 +1,16 @@
 """Find credentials in texts and remove false alarms with a random forest.
 
-Candidates are long runs of key-like characters with a digit.  Each is
+Candidates are long runs of key-like characters with a digit, and all values
+assigned to a secret's name, whatever their length and characters.  Each is
 described by its length, how often its characters change kind, how much of it
-reads like the words around it, whether it stands in a path, and what the
-words before it say.  A forest trained from labelled findings decides.
+reads like the words around it, whether it stands in a path, what the words
+before it say, and whether it is assigned or has a known format.  A forest trained from labelled findings decides.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from functools import reduce
 
 import numpy as np
@@ -23,15 +25,21 @@ from quarry.llm.storage import keep
 from quarry.llm.text import find_words, slices
 from quarry.session import ship_code
 
-LEAST = 16  # characters of a candidate
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{%d,}={0,2}" % LEAST)
+LEAST = 16  # characters of a candidate that is not assigned to a secret's name
+CANDIDATE = re.compile(rb"[A-Za-z0-9+/_\-]{%d,}={0,2}" % LEAST)
+#: A secret's name and what stands between it and its value, save for a quote.
+ASSIGNMENT = (r"""(?:token|secret|passw|pwd|passphrase|api.?key|access.?key|private.?key|credential|auth(?!or(?!iz)))[\w-]{0,40}+["'`]?"""
+              r"""\s{0,9}(?::=|=>|[:=])\s{0,9}(?:(?:bearer|basic)\s{1,9})?""")
+ASSIGNED = re.compile((ASSIGNMENT + r"""(?:"((?:[^"\\\n]++|\\.)++)"|'((?:[^'\\\n]++|\\.)++)'|["'`]?([^\s"'`]\S*+))""").encode(), re.I)
+PLACEHOLDER = r"(?i)^(?:none|null|nil|true|false|yes|no|required|optional|string|undefined|x+|[*.\-_=]+|\$\{.*\}|\$[A-Z_]+|<.*>|\{\{.*\}\})$"
 SECRET_WORDS = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|bearer|auth", re.I)
 OTHER_WORDS = re.compile(r"commit|sha|md5|hash|checksum|uuid|isbn|iban|phone|card|order|invoice|version", re.I)
-FEATURES = ["length", "changes", "digits", "familiar", "in_path", "secret_near", "other_near"]
+FEATURES = ["length", "changes", "digits", "familiar", "in_path", "secret_near", "other_near", "symbols", "assigned", "known_format"]
 FINDINGS = "doc_id long, value string, before string, " + ", ".join(f"{name} double" for name in FEATURES)
 #: Formats that leave no doubt: access key ids, repository, chat and payment tokens.
 KNOWN_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|xox[abprs]-[0-9A-Za-z-]{10,}|sk_live_[0-9A-Za-z]{16,})$"
 MASK = "[SECRET]"
+ASSIGNED_END = re.compile(f"""(?:{ASSIGNMENT}|key["']?\\s*[:=]\\s*)["'`]?$""", re.I)
 
 
 def _kind(c: str) -> int:
@@ -44,26 +52,47 @@ def describe(value: str, before: str, around: str) -> list[float]:
     small, words = value.lower(), around.lower()
     groups = [small[i:i + 4] for i in range(len(small) - 3)]
     known = sum(g in words for g in groups) / max(1, len(groups))
-    return [float(len(value)), sum(a != b for a, b in zip(kinds, kinds[1:])) / (len(value) - 1), kinds.count(2) / len(value), known,
-            float("/" in value or before.endswith("/")), float(bool(SECRET_WORDS.search(before))), float(bool(OTHER_WORDS.search(before)))]
+    return [float(len(value)), sum(a != b for a, b in zip(kinds, kinds[1:])) / max(1, len(value) - 1), kinds.count(2) / len(value), known,
+            float("/" in value or before.endswith("/")), float(bool(SECRET_WORDS.search(before))), float(bool(OTHER_WORDS.search(before))),
+            kinds.count(3) / len(value), float(bool(ASSIGNED_END.search(before))) * (1 + before.endswith(("\"", "'", "`"))), float(bool(re.match(KNOWN_FORMATS, value)))]
+
+
+def _assigned(text: bytes):
+    """Where each value stands that is assigned to a secret's name."""
+    for found in ASSIGNED.finditer(text):
+        a, b = found.span(found.lastindex)
+        if found.lastindex == 3:  # not in quotes
+            b = a + len(text[a:b].rstrip(b"\"'`,;.)]}>"))
+        if b > a:
+            yield a, b
+
+
+def _places(data: np.ndarray, offsets: np.ndarray):
+    """(text, start, end) of every candidate in a slice of texts."""
+    body, covered = data.tobytes(), {}
+    for row, (begin, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
+        covered[row] = [(begin + a, begin + b) for a, b in _assigned(body[begin:end])]
+        yield from ((row, a, b) for a, b in covered[row])
+    words = find_words(data, offsets, lower=False)
+    digits = np.cumsum(np.append(0, (data >= 48) & (data <= 57)))
+    likely = np.flatnonzero((words.ends - words.starts >= LEAST) & (digits[words.ends] > digits[words.starts]))
+    for k, row in zip(likely.tolist(), (np.searchsorted(words.first, likely, side="right") - 1).tolist()):
+        for found in CANDIDATE.finditer(body, int(words.starts[k]), int(words.ends[k])):
+            a, b = found.span()
+            if digits[b] > digits[a]:
+                i = bisect_right(covered[row], (a, len(body))) - 1
+                if i < 0 or covered[row][i][1] < b:
+                    yield row, a, b
 
 
 def _candidates(batches):
     for batch in batches:
         ids, rows = batch.column(0).to_pylist(), []
         for lo, _, data, offsets in slices(batch.column(1)):
-            words = find_words(data, offsets, lower=False)
-            digits = np.cumsum(np.append(0, (data >= 48) & (data <= 57)))
-            likely = np.flatnonzero((words.ends - words.starts >= LEAST) & (digits[words.ends] > digits[words.starts]))
-            for k, row in zip(likely.tolist(), (np.searchsorted(words.first, likely, side="right") - 1).tolist()):
-                a, b, begin, end = int(words.starts[k]), int(words.ends[k]), int(offsets[row]), int(offsets[row + 1])
-                word = data[a:b].tobytes().decode("utf-8", "ignore")
-                left = data[max(begin, a - 1000):a].tobytes().decode("utf-8", "ignore")
-                right = data[b:min(end, b + 1000)].tobytes().decode("utf-8", "ignore")
-                for found in CANDIDATE.finditer(word):
-                    if any(map(str.isdigit, found[0])):
-                        before = (left[-40:] + word[:found.start()])[-40:]
-                        rows.append((ids[lo + row], found[0], before, *describe(found[0], before, left + " " + right)))
+            for row, a, b in _places(data, offsets):
+                value, left, right = (data[i:j].tobytes().decode("utf-8", "ignore") for i, j in (
+                    (a, b), (max(int(offsets[row]), a - 1000), a), (b, min(int(offsets[row + 1]), b + 1000))))
+                rows.append((ids[lo + row], value, left[-40:], *describe(value, left[-40:], left + " " + right)))
         if rows:
             columns = list(zip(*rows))
             types = [pa.int64(), pa.string(), pa.string()] + [pa.float64()] * len(FEATURES)
@@ -77,9 +106,18 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def rule_label() -> Column:
-    """Label findings where no reviewed ones exist: known formats and values assigned to a secret's name are secrets."""
-    assigned = F.col("before").rlike(r"(?i)(token|secret|passw\w*|pwd|key|auth\w*)[\"']?\s*[:=]\s*[\"']?$")
-    return (F.col("value").rlike(KNOWN_FORMATS) | assigned & F.col("value").rlike("[A-Za-z]")).cast("double")
+    """Label findings where no reviewed ones exist.
+
+    Known formats are secrets, and so are values assigned to a secret's name
+    unless they are a placeholder, a call, a sentence or, without quotes, a
+    plain word.  A value without letters is one only as a password.
+    """
+    value, before = F.col("value"), F.col("before")
+    quoted = before.rlike("[\"'`]$")
+    assigned = before.rlike("(?i)" + ASSIGNED_END.pattern)
+    plain = value.rlike(PLACEHOLDER) | value.rlike(r"(?:\S+\s+){6}") | ~quoted & (
+        value.rlike(r"^[A-Za-z_][\w.]*[(\[]") | ~value.rlike(r"[^A-Za-z]|[a-z][A-Z]|.{16}"))
+    return (value.rlike(KNOWN_FORMATS) | assigned & ~plain & (value.rlike(r"\p{L}") | before.rlike("(?i)passw|pwd|passphrase"))).cast("double")
 
 
 def classify(findings: DataFrame, labelled: DataFrame, sample_rows: int = 20_000, trees: int = 20, seed: int = 5) -> DataFrame:
@@ -119,8 +157,14 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
 
 
 def mask_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """``docs`` with every secret of their ``text`` replaced by a mark; all rows and columns stay."""
-    values = findings.where("is_secret").groupBy("doc_id").agg(F.collect_set("value").alias("_secrets"))
-    masked = F.aggregate("_secrets", F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
+    """``docs`` with every secret of their ``text`` replaced by a mark; all rows and columns stay.
+
+    A short secret may also be a common word, so it is replaced only where it
+    is assigned to the same name.  Longer ones go first, as they may hold others.
+    """
+    name = F.when(F.length("value") < LEAST, F.regexp_extract("before", r"""[\w-]*["'`]?\s*(?::=|=>|[:=])\s*(?:\w+\s+)?["'`]?$""", 0)).otherwise("")
+    secret = F.struct(F.length("value").alias("length"), name.alias("name"), F.col("value"))
+    values = findings.where("is_secret").groupBy("doc_id").agg(F.sort_array(F.collect_set(secret), asc=False).alias("_secrets"))
+    masked = F.aggregate("_secrets", F.col("text"), lambda text, s: F.replace(text, F.concat(s["name"], s["value"]), F.concat(s["name"], F.lit(MASK))))
     return docs.join(values, "doc_id", "left").withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)) \
                .select(*docs.columns)

@@ -265,6 +265,17 @@ def test_rare_secrets_are_learned_from(spark):
     assert {r["doc_id"] for r in scored.where("probability >= 0.5").collect()} == {5000, 5001, 5002}
 
 
+def test_assigned_secrets_of_any_form(spark):
+    # All credentials are made up for the test.
+    values = ['password = "Tr0ub4dor&3"', "API_KEY=qwhfkzmvbxplrtyd", "pwd: hunter2!", "{'auth_token': 'ab.cd-12:ef'}", 'passphrase = "correct horse battery"']
+    hidden = ['password = "[SECRET]"', "API_KEY=[SECRET]", "pwd: [SECRET]", "{'auth_token': '[SECRET]'}", 'passphrase = "[SECRET]"']
+    plain = ["The secret: be patient with the horse", "token = get_token(request)", "password: required", "author: Jane7", "the correct horse is hunter2!"]
+    rows = [(10 * k + i, t) for k in range(20) for i, t in enumerate(values + plain)] + [(900, 'horse pwd="horse" horse')]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(docs, secrets.find_secrets(docs)).collect()}
+    assert [masked[i] for i in range(10)] == hidden + plain and masked[900] == 'horse pwd="[SECRET]" horse'
+
+
 def test_nearest_vectors(spark):
     random_rows = np.random.default_rng(4).normal(size=(1500, 8))
     random_rows[200:500] = random_rows[0]
