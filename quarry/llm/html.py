@@ -4,12 +4,14 @@ A page is cut into blocks of text at its block elements.  The first pass
 decides clear cases: blocks in menus, headers, footers, forms and the like or
 full of links are left out, long blocks with enough function words are kept.
 In the second pass each undecided block takes the label of the nearest decided
-block of running text in its part of the page.
+block of running text in its part of the page.  A name such as "sidebar" leaves
+an element out only if it holds neither an article nor long running text.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -27,10 +29,15 @@ al como con de del el en es esta la las lo los no para pero por que se sin su un
 """.split())
 # Elements that never hold the main text.
 OUTSIDE = frozenset("nav footer aside form button select dialog menu head figcaption label fieldset".split())
-# Words in class, id or role that mark such a part.
-MARKED = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr"""
-                    r"""|notice|popup|modal|newsletter|subscribe|comments?|disqus|replies|sidebar|side|menu|nav\w*|breadcrumbs?|footer"""
-                    r"""|header|masthead|related|recommend\w*|share|sharing|social|toolbar|widget|login|search)(?![a-z])""", re.I)
+# Names in class, id or role that mark such a part: what never is the main text, and places that may also hold it.
+NEVER = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|cookies?|consent|gdpr|newsletter|subscribe|comments?|disqus|replies|related|recommend[a-z]*)")
+PLACE = (r"(?:banner|notice|popup|modal|sidebar|side|menu|nav[a-z]*|breadcrumbs?|footer|header|masthead|share|sharing|social|toolbar|widget|login|search)")
+_BEFORE = r"(?:(?:site|main|global|top|bottom|left|right|primary|secondary|mobile|desktop|sticky|google|user|blog)[-_]+)*"
+_AFTER = (rf"(?:[-_]+(?:{NEVER}|{PLACE}|bar|box|list|block|section|area|container|wrapper|wrap|inner|content|links?|items?|posts?|articles?|stories"
+          r"|form|buttons?|icons?|unit|slot|overlay|message|signup|thread|feed|primary|secondary|left|right|top|bottom|[0-9]+))*")
+MARKED = re.compile(rf"{_BEFORE}(?:({NEVER})|({PLACE})){_AFTER}", re.I)
+NAMES = re.compile(r"""(?<![^\s"'])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())  # their names repeat their titles
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form
 h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -40,19 +47,54 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|if
 WORD = re.compile(r"[^\W\d_]+")
 
 SHORT, LONG = 70, 140  # characters
+RUNNING = 500  # characters of running text that outweigh an element's name
 FEW_LINKS, ENOUGH_WORDS = 0.33, 0.15  # shares of characters in links and of function words
+DEEPEST = 8  # named elements around a main text, one in another
+
+
+@lru_cache(maxsize=4096)
+def _mark(names: str) -> str:
+    """What the names of an element say: "never" the main text, a "place" beside it, or nothing."""
+    marks = [m for m in map(MARKED.fullmatch, names.split()) if m]
+    return "never" if any(m[1] for m in marks) else "place" if marks else ""
+
+
+def _named(tag: str, attributes: str) -> str:
+    if not attributes or tag in HEADINGS:
+        return ""
+    return _mark(" ".join(m[m.lastindex] for m in NAMES.finditer(attributes)))
 
 
 def _blocks(page: str) -> list[tuple[str, float, bool, int, bool]]:
     """(text, share in links, left out, part of the page, inside the article) of each block with text."""
-    found, pieces, linked = [], [], 0
-    out_tag, out_depth, links, part, article = "", 0, 0, 0, 0
+    spared: set[int] = set()
+    for _ in range(DEEPEST):
+        found, places, held = _cut(page, spared)
+        running: dict[int, int] = {}
+        for (text, links, *_), place in zip(found, places):
+            if place >= 0 and _decide(text, links, False):
+                running[place] = running.get(place, 0) + len(text)
+        held |= {place for place, size in running.items() if size >= RUNNING}
+        if not held:
+            return found
+        spared |= held
+    return _cut(page, None)[0]
+
+
+def _cut(page: str, spared: set[int] | None) -> tuple[list[tuple[str, float, bool, int, bool]], list[int], set[int]]:
+    """The blocks, where the place begins that leaves each out (or -1), and the places that hold an article.
+
+    Places in ``spared`` leave nothing out; None spares all.
+    """
+    found, places, held, pieces, linked = [], [], set(), [], 0
+    out_tag, out_depth, links, part, article, place = "", 0, 0, 0, 0, -1
 
     def close():
         nonlocal pieces, linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
             found.append((text, linked / max(1, sum(map(len, pieces))), bool(out_tag), part, article > 0))
+            places.append(place if out_tag else -1)
         pieces, linked = [], 0
 
     def add(text: str):
@@ -81,19 +123,23 @@ def _blocks(page: str) -> list[tuple[str, float, bool, int, bool]]:
         elif tag in ("article", "main"):
             article = max(0, article + (-1 if ends else 1))
             part += 1
+            if out_tag and place >= 0 and not ends:
+                held.add(place)
         if out_tag:
             if tag == out_tag:
                 out_depth += -1 if ends else 1
                 if not out_depth:
                     close()
                     out_tag = ""
-        elif not ends and tag not in EMPTY and tag not in ("html", "body", "article", "main") and (
-                tag in OUTSIDE or tag == "header" and not article or MARKED.search(token[4]) or HIDDEN.search(token[4])):
-            close()
-            out_tag, out_depth = tag, 1
+        elif not ends and tag not in EMPTY and tag not in ("html", "body", "article", "main"):
+            named = _named(tag, token[4])
+            always = tag in OUTSIDE or tag == "header" and not article or named == "never" or HIDDEN.search(token[4])
+            if always or named and spared is not None and token.start() not in spared:
+                close()
+                out_tag, out_depth, place = tag, 1, -1 if always else token.start()
     add(page[at:])
     close()
-    return found
+    return found, places, held
 
 
 def _decide(text: str, links: float, out: bool) -> bool | None:

@@ -236,6 +236,17 @@ def test_main_text():
     assert [html.main_text(p) for p in (None, "", "<p", "<nav>x</nav>", "<!--")] == [""] * 5
 
 
+def test_names_of_elements_do_not_hide_the_main_text():
+    text = "It was the best of all the days that they had in the north, and the rain was not to come for a week or more."
+    whole = " ".join([text] * 6)
+    for name in ("content has-sidebar", "side", "page-with-menu", "search widget"):
+        assert html.main_text(f'<body><div class="{name}"><article><p>{text}</article></div>') == text
+        assert html.main_text(f'<body><div class="{name}"><div id=nav><p>{whole}</div></div>') == whole
+    page = f"""<article><div class="entry-header"><h1>Title</h1></div><p>{text}<section id="side-effects"><h2 id="related-work">Related</h2><p>{text}</section>
+    <div class="site-sidebar left"><p>{text}</div><div class='related-posts'><article><p>{text}</article></div><div id=comments-area><p>{whole}</div></article>"""
+    assert html.main_text(page) == f"Title {text} Related {text}"
+
+
 def test_pages_give_one_row_each(spark):
     rows = [(1, "u", None), (1, "u", None), (None, None, "<article><p>Hé</article>")]
     found = html.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
