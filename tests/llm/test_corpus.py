@@ -172,6 +172,15 @@ def test_language_model(docs, texts, nothing):
     assert language_model.score_texts(nothing, held).count() == 0
 
 
+def test_unseen_words_share_what_is_left_for_them(spark):
+    chance = random.Random(5)
+    names = ["".join(chance.choices("abcdefgh", k=6)) for _ in range(2000)]
+    rows = [(i, " ".join(chance.choices(names, k=200))) for i in range(1, 40)] + [(50, "rare"), (100, "rare"), (101, "zqxj"), (102, "q#7k!zzv")]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100)
+    score = {r["doc_id"]: r["score"] for r in found.collect()}
+    assert score[100] > score[101] > score[102]
+
+
 def test_language_identification(spark, small_dir, nothing):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
     profiles = language_id.learn_profiles(docs.where("doc_id % 3 != 0"))
