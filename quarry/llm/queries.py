@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import (benchmark, html, language_id, language_model, neighbours, packing, repeats, secrets, similar,
+from quarry.llm import (benchmark, html, language_id, language_model, mixing, neighbours, packing, repeats, secrets, similar,
                         token_files)
 from quarry.sources.tables import read_table
 
@@ -78,3 +78,10 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in documents: where they stand, how they begin and how sure the forest is."""
     found = secrets.find_secrets(read_table(spark, data_dir, "documents")).where("is_secret")
     return found.select("doc_id", F.left("value", F.lit(4)).alias("begins"), F.col("length").cast("int").alias("length"), "probability")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document in a mix half as large again as the corpus; sources weigh 3, 1 and 2 in turn by name."""
+    docs = read_table(spark, data_dir, "documents")
+    names = sorted((r["source"] for r in docs.select("source").distinct().collect()), key=lambda name: (name is None, name))
+    return mixing.mix_sources(docs, {name: (3, 1, 2)[i % 3] for i, name in enumerate(names)})
