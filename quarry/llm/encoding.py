@@ -1,8 +1,9 @@
-"""Encode whole texts with a public tokenizer, a word at a time and each word once.
+"""Encode whole texts with a public tokenizer, where possible a word at a time and each word once.
 
-The tokenizers named here never join characters across a space, so a text's
-ids are the ids of its space-separated parts in order.  A worker remembers the
-ids of the parts it has met and asks the tokenizer only for new ones.
+Many tokenizers never join characters across white space, so a text's ids are
+the ids of its space-separated parts in order.  A worker then remembers the
+ids of the parts it has met and asks the tokenizer only for new ones.  With
+any other tokenizer whole texts are encoded.
 """
 
 from __future__ import annotations
@@ -11,14 +12,32 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_PLAIN = re.compile(r"([A-Za-z]+)([.,]?)")
-_SAMPLES = ["the", "Word", "tHe.", "internationalisation,", "s", "zyxwvut.", "RE"]
-REMEMBERED = 300_000  # parts whose ids a worker keeps; others are encoded again when met
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+_SAMPLES = ["the", "Word", "tHe.", "internationalisation,", "s", "zyxwvut.", "RE", "Élève", "größer,", "ÀÿÖß.", "ð"]
+_SPACED = "The word's  end,\nand a\n\n\tnew (line) 12 345 .x y "
+REMEMBERED = 200_000  # parts whose ids a worker keeps; others are encoded again when met
+
+# Byte-level tokenizers write each byte as a character: printable ones as themselves, the others from U+0100 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_AS_CHARACTER = dict(zip(sorted(set(range(256)) - set(_PRINTED)), range(256, 512)))
+
+
+class _PartIds(dict):
+    """Ids of text parts as bytes, found when first asked for."""
+
+    def __init__(self, find):
+        super().__init__({"": b""})
+        self.find = find
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.find(part)
+        if len(self) < REMEMBERED:
+            self[part] = ids
+        return ids
 
 
 class WordEncoder:
@@ -27,35 +46,32 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {"": b""}
-        self.marks = {mark: self._whole([mark])[0] for mark in ("", ".", ",")}
+        self.apart = b"".join(map(self._whole, _SPACED.replace("\n", " ").split(" "))) == self._whole(_SPACED)
         # Most parts are plain words.  Where the tokenizer folds case and sets words apart from marks,
         # its model alone gives their ids, in a quarter of the time.
-        self.plain = [self._word(*_PLAIN.fullmatch(s).groups()) for s in _SAMPLES] == self._whole(_SAMPLES)
+        self.marks = {mark: self._whole(mark) for mark in ("", ".", ",")}
+        plain = [self._word(*_PLAIN.fullmatch(s).groups()) for s in _SAMPLES] == list(map(self._whole, _SAMPLES))
+        self.known = _PartIds(self._part if plain else self._whole)
 
-    def _whole(self, parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _word(self, word: str, mark: str) -> bytes:
-        tokens = self.tokenizer.model.tokenize(word.lower())
-        return array("I", [t.id for t in tokens]).tobytes() + self.marks[mark]
+        word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_AS_CHARACTER)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes() + self.marks[mark]
+
+    def _part(self, part: str) -> bytes:
+        found = _PLAIN.fullmatch(part)
+        return self._word(*found.groups()) if found else self._whole(part)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text without special tokens; null counts as empty."""
-        parts = [text.replace("\n", " ").split(" ") if text else [""] for text in texts]
-        new = list(set(chain.from_iterable(parts)).difference(self.known))
-        rest = []
-        for part in new:
-            if self.plain and (found := _PLAIN.fullmatch(part)):
-                self.known[part] = self._word(*found.groups())
-            else:
-                rest.append(part)
-        self.known.update(zip(rest, self._whole(rest)))
-        ids = [b"".join(map(self.known.__getitem__, p)) for p in parts]
-        if len(self.known) > REMEMBERED:
-            for part in new:
-                del self.known[part]
-        return ids
+        if not self.apart:
+            return [self._whole(text or "") for text in texts]
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, text.replace("\n", " ").split(" "))) if text else b"" for text in texts]
 
 
 @lru_cache(maxsize=2)
