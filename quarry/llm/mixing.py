@@ -22,7 +22,7 @@ from quarry.functions.random import uniform
 from quarry.llm.storage import keep
 
 WORD = r"[^\x20\x09-\x0D]+"
-_RANGE_ROWS = 50_000  # documents in one range of draws
+_RANGE_ROWS = 5_000  # documents in one range of draws
 
 
 def source_targets(sizes: Sequence[float], weights: Sequence[float], total: float, most: float) -> list[float]:
