@@ -14,7 +14,9 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+_GROUP_BYTES = 4 << 20  # text in one group, and an eighth of what a bucket receives
 PACKETS = "bucket int, grp long, data binary"
 _ANCHOR, _AGAIN = 1, 2  # the two low bits of a packed value
 
@@ -33,6 +35,13 @@ def on_cogroup(work: Callable, **settings) -> Callable:
     return run
 
 
+def group_numbers(texts: DataFrame, text_col: str) -> tuple[int, int]:
+    """Numbers of groups and of buckets with which a task holds a bounded part of the texts, or of their hashes."""
+    size = texts.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    least = texts.sparkSession.sparkContext.defaultParallelism
+    return max(2 * least, -(-size // _GROUP_BYTES)), max(least, -(-size // (8 * _GROUP_BYTES)))
+
+
 def _distinct(packed: np.ndarray) -> np.ndarray:
     """Sorted distinct values; marks of equal values are joined, and one met twice is marked."""
     packed = np.sort(packed)
@@ -98,10 +107,15 @@ def _joint(values: np.ndarray, bucket: np.ndarray | int) -> np.ndarray:
     return values.astype(np.uint64) ^ (np.asarray(bucket).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def is_repeated(found: pa.Table, values: np.ndarray, route: np.ndarray, buckets: int, dtype: str = "<u8") -> np.ndarray:
-    """Whether each of a group's values is among the packets that came back to it."""
-    parts = [_joint(np.frombuffer(d, dtype=dtype), b)
-             for b, d in zip(found.column("bucket").to_pylist(), found.column("data").to_pylist())]
-    if not parts:
-        return np.zeros(len(values), dtype=bool)
-    return contains(np.sort(np.concatenate(parts)), _joint(_pack(values, dtype) >> 2, route % np.uint64(buckets)))
+class Repeats:
+    """The values of one group that came back to it."""
+
+    def __init__(self, found: pa.Table, buckets: int, dtype: str = "<u8"):
+        parts = [_joint(np.frombuffer(d, dtype=dtype), b)
+                 for b, d in zip(found.column("bucket").to_pylist(), found.column("data").to_pylist())]
+        self.known = np.sort(np.concatenate([np.zeros(0, np.uint64), *parts]))
+        self.buckets, self.dtype = np.uint64(buckets), dtype
+
+    def mark(self, values: np.ndarray, route: np.ndarray) -> np.ndarray:
+        """Whether each of the group's values is among them."""
+        return contains(self.known, _joint(_pack(values, self.dtype) >> 2, route % self.buckets))

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.exchange import PACKETS, is_repeated, on_cogroup, on_group, packets, repeated
+from quarry.llm.exchange import PACKETS, Repeats, group_numbers, on_cogroup, on_group, packets, repeated
 from quarry.llm.text import Words, find_words, slices, window_hashes
-from quarry.session import ship_code, shuffle_partitions
+from quarry.session import ship_code
 
 _ROUTE_SALT = 0x5851F42D4C957F2D
 
@@ -44,7 +44,7 @@ def _probe(key, table: pa.Table, block: int, buckets: int) -> pa.Table:
     return packets(key[0].as_py(), h & np.uint64(0x3FFFFFFF), h >> np.uint64(32), np.concatenate(anchors), buckets, "<u4")
 
 
-def _around_hits(words: Words, found: pa.Table, width: int, block: int, buckets: int) -> np.ndarray:
+def _around_hits(words: Words, repeats: Repeats, width: int, block: int) -> np.ndarray:
     """First words of the windows that hold a reference block which occurs again."""
     at, place = _windows(words, block)
     blocks = at[place % block == 0]
@@ -52,7 +52,7 @@ def _around_hits(words: Words, found: pa.Table, width: int, block: int, buckets:
         return blocks
     h = window_hashes(words.hashes, block)[blocks]
     hit = np.zeros(len(words.hashes) + 1, dtype=bool)
-    hit[blocks] = is_repeated(found, h & np.uint64(0x3FFFFFFF), h >> np.uint64(32), buckets, "<u4")
+    hit[blocks] = repeats.mark(h & np.uint64(0x3FFFFFFF), h >> np.uint64(32))
     at, place = _windows(words, width)
     return at[hit[at + (-place) % block]]
 
@@ -60,9 +60,10 @@ def _around_hits(words: Words, found: pa.Table, width: int, block: int, buckets:
 def _extend(key, docs: pa.Table, found: pa.Table, width: int, block: int, buckets: int) -> pa.Table:
     """Hashes of the whole windows around all hits."""
     values, route = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    repeats = Repeats(found, buckets, "<u4")
     for _, _, data, offsets in slices(docs.column("text").combine_chunks()) if found.num_rows else ():
         words = find_words(data, offsets, lower=False)
-        at = _around_hits(words, found, width, block, buckets)
+        at = _around_hits(words, repeats, width, block)
         if len(at):
             values.append(window_hashes(words.hashes, width)[at] >> np.uint64(2))
             route.append(window_hashes(words.hashes, width, _ROUTE_SALT)[at])
@@ -72,14 +73,14 @@ def _extend(key, docs: pa.Table, found: pa.Table, width: int, block: int, bucket
 
 def _remove(key, docs: pa.Table, found: pa.Table, width: int, buckets: int) -> pa.Table:
     """Each document without the words of repeated windows."""
-    total, removed, kept = [], [], []
+    total, removed, kept, repeats = [], [], [], Repeats(found, buckets)
     for _, _, data, offsets in slices(docs.column("text").combine_chunks()) if docs.num_rows else ():
         words = find_words(data, offsets, lower=False)
         drop = np.zeros(len(words.hashes) + 1, dtype=np.int64)
         at, _ = _windows(words, width)
         if found.num_rows and len(at):
-            again = at[is_repeated(found, window_hashes(words.hashes, width)[at] >> np.uint64(2),
-                                   window_hashes(words.hashes, width, _ROUTE_SALT)[at], buckets)]
+            again = at[repeats.mark(window_hashes(words.hashes, width)[at] >> np.uint64(2),
+                                    window_hashes(words.hashes, width, _ROUTE_SALT)[at])]
             drop[again] += 1
             drop[again + width] -= 1
         stay = np.cumsum(drop)[:-1] == 0
@@ -104,10 +105,8 @@ def remove_repeats(docs: DataFrame, width: int = 35, id_col: str = "doc_id", tex
     """
     spark = docs.sparkSession
     ship_code(spark)
-    parts = shuffle_partitions(spark)
-    # Each group of documents may send a packet to each bucket: their product stays parts squared.
-    block, buckets = (width + 1) // 2, max(1, parts // 2)
-    group = F.pmod(F.xxhash64(F.col(id_col), F.length(text_col)), F.lit(2 * parts))
+    groups, buckets = group_numbers(docs, text_col)
+    block, group = (width + 1) // 2, F.pmod(F.xxhash64(F.col(id_col), F.length(text_col)), F.lit(groups))
     rows = docs.select(group.alias("grp"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     by_group = rows.groupBy("grp")
     hits = repeated(by_group.applyInArrow(on_group(_probe, block=block, buckets=buckets), PACKETS), "<u4")

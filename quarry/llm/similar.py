@@ -19,6 +19,7 @@ link that would join two groups is missed.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.exchange import PACKETS, is_repeated, on_cogroup, on_group, packets, repeated
+from quarry.llm.exchange import PACKETS, Repeats, group_numbers, on_cogroup, on_group, packets, repeated
 from quarry.llm.storage import keep
 from quarry.llm.text import find_words, mix, slices, window_hashes
-from quarry.session import ship_code, shuffle_partitions
+from quarry.session import ship_code
 
 SKETCHED = "doc_id long, n_shingles long, print binary, words array<long>, even int, odd int, shingles binary"
 _BLOCK = 512  # documents in a block that is compared with another
@@ -37,23 +38,21 @@ _COLUMNS = 4096  # shingles compared at once
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Sorted distinct hashes of each text's ``width``-word shingles, A to Z folded.
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """One after the other, sorted distinct hashes of each text's ``width``-word shingles, A to Z folded.
 
     A text with fewer words has its whole word sequence as one shingle; one
     without words has none.
     """
-    sets = []
     for _, _, data, offsets in slices(texts):
         words = find_words(data, offsets, lower=True)
         windows = window_hashes(words.hashes, width)
         for lo, hi in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
             if hi - lo >= width:
                 mine = np.sort(windows[lo:hi - width + 1])  # several times as fast as np.unique
-                sets.append(mine[np.append(True, mine[1:] != mine[:-1])])
+                yield mine[np.append(True, mine[1:] != mine[:-1])]
             else:
-                sets.append(window_hashes(words.hashes[lo:hi], hi - lo, salt=hi - lo) if hi > lo else windows[:0])
-    return sets
+                yield window_hashes(words.hashes[lo:hi], hi - lo, salt=hi - lo) if hi > lo else windows[:0]
 
 
 def sketch_size(low: int, high: int, percent: int) -> tuple[int, int]:
@@ -107,29 +106,26 @@ def band_words(hashes: np.ndarray, percent: int) -> list[tuple[np.ndarray, int]]
 def _probe(key, docs: pa.Table, width: int, percent: int, buckets: int) -> pa.Table:
     """A group's sketch words."""
     sets = shingle_sets(docs.column("text").combine_chunks(), width)
-    h = np.concatenate([np.zeros(0, np.uint64)] + [words for s in sets for words, _ in band_words(s, percent)])
+    h = np.concatenate([np.zeros(0, np.uint64), *(words for s in sets for words, _ in band_words(s, percent))])
     return packets(key[0].as_py(), h >> np.uint64(2), mix(h), None, buckets)
 
 
 def _shared(key, docs: pa.Table, found: pa.Table, width: int, percent: int, buckets: int) -> pa.Table:
     """Per document its set's size and fingerprint, the sketch words that occur again and, if any, the set."""
-    sets = shingle_sets(docs.column("text").combine_chunks(), width) if docs.num_rows else []
-    bands = [(row, words, least) for row, s in enumerate(sets) for words, least in band_words(s, percent)]
-    h = np.concatenate([np.zeros(0, np.uint64)] + [words for _, words, _ in bands])
-    again, end = is_repeated(found, h >> np.uint64(2), mix(h), buckets), 0
-    chosen = [np.zeros(0, np.int64)] * len(sets)
-    needed = np.zeros((2, len(sets)), dtype=np.int32)
-    for row, words, least in bands:
-        mine = words[again[end:end + len(words)]].view(np.int64)
-        end += len(words)
-        if len(mine) >= least:  # with fewer, no set can be similar
-            chosen[row] = np.append(chosen[row], mine)
-            needed[mine[0] & 1, row] = least
-    prints = [np.array([s.sum(), mix(s).sum()]).tobytes() if len(s) else None for s in sets]
-    return pa.table({"doc_id": docs.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                     "print": pa.array(prints, pa.binary()), "words": pa.array(chosen, pa.list_(pa.int64())),
-                     "even": needed[0], "odd": needed[1],
-                     "shingles": pa.array([_pack_set(s) if len(c) else None for s, c in zip(sets, chosen)], pa.binary())})
+    repeats, columns = Repeats(found, buckets), {name.split()[0]: [] for name in SKETCHED.split(", ")[1:]}
+    for hashes in shingle_sets(docs.column("text").combine_chunks(), width) if docs.num_rows else ():
+        chosen, needed = [np.zeros(0, np.int64)], [0, 0]
+        for words, least in band_words(hashes, percent):
+            mine = words[repeats.mark(words >> np.uint64(2), mix(words))].view(np.int64)
+            if len(mine) >= least:  # with fewer, no set can be similar
+                chosen.append(mine)
+                needed[mine[0] & 1] = least
+        mark = np.array([hashes.sum(), mix(hashes).sum()]).tobytes() if len(hashes) else None
+        row = (len(hashes), mark, np.concatenate(chosen), *needed, _pack_set(hashes) if len(chosen) > 1 else None)
+        for column, value in zip(columns.values(), row):
+            column.append(value)
+    types = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.int32(), pa.binary())
+    return pa.table({"doc_id": docs.column("doc_id"), **{name: pa.array(values, kind) for (name, values), kind in zip(columns.items(), types)}})
 
 
 def _pack_set(hashes: np.ndarray) -> bytes:
@@ -243,10 +239,9 @@ def similar_groups(docs: DataFrame, width: int, percent: int, id_col: str = "doc
     """
     spark = docs.sparkSession
     ship_code(spark)
-    parts = shuffle_partitions(spark)
-    buckets = max(1, parts // 2)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    groups = rows.withColumn("grp", F.pmod(F.xxhash64("doc_id"), F.lit(2 * parts))).groupBy("grp")
+    parts, buckets = group_numbers(rows, "text")
+    groups = rows.withColumn("grp", F.pmod(F.xxhash64("doc_id"), F.lit(parts))).groupBy("grp")
     settings = {"width": width, "percent": percent, "buckets": buckets}
     found = repeated(groups.applyInArrow(on_group(_probe, **settings), PACKETS))
     sketched = keep(groups.cogroup(found.groupBy("grp")).applyInArrow(
