@@ -107,16 +107,21 @@ def _probe(key, docs: pa.Table, width: int, percent: int, buckets: int) -> pa.Ta
     """A group's sketch words."""
     sets = shingle_sets(docs.column("text").combine_chunks(), width)
     h = np.concatenate([np.zeros(0, np.uint64), *(words for s in sets for words, _ in band_words(s, percent))])
-    return packets(key[0].as_py(), h >> np.uint64(2), mix(h), None, buckets)
+    return packets(key[0].as_py(), _short(h), mix(h), None, buckets, "<u4")
+
+
+def _short(words: np.ndarray) -> np.ndarray:
+    """30 bits of sketch words.  Within a bucket few unlike words share them, and those only cost a comparison."""
+    return words >> np.uint64(2) & np.uint64(0x3FFFFFFF)
 
 
 def _shared(key, docs: pa.Table, found: pa.Table, width: int, percent: int, buckets: int) -> pa.Table:
     """Per document its set's size and fingerprint, the sketch words that occur again and, if any, the set."""
-    repeats, columns = Repeats(found, buckets), {name.split()[0]: [] for name in SKETCHED.split(", ")[1:]}
+    repeats, columns = Repeats(found, buckets, "<u4"), {name.split()[0]: [] for name in SKETCHED.split(", ")[1:]}
     for hashes in shingle_sets(docs.column("text").combine_chunks(), width) if docs.num_rows else ():
         chosen, needed = [np.zeros(0, np.int64)], [0, 0]
         for words, least in band_words(hashes, percent):
-            mine = words[repeats.mark(words >> np.uint64(2), mix(words))].view(np.int64)
+            mine = words[repeats.mark(_short(words), mix(words))].view(np.int64)
             if len(mine) >= least:  # with fewer, no set can be similar
                 chosen.append(mine)
                 needed[mine[0] & 1] = least
@@ -243,7 +248,7 @@ def similar_groups(docs: DataFrame, width: int, percent: int, id_col: str = "doc
     parts, buckets = group_numbers(rows, "text")
     groups = rows.withColumn("grp", F.pmod(F.xxhash64("doc_id"), F.lit(parts))).groupBy("grp")
     settings = {"width": width, "percent": percent, "buckets": buckets}
-    found = repeated(groups.applyInArrow(on_group(_probe, **settings), PACKETS))
+    found = repeated(groups.applyInArrow(on_group(_probe, **settings), PACKETS), "<u4")
     sketched = keep(groups.cogroup(found.groupBy("grp")).applyInArrow(
         on_cogroup(_shared, **settings), SKETCHED), "sketched", release=True)
 
