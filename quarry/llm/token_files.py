@@ -38,11 +38,17 @@ MANIFEST = "file int, path string, documents long, tokens long"
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
     """Ids below 2**bits as a stream of ``bits`` bits each, lowest bit first."""
     raw = np.ascontiguousarray(ids, dtype="<u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:
+        return raw[:, :bits // 8].tobytes()
     return np.packbits(np.unpackbits(raw, axis=1, bitorder="little")[:, :bits].ravel(), bitorder="little").tobytes()
 
 
 def unpack_bits(data: bytes, bits: int, count: int) -> np.ndarray:
     """The first ``count`` ids of a packed stream."""
+    if bits % 8 == 0:
+        whole = np.zeros((count, 4), dtype=np.uint8)
+        whole[:, :bits // 8] = np.frombuffer(data, np.uint8, count * bits // 8).reshape(count, -1)
+        return whole.view("<u4").ravel()
     flat = np.unpackbits(np.frombuffer(data, np.uint8), bitorder="little")[:count * bits].reshape(count, bits)
     full = np.zeros((count, 32), dtype=np.uint8)
     full[:, :bits] = flat
