@@ -47,7 +47,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with credentials in their texts replaced by a mark."""
-    masked = secrets.mask_secrets(docs, secrets.find_secrets(docs))
+    # As a written table the few findings are known to be small and go to the texts, which stay where they are.
+    found = secrets.find_secrets(docs).where("is_secret").select("doc_id", "before", "value", "is_secret")
+    masked = secrets.mask_secrets(docs, keep(found, "secrets"))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
