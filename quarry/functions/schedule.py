@@ -16,3 +16,9 @@ def step_decay(lr0: float, decay: float, every: int, floor: float, steps: int) -
         if step % every == 0:
             lr = max(floor, lr * decay)
     return rates
+
+
+def decayed_rate(step: int, lr0: float, decay: float, every: int, floor: float) -> float:
+    """The rate that ``step_decay`` lists for one step, counted from 1, without the steps before it."""
+    decays = (step - 1) // every
+    return max(floor, lr0 * decay ** decays) if decays else lr0

@@ -1,10 +1,9 @@
 """Linear regression with a ridge penalty, trained by gradient descent.
 
 The squared-error loss and its gradient depend on the rows only through the
-moments XᵀX, Xᵀy, yᵀy and n.  One grouped aggregate computes those moments
-(per mini-batch when batches are given), with partial aggregation on the map
-side; the driver then replays every descent step exactly on model-sized
-matrices.  No step needs another pass over the data.
+moments XᵀX, Xᵀy, yᵀy and n.  One aggregate computes those moments; the driver
+then takes every full-batch step exactly on model-sized matrices.  No step
+needs another pass over the data.  Mini-batches are in ``minibatches``.
 """
 
 from __future__ import annotations
@@ -71,18 +70,6 @@ def moments(df: DataFrame, x: Sequence[Column], y: Column) -> Moments:
     return Moments.from_row(row, len(x))
 
 
-def batch_moments(df: DataFrame, keys: Sequence[str], x: Sequence[Column], y: Column
-                  ) -> Iterable[tuple[tuple, Moments]]:
-    """Moments per group of ``keys``, streamed to the driver in key order.
-
-    ``toLocalIterator`` fetches one partition at a time, so the driver holds
-    only a slice of the (steps × D²) moment table at once.
-    """
-    grouped = df.groupBy(*keys).agg(*moment_columns(x, y)).orderBy(*keys)
-    for row in grouped.toLocalIterator(prefetchPartitions=True):
-        yield tuple(row[k] for k in keys), Moments.from_row(row, len(x))
-
-
 def descend(steps: Iterable[Moments], w0: np.ndarray, b0: float, lam: float,
             rates: Sequence[float]) -> list[dict]:
     """Replay gradient-descent steps; one log entry per step.
@@ -120,3 +107,10 @@ def ridge_minimiser(m: Moments, lam: float) -> tuple[np.ndarray, float]:
     rhs = np.append(m.sxy / n, m.sy / n)
     sol = np.linalg.solve(a, rhs)
     return sol[:d], float(sol[d])
+
+
+def shortest_minimiser(m: Moments, lam: float) -> tuple[np.ndarray, float]:
+    """As ``ridge_minimiser``; where several weights are best, as with constant columns and no penalty, the shortest."""
+    mean, target = m.sx / m.n, m.sy / m.n
+    w = np.linalg.pinv(m.sxx / m.n - np.outer(mean, mean) + lam * np.eye(len(mean)), rcond=1e-10, hermitian=True) @ (m.sxy / m.n - mean * target)
+    return w, float(target - mean @ w)

@@ -22,8 +22,9 @@ from quarry.operators import mixture
 from quarry.operators.encoder import embed_images
 from quarry.operators.reduction import (PCAModel, as_doubles, covariance_pairs, map_vectors,
                                         mean_and_covariance, pca_from_covariance, pca_rows, project)
-from quarry.session import work_path
+from quarry.session import shuffle_partitions, work_path
 from quarry.sources import models
+from quarry.sources.arrow_datasets import read_dataset, write_dataset
 from quarry.sources.images import SIDE, encoded_images, ingest_digit_images
 from quarry.sources.tables import read_table
 
@@ -37,6 +38,13 @@ DOUBLES = T.ArrayType(T.DoubleType())
 __all__ = ["ingest_digit_images"]
 
 
+def digit_dataset_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the decoded images as an Arrow dataset folder for training scripts, and load its splits."""
+    path = f"{out_dir or work_path(spark, 'digit_dataset')}/dataset"
+    write_dataset(encoded_images(spark, data_dir).repartition(shuffle_partitions(spark)), path, unsigned=["image2D", "image1D"])
+    return read_dataset(spark, path).select("image_id", "label", "split", "image2D", "image1D")
+
+
 def train_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     imgs = encoded_images(spark, data_dir).where(F.col("split") == "train")
     return imgs.select("image_id", "label", as_doubles("image1D").alias("x"))

@@ -9,21 +9,18 @@ folder is given.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions.schedule import step_decay
 from quarry.operators import linear, logistic
-from quarry.operators.ordering import number_within
+from quarry.operators.minibatches import batch_sizes, deal_rows, descend_in_batches
 from quarry.operators.prepare import (hash_split, minmax_scale, profile, standard_scale,
                                       threshold_label)
-from quarry.functions.random import uniform
-from quarry.session import ship_code, work_path
+from quarry.session import work_path
 from quarry.sources import models
 from quarry.sources.kernel_timings import (ROW_KEY, distinct_runs, ingest_kernel_timings,
                                            load_clean_timings)
@@ -98,116 +95,11 @@ def runtime_split(spark: SparkSession, data_dir: str, seed: int = 123) -> DataFr
                        hash_split(seed, [F.col(ROW_KEY)], SPLIT_SHARES).alias("split"))
 
 
-def _coprime_steps(n: int, epochs: int, seed: int) -> list[tuple[int, int, int]]:
-    """Per epoch a multiplier coprime with n and an offset: the permutation i ↦ (a·i + c) mod n."""
-    rng = np.random.default_rng(seed)
-    out = []
-    for epoch in range(epochs):
-        if n <= 1:
-            out.append((epoch, 1, 0))
-            continue
-        a = int(rng.integers(1, n))
-        while math.gcd(a, n) != 1:
-            a = a % (n - 1) + 1
-        out.append((epoch, a, int(rng.integers(0, n))))
-    return out
-
-
-def assign_minibatches(rows: DataFrame, key: str, batch_size: int, epochs: int, seed: int
-                       ) -> tuple[DataFrame, int, int]:
-    """Explode rows over epochs with their batch of each epoch.
-
-    Rows are numbered once in the order of a seeded hash of their key (a
-    distributed sort, no single task).  Epoch e then deals row i to position
-    (a_e·i + c_e) mod N with a_e coprime to N, a different permutation per
-    epoch; batch = position div batch size.  Every batch holds ``batch_size``
-    rows except the last.  Returns (rows with epoch and batch_id, N, batches).
-    """
-    spark = rows.sparkSession
-    keyed = rows.withColumn("_mb_g", F.lit(0)).withColumn("_mb_h", uniform(seed, F.col(key)))
-    numbered = number_within(keyed, ["_mb_g"], ["_mb_h", key], "_mb_i") \
-        .withColumn("_mb_i", F.col("_mb_i") - 1).drop("_mb_g", "_mb_h")
-    n = numbered.count()
-    n_batches = max(1, -(-n // batch_size))
-    perms = spark.createDataFrame(_coprime_steps(n, epochs, seed), "epoch int, _mb_a long, _mb_c long")
-    # perms has ``epochs`` rows: a parameter, not data.
-    joined = numbered.crossJoin(F.broadcast(perms))
-    if n < 2 ** 31:
-        pos = F.pmod(F.col("_mb_a") * F.col("_mb_i") + F.col("_mb_c"), F.lit(n))
-    else:
-        dec = T.DecimalType(38, 0)
-        pos = F.pmod(F.col("_mb_a").cast(dec) * F.col("_mb_i").cast(dec) + F.col("_mb_c").cast(dec),
-                     F.lit(n).cast(dec)).cast("long")
-    out = joined.withColumn("batch_id", F.floor(pos / F.lit(batch_size)).cast("int")) \
-                .drop("_mb_a", "_mb_c", "_mb_i")
-    return out, n, n_batches
-
-
-def _gram_by_batch(feats: list[str], n: int, batch_size: int, perms: list[tuple[int, int, int]]):
-    """Per partition: the Gram matrix of [x, 1, y] for every (epoch, batch) its rows fall in."""
-    d = len(feats) + 2
-
-    def run(batches):
-        parts = [b for b in batches if b.num_rows]
-        if not parts:
-            return
-        table = pa.Table.from_batches(parts)
-        z = np.column_stack([table.column(c).to_numpy().astype(np.float64) for c in feats]
-                            + [np.ones(table.num_rows), table.column("y").to_numpy().astype(np.float64)])
-        idx = table.column("_mb_i").to_numpy().astype(object if n >= 2 ** 31 else np.int64)
-        for epoch, a, c in perms:
-            batch = ((idx * a + c) % n // batch_size).astype(np.int64)
-            order = np.argsort(batch, kind="stable")
-            ids, starts = np.unique(batch[order], return_index=True)
-            ends = np.append(starts[1:], len(order))
-            grams = [z[order[s:e]].T @ z[order[s:e]] for s, e in zip(starts, ends)]
-            yield pa.RecordBatch.from_pydict({
-                "epoch": pa.array([epoch] * len(ids), pa.int32()),
-                "batch_id": pa.array(ids.astype(np.int32), pa.int32()),
-                "gram": pa.array([g.ravel() for g in grams], pa.list_(pa.float64()))})
-
-    return run, d
-
-
-def minibatch_moments(rows: DataFrame, feats: list[str], batch_size: int, epochs: int, seed: int):
-    """Least-squares moments of every (epoch, batch) of shuffled mini-batches, in step order.
-
-    Rows are numbered once (distributed sort by a seeded hash); each task
-    then deals its own rows into every epoch's batches by the affine
-    permutation and sums [x, 1, y]ᵀ[x, 1, y] per batch with NumPy.  Partial
-    sums of one batch (at most one per partition) are added in a grouped
-    aggregate, and the steps stream to the driver in order.  Returns
-    (iterator of ((epoch, batch), Moments), N, batches per epoch).
-    """
-    spark = rows.sparkSession
-    ship_code(spark)
-    keyed = rows.withColumn("_mb_g", F.lit(0)).withColumn("_mb_h", uniform(seed, F.col("row_index")))
-    numbered = number_within(keyed, ["_mb_g"], ["_mb_h", "row_index"], "_mb_i") \
-        .withColumn("_mb_i", F.col("_mb_i") - 1).select(*feats, "y", "_mb_i")
-    n = numbered.count()
-    n_batches = max(1, -(-n // batch_size))
-    run, d = _gram_by_batch(feats, n, batch_size, _coprime_steps(n, epochs, seed))
-    partial = numbered.mapInArrow(run, "epoch int, batch_id int, gram array<double>")
-    summed = partial.groupBy("epoch", "batch_id").agg(F.aggregate(
-        F.collect_list("gram"), F.array_repeat(F.lit(0.0), d * d),
-        lambda acc, g: F.zip_with(acc, g, lambda u, v: u + v)).alias("gram")).orderBy("epoch", "batch_id")
-
-    def steps():
-        k = d - 2
-        for row in summed.toLocalIterator(prefetchPartitions=True):
-            g = np.asarray(row["gram"]).reshape(d, d)
-            yield (row["epoch"], row["batch_id"]), linear.Moments(
-                g[k, k], g[:k, k], g[:k, :k], g[:k, k + 1], g[k, k + 1], g[k + 1, k + 1])
-
-    return steps(), n, n_batches
-
-
 def runtime_minibatches(spark: SparkSession, data_dir: str, batch_size: int = 4096,
                         epochs: int = 100, seed: int = 123) -> DataFrame:
     """Rows per (epoch, batch) when valid runs are dealt into shuffled mini-batches."""
     clean = load_clean_timings(spark, data_dir).select("row_index")
-    dealt, _, _ = assign_minibatches(clean, "row_index", batch_size, epochs, seed)
-    return dealt.groupBy("epoch", "batch_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    return batch_sizes(deal_rows(clean, "row_index", batch_size, seed), epochs)
 
 
 # -------------------------------------------------------------- linear model
@@ -307,29 +199,16 @@ def runtime_regression_job(spark: SparkSession, data_dir: str, batch_size: int =
 
     splits = spark.read.parquet(f"{out_dir}/splits")
     fit_rows = splits.where(F.col("split").isin("train", "validation"))
-    ordered, n, n_batches = minibatch_moments(fit_rows, feats, batch_size, epochs, seed)
-    total_steps = epochs * n_batches
-    rates = step_decay(0.01, 0.99, 10, 0.0001, total_steps)
-    keys: list[tuple] = []
-
-    def steps():
-        for key, mom in ordered:
-            keys.append(key)
-            yield mom
-
+    deal = deal_rows(fit_rows, "row_index", batch_size, seed)
     # Weights start at 0 and the bias at the mean training target, so the
     # few hundred steps of a small table are spent on the weights.
     b0 = float(fit_rows.agg(F.avg("y")).first()[0])
-    log = linear.descend(steps(), np.zeros(len(feats)), b0, lam, rates)
-    final = log[-1]
+    w, b, losses = descend_in_batches(deal, feats, "y", np.zeros(len(feats)), b0, lam, epochs)
     models.save_model_table(models.model_frame(spark, "runtime_linear", {
-        "W": final["w"].reshape(-1, 1), "b": np.array([final["b"]])}), f"{out_dir}/model")
+        "W": w.reshape(-1, 1), "b": np.array([b])}), f"{out_dir}/model")
+    losses.write.mode("overwrite").parquet(f"{out_dir}/loss")
     spark.createDataFrame(
-        [(e["step"], int(k[0]), int(k[1]), e["lr"], e["loss"]) for e, k in zip(log, keys)],
-        "step int, epoch int, batch_id int, lr double, loss double",
-    ).write.mode("overwrite").parquet(f"{out_dir}/loss")
-    spark.createDataFrame(
-        [("regression", seed, 0.01, 0.99, 10, batch_size, epochs, total_steps, lam, n)],
+        [("regression", seed, 0.01, 0.99, 10, batch_size, epochs, epochs * deal.batches, lam, deal.count)],
         "task string, seed int, lr double, lr_decay double, decay_every int, batch_size int, "
         "epochs int, steps int, reg_lambda double, n_rows bigint",
     ).write.mode("overwrite").parquet(f"{out_dir}/settings")
@@ -347,6 +226,51 @@ def evaluate_saved_linear(spark: SparkSession, model_path: str, splits_path: str
     return out.select("n", "mse", "r2", "mean_prediction", "mean_target", "relative_error")
 
 
+PENALTIES = (0.0, 0.001, 0.01, 0.1, 1.0, 10.0)
+
+
+def _fit_ridge(rows: DataFrame, penalties: Sequence[float]) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, float]]]:
+    """Smallest and largest value of every parameter, and for each penalty the best model on parameters scaled by them."""
+    ends = rows.agg(*[F.min(c) for c in KERNEL_PARAMS], *[F.max(c) for c in KERNEL_PARAMS]).first()
+    low, high = np.array(ends, dtype=float).reshape(2, -1)
+    found = linear.moments(rows, _in_range(low, high), F.col("log_run_time"))
+    return low, high, [linear.shortest_minimiser(found, penalty) for penalty in penalties]
+
+
+def _in_range(low: np.ndarray, high: np.ndarray) -> list:
+    """Parameters scaled to 0..1 over a given range; one that is constant there becomes 0."""
+    return [(F.col(c) - F.lit(float(lo))) / F.lit(float(hi - lo)) if hi > lo else F.lit(0.0) for c, lo, hi in zip(KERNEL_PARAMS, low, high)]
+
+
+def runtime_model_selection(spark: SparkSession, data_dir: str, penalties: Sequence[float] = PENALTIES,
+                            out_dir: str | None = None) -> DataFrame:
+    """Choose the ridge penalty on validation rows, judge it once on test rows, and save a model of all rows.
+
+    The last digit of the row key makes a row training (0 to 7), validation
+    (8) or test (9).  Scaling ranges come from the rows that a model is fitted
+    on, so nothing of the rows it is judged by reaches it.  The saved model
+    table holds W and b with the ranges ``low`` and ``high``.
+    """
+    rows = load_clean_timings(spark, data_dir).select("row_index", *KERNEL_PARAMS, "log_run_time").checkpoint()
+    digit = F.pmod("row_index", F.lit(10))
+    judge = lambda part, low, high, w, b: part.agg(*linear.regression_metrics(
+        linear.linear_predict(_in_range(low, high), w, b), F.col("log_run_time"))).first()
+
+    low, high, fits = _fit_ridge(rows.where(digit < 8), penalties)
+    validation = linear.moments(rows.where(digit == 8), _in_range(low, high), F.col("log_run_time"))
+    errors = [float(validation.loss_and_grad(w, b, 0.0)[0]) for w, b in fits]
+    best = min(range(len(penalties)), key=lambda i: (errors[i], penalties[i]))
+    low, high, [(w, b)] = _fit_ridge(rows.where(digit < 9), [penalties[best]])
+    test = judge(rows.where(digit == 9), low, high, w, b)
+
+    low, high, [(w, b)] = _fit_ridge(rows, [penalties[best]])
+    models.save_model_table(models.model_frame(spark, "runtime_linear", {
+        "W": w.reshape(-1, 1), "b": np.array([b]), "low": low, "high": high}), f"{out_dir or work_path(spark, 'runtime_model_selection')}/model")
+    judged = [(float(p), error, i == best, *([test["mse"], test["r2"], test["relative_error"]] if i == best else [None] * 3))
+              for i, (p, error) in enumerate(zip(penalties, errors))]
+    return spark.createDataFrame(judged, "penalty double, validation_mse double, chosen boolean, test_mse double, r2 double, relative_error double")
+
+
 # ------------------------------------------------------------ logistic model
 
 def _logistic_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list, np.ndarray]:

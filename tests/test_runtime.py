@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.schedule import step_decay
 from quarry.operators.linear import Moments, descend
 from quarry.plans import runtime
+from quarry.sources import models
 from tests.oracle import assert_frames_match, duck
 
 SQL_CASES = [
@@ -62,20 +63,6 @@ def test_split_is_stable_and_balanced(spark, mid_dir):
     assert not a["split"].equals(other.sort_index()["split"])
 
 
-def test_minibatch_sizes_and_membership(spark, small_dir):
-    clean = runtime.load_clean_timings(spark, small_dir).select("row_index")
-    dealt, n, nb = runtime.assign_minibatches(clean, "row_index", 100, 3, 5)
-    pdf = dealt.toPandas()
-    for epoch, grp in pdf.groupby("epoch"):
-        assert sorted(grp["row_index"]) == sorted(set(grp["row_index"]))
-        sizes = grp.groupby("batch_id").size().sort_index()
-        assert list(sizes.index) == list(range(nb))
-        assert all(sizes.iloc[:-1] == 100) and sizes.iloc[-1] == n - 100 * (nb - 1)
-    e0 = pdf[pdf.epoch == 0].set_index("row_index")["batch_id"].sort_index()
-    e1 = pdf[pdf.epoch == 1].set_index("row_index")["batch_id"].sort_index()
-    assert not e0.equals(e1)
-
-
 def test_gradient_step_worked_case():
     # x = [0, 1], y = [1, 3], w = 1, b = 0, λ = 10, lr = 0.01.
     x, y = np.array([[0.0], [1.0]]), np.array([1.0, 3.0])
@@ -192,24 +179,29 @@ def test_jobs_near_exact_minimisers(spark, mid_dir):
     assert out["accuracy"] == pytest.approx(acc, abs=0.03)
 
 
-def test_minibatch_moments_match_dealt_rows(spark, small_dir):
-    from pyspark.sql import functions as F
-
-    from quarry.operators import linear
-    from quarry.sources.kernel_timings import load_clean_timings
-
-    scaled, _ = runtime._scaled(load_clean_timings(spark, small_dir))
-    feats = [f"{c}_x" for c in runtime.KERNEL_PARAMS]
-    rows = scaled.select("row_index", *feats, F.col("log_run_time").alias("y"))
-    fast, n, nb = runtime.minibatch_moments(rows, feats, 100, 3, 9)
-    dealt, n2, nb2 = runtime.assign_minibatches(rows, "row_index", 100, 3, 9)
-    slow = dict(linear.batch_moments(dealt, ["epoch", "batch_id"], [F.col(c) for c in feats], F.col("y")))
-    fast = dict(fast)
-    assert (n, nb) == (n2, nb2) and fast.keys() == slow.keys() and len(fast) == 3 * nb
-    for key, m in fast.items():
-        s = slow[key]
-        assert m.n == s.n and np.allclose(m.sxx, s.sxx) and np.allclose(m.sx, s.sx)
-        assert np.allclose(m.sxy, s.sxy) and m.sy == pytest.approx(s.sy) and m.syy == pytest.approx(s.syy)
+def test_model_selection_equals_direct_fits(spark, mid_dir, tmp_path):
+    clean = runtime.load_clean_timings(spark, mid_dir).toPandas()
+    digit, y = clean.row_index % 10, clean.log_run_time
+
+    def fit(rows, penalty):
+        x = clean[runtime.KERNEL_PARAMS].astype(float)
+        low, high = x[rows].min(), x[rows].max()
+        x = ((x - low) / (high - low)).to_numpy()
+        z = np.vstack([x[rows] - x[rows].mean(0), np.sqrt(penalty * rows.sum()) * np.eye(14)])
+        w = np.linalg.lstsq(z, np.append(y[rows] - y[rows].mean(), np.zeros(14)), rcond=None)[0]
+        return (x - x[rows].mean(0)) @ w + y[rows].mean()
+
+    got = runtime.runtime_model_selection(spark, mid_dir, out_dir=str(tmp_path)).toPandas().set_index("penalty")
+    expected = {p: float(((fit(digit < 8, p) - y)[digit == 8] ** 2).mean()) for p in runtime.PENALTIES}
+    assert got.validation_mse.to_dict() == pytest.approx(expected, rel=1e-9)
+    best = min(expected, key=expected.get)
+    assert got.chosen.to_dict() == {p: p == best for p in expected}
+    error = (fit(digit < 9, best) - y)[digit == 9]
+    assert got.test_mse[best] == pytest.approx((error ** 2).mean()) and got.r2[best] == pytest.approx(1 - (error ** 2).mean() / y[digit == 9].var(ddof=0))
+    assert got.drop(best)[["test_mse", "r2", "relative_error"]].isna().all(axis=None)
+    saved = models.arrays_of(models.load_model_table(spark, f"{tmp_path}/model", "runtime_linear"), "runtime_linear")
+    x = (clean[runtime.KERNEL_PARAMS] - saved["low"].ravel()) / (saved["high"] - saved["low"]).ravel()
+    assert np.allclose(x @ saved["W"].ravel() + saved["b"].ravel()[0], fit(digit < 10, best))
 
 
 @pytest.mark.parametrize("name,sql", [("runtime_mse_gradient", "MSE_GRADIENT_SQL"),
