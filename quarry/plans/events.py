@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import decisions
-from quarry.operators.ordering import lag_by_index, number_within, running_sum, trailing_window
+from quarry.operators.ordering import number_within, trailing_window
+from quarry.operators.scans import Wanted, scan
 from quarry.sources.tables import read_table
 
 GAMMA = 0.999
@@ -37,17 +38,12 @@ def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, ordered by (ts, event_id): state, action, reward, next state, terminal, episode."""
     events = clean_events(spark, data_dir).withColumn("action", action_from_props(F.col("props")))
     events = events.where(F.col("event_type").isNotNull() & F.col("action").isNotNull())
-    numbered = number_within(events.select("event_id", "user_id", "ts", "event_type", "value", "action"),
-                             ["user_id"], ["ts", "event_id"], "k")
-    paired = lag_by_index(numbered, ["user_id"], "k",
-                          {"event_type": "next_state", "value": "reward"}, offset=1)
-    paired = paired.where(F.col("next_state").isNotNull())
-    paired = paired.withColumn("terminal", F.col("next_state") == F.lit(GOAL_EVENT)) \
-                   .withColumn("_term", F.col("terminal").cast("long"))
-    counted = running_sum(paired, ["user_id"], ["k"], "_term", "_terms")
-    return counted.select("event_id", "user_id", (F.col("_terms") - F.col("_term")).alias("episode"),
-                          (F.col("k") - 1).alias("t"), F.col("event_type").alias("state"), "action",
-                          "reward", "next_state", "terminal")
+    goal = (F.col("event_type") == GOAL_EVENT).cast("long")
+    steps = scan(events.select("event_id", "user_id", "ts", F.col("event_type").alias("state"), "value", "action", goal.alias("goal")),
+                 "user_id", ["ts", "event_id"], Wanted(later_sums={"episode": "goal"}, following={"next_state": "state", "reward": "value"}))
+    return steps.where("next_state is not null").select(
+        "event_id", "user_id", "episode", (F.col("k") - 1).alias("t"), "state", "action", "reward", "next_state",
+        (F.col("next_state") == GOAL_EVENT).alias("terminal"))
 
 
 def event_transition_model(spark: SparkSession, data_dir: str) -> DataFrame:

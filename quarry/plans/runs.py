@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import last_non_null, number_within, trailing_window
+from quarry.operators.ordering import number_within, trailing_window
+from quarry.operators.scans import Wanted, scan
 from quarry.session import completed_versions, work_path
 from quarry.sources.tables import SCHEMAS, read_table
 from quarry.streaming.logs import log_stream
@@ -145,13 +146,9 @@ def run_settings_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_metrics(spark: SparkSession, data_dir: str, window: int = 100) -> DataFrame:
     """Per run and step: means over the last ``window`` steps and the latest learning rate."""
     steps = upserted_metrics(spark, data_dir)
-    numbered = number_within(steps, ["run_id"], ["step"], "_k")
-    rolled = trailing_window(numbered, ["run_id"], "_k", window, lambda win: {
-        "avg_loss": F.avg("loss").over(win), "avg_reward": F.avg("reward").over(win),
-        "avg_step_seconds": F.avg("step_seconds").over(win)})
-    with_lr = last_non_null(rolled, ["run_id"], "_k", "lr", "_lr")
-    return with_lr.select("run_id", "step", "avg_loss", "avg_reward", "avg_step_seconds",
-                          F.col("_lr").alias("lr"))
+    means = {f"avg_{c}": c for c in ("loss", "reward", "step_seconds")}
+    rolled = scan(steps.drop("logged_at"), "run_id", ["step"], Wanted(latest={"rate": "lr"}, means=means, window=window))
+    return rolled.select("run_id", "step", *means, F.col("rate").alias("lr"))
 
 
 def reward_moving_average(spark: SparkSession, data_dir: str, w: int = 30) -> DataFrame:
