@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.blocks import RowBlocks
 from quarry.functions.random import uniform
+from quarry.operators.ordering import number_within
 from quarry.session import ship_code, work_path
 from quarry.sources import models
 from quarry.sources.tables import read_table
@@ -92,6 +94,17 @@ def pole_sample_actions(spark: SparkSession, data_dir: str, seed: int = 11) -> D
                          F.log(F.element_at("probs", F.col("action") + 1)).alias("log_prob"))
 
 
+def discounted_returns(rewards: np.ndarray, gamma: float, block: int = 64) -> np.ndarray:
+    """G_t = r_t + γ·G_{t+1} for one episode: blocks by a matrix product, then the carry between them."""
+    rows = np.append(rewards, np.zeros(-len(rewards) % block)).reshape(-1, block)
+    ahead = np.arange(block)[:, None] - np.arange(block)
+    found = rows @ np.where(ahead >= 0, gamma ** np.maximum(ahead, 0.0), 0.0)
+    carry = gamma ** np.arange(block, 0.0, -1)
+    for k in range(len(found) - 2, -1, -1):
+        found[k] += carry * found[k + 1, 0]
+    return found.ravel()[:len(rewards)]
+
+
 def _returns_schema() -> T.StructType:
     return T.StructType([T.StructField("episode_id", T.LongType()), T.StructField("t", T.LongType()),
                          T.StructField("g", T.DoubleType()), T.StructField("normalised", T.DoubleType())])
@@ -106,12 +119,7 @@ def returns_to_go(steps: DataFrame, gamma: float = GAMMA, eps: float = NORM_EPS)
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("t")
-        r = pdf["reward"].fillna(0.0).to_numpy(dtype=float)
-        g = np.empty_like(r)
-        acc = 0.0
-        for i in range(len(r) - 1, -1, -1):
-            acc = r[i] + gamma * acc
-            g[i] = acc
+        g = discounted_returns(pdf["reward"].fillna(0.0).to_numpy(dtype=float), gamma)
         norm = (g - g.mean()) / (g.std() + eps)
         return pd.DataFrame({"episode_id": pdf["episode_id"].to_numpy(), "t": pdf["t"].to_numpy(),
                              "g": g, "normalised": norm})
@@ -224,6 +232,89 @@ def pole_policy_pretrain(spark: SparkSession, data_dir: str, updates: int = 1000
     return spark.createDataFrame(log, "step int, loss double, agreement double")
 
 
+UPDATES = "run_id long, step int, episode_id long, loss double, reward double, state array<double>"
+
+
+def _flat(weights: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([weights[n].ravel() for n in POLICY_ARRAYS])
+
+
+def _named(flat: np.ndarray, shapes: dict[str, tuple]) -> dict[str, np.ndarray]:
+    ends = np.cumsum([int(np.prod(s)) for s in shapes.values()])
+    return {n: part.reshape(shape) for (n, shape), part in zip(shapes.items(), np.split(flat, ends[:-1]))}
+
+
+def replay_episodes(steps: pa.Table, state: np.ndarray, shapes: dict[str, tuple], gamma: float) -> list[tuple]:
+    """One policy-gradient update for each episode, in order, as rows of ``UPDATES``.
+
+    ``state`` holds the weights and both moments.  The last row carries it on.
+    """
+    weights, m, v = np.split(state, 3)
+    steps = steps.sort_by([("update", "ascending"), ("t", "ascending")])
+    obs = np.array(steps.column("obs").to_pylist(), dtype=float)
+    update, action, reward = (steps.column(c).to_numpy() for c in ("update", "action", "reward"))
+    first = np.flatnonzero(np.append(True, update[1:] != update[:-1]))
+    rows = []
+    for lo, hi in zip(first, np.append(first[1:], len(update))):
+        k = int(update[lo])
+        block = {"obs": obs[lo:hi], "action": action[lo:hi], "g": discounted_returns(reward[lo:hi], gamma)}
+        total = _gradient_block(_named(weights, shapes))(block)
+        m = ADAM["beta1"] * m + (1 - ADAM["beta1"]) * total[2:]
+        v = ADAM["beta2"] * v + (1 - ADAM["beta2"]) * total[2:] ** 2
+        weights = weights - ADAM["lr"] * m / (1 - ADAM["beta1"] ** k) / (np.sqrt(v / (1 - ADAM["beta2"] ** k)) + ADAM["eps"])
+        rows.append((steps.column("run_id")[0].as_py(), k, steps.column("episode_id")[int(lo)].as_py(), float(total[0]), float(reward[lo:hi].sum()), None))
+    return rows[:-1] + [(*rows[-1][:-1], np.concatenate([weights, m, v]).tolist())]
+
+
+def pole_policy_training(spark: SparkSession, data_dir: str, save_every: int = 100, gamma: float = GAMMA, out_dir: str | None = None) -> DataFrame:
+    """Train a policy for every learner on its logged episodes in order, with one update per episode.
+
+    Each learner starts from the given policy network; its episodes follow by
+    their earliest ``logged_at``, then by id.  Updates of a learner depend on
+    each other, so all learners advance together by ``save_every`` updates at
+    a time: a task holds that many episodes of one learner and its weights.
+    After each such round the weights are kept, which is also where a lost
+    executor's work begins again.  ``checkpoints`` in ``out_dir`` holds them as
+    a model table, ``final`` those after each learner's last episode.
+    """
+    ship_code(spark)
+    given = models.given_model(spark, data_dir, POLICY_MODEL)
+    shapes = {n: given[n].shape for n in POLICY_ARRAYS}
+    start = np.append(_flat(given), np.zeros(2 * _flat(given).size))
+    out_dir = out_dir or work_path(spark, "pole_policy_training")
+
+    steps = distinct_steps(spark, data_dir, ["run_id", "episode_id", "t", "obs", "action", "reward", "logged_at"])
+    episodes = steps.groupBy("run_id", "episode_id").agg(F.min("logged_at").alias("began"))
+    ordered = number_within(episodes, ["run_id"], ["began", "episode_id"], "update").select("run_id", "episode_id", "update")
+    steps.drop("logged_at").withColumn("reward", F.coalesce("reward", F.lit(0.0))).join(ordered, ["run_id", "episode_id"]) \
+         .withColumn("round", F.floor((F.col("update") - 1) / save_every)).write.partitionBy("round").parquet(f"{out_dir}/episodes")
+    steps = spark.read.parquet(f"{out_dir}/episodes")
+
+    def advance(key, mine, known):
+        state = np.array(known.column("state")[0].as_py()) if known.num_rows else start
+        rows = replay_episodes(mine, state, shapes, gamma) if mine.num_rows else []
+        types = (pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.float64()))
+        columns = zip(*rows) if rows else [()] * len(types)
+        return pa.table([pa.array(c, kind) for c, kind in zip(columns, types)], [f.split()[0] for f in UPDATES.split(", ")])
+
+    state = spark.createDataFrame([], UPDATES)
+    rounds = (steps.agg(F.max("round")).first()[0] or 0) + 1
+    for number in range(rounds):
+        path = f"{out_dir}/updates/round={number}"
+        steps.where(F.col("round") == number).groupBy("run_id").cogroup(state.groupBy("run_id")).applyInArrow(advance, UPDATES).write.parquet(path)
+        state = spark.read.schema(UPDATES).parquet(path).where("state is not null")
+
+    log = spark.read.schema(UPDATES).parquet(*[f"{out_dir}/updates/round={number}" for number in range(rounds)])
+    ends = np.cumsum([0, *[int(np.prod(s)) for s in shapes.values()]]).tolist()
+    arrays = F.inline(F.array(*[F.struct(F.lit(n).alias("name"), F.array(*map(F.lit, shape)).alias("shape"), F.slice("state", lo + 1, hi - lo).alias("values"))
+                                for (n, shape), lo, hi in zip(shapes.items(), ends, ends[1:])]))
+    kept = log.where("state is not null")
+    last = kept.groupBy("run_id").agg(F.max_by("state", "step").alias("state"))
+    kept.where(F.col("step") % save_every == 0).select(F.format_string(f"{POLICY_MODEL}/%d/%d", "run_id", "step").alias("model"), arrays).write.parquet(f"{out_dir}/checkpoints")
+    last.select(F.format_string(f"{POLICY_MODEL}/%d", "run_id").alias("model"), arrays).write.parquet(f"{out_dir}/final")
+    return log.drop("state")
+
+
 # ------------------------------------------ expected-result SQL (DuckDB dialect)
 
 _POLE_STEPS_SQL = """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators.ordering import number_within, trailing_window
 from quarry.operators.scans import Wanted, scan
 from quarry.session import completed_versions, work_path
+from quarry.sources.keyed_table import KeyedTable
 from quarry.sources.tables import SCHEMAS, read_table
 from quarry.streaming.logs import log_stream
 
@@ -38,24 +39,17 @@ def upserted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_train_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the metric log into a table keyed by (run_id, step); the latest version wins.
 
-    A checkpointed stream reads only files that are new since the last run.
-    Each micro-batch adds its own latest versions to the table, and readers
-    take the latest over all of them, so loading files in another order, or
-    again after a stop, gives the same table.
+    A checkpointed stream reads only files that are new since the last run,
+    and each micro-batch is merged once, also after a stop.  Steps of a run
+    that follow each other lie together, so new ones rewrite little.
     """
     out_dir = out_dir or work_path(spark, "train_metrics")
-    table, keys = f"{out_dir}/table", ["run_id", "step"]
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        latest_versions(batch, keys, "logged_at", METRIC_COLUMNS).write.mode("overwrite").parquet(f"{table}/{batch_id}")
-
-    query = (log_stream(spark, data_dir, "train_metrics").writeStream.foreachBatch(add)
+    table = KeyedTable(spark, f"{out_dir}/table", SCHEMAS["train_metrics"], ["run_id", "step"], "logged_at",
+                       bucket="struct(run_id, step div 100000)")
+    query = (log_stream(spark, data_dir, "train_metrics").writeStream.foreachBatch(table.merge)
              .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    parts = [f"{table}/{v}" for v in completed_versions(spark, table)]
-    schema = SCHEMAS["train_metrics"]
-    rows = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
-    return latest_versions(rows, keys, "logged_at", METRIC_COLUMNS)
+    return table.read()
 
 
 def merge_latest(spark: SparkSession, new_rows: DataFrame, table_path: str, keys: list[str],

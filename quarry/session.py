@@ -114,6 +114,15 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         out.close()
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a file another name in one step; False where that name is taken."""
+    fs, hpath = _fs(spark, target)
+    if fs.exists(hpath):
+        return False
+    fs.mkdirs(hpath.getParent())
+    return bool(fs.rename(_fs(spark, source)[1], hpath))
+
+
 def ship_code(spark: SparkSession) -> None:
     """Make the quarry package importable by Python workers (once per context).
 
