@@ -13,13 +13,13 @@ Scale notes:
   then cost milliseconds each instead of one Spark job each.
 * Exact Q-learning depends on the order of updates, so each learner's steps
   are numbered, written by chunk, and replayed chunk after chunk; learners run
-  in parallel.  The order-free synchronous variant works on the aggregated
-  edge table.
+  in parallel.  The order-free synchronous variant sweeps over blocks of the
+  aggregated edge table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import json
 
@@ -29,8 +29,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.blocks import RowBlocks
 from quarry.operators.ordering import number_within
-from quarry.session import list_names, ship_code, work_path
+from quarry.session import checkpoint_root, list_names, ship_code, work_path
 
 ACTIONS = (0, 1, 2)
 
@@ -360,50 +361,37 @@ def sync_q_sweeps(steps: DataFrame, sweeps: int = 50, gamma: float = 0.999, alph
     """Order-free Q-learning: every sweep moves each Q(s,a) by α·mean TD error.
 
     Steps are first reduced to (state, action, next_state, terminal) with a
-    count and a reward sum, which is all a sweep needs; that table is bounded
-    by the state space squared times the actions, not by the log.  The sweeps
-    then run on it inside one task.
+    count and a reward sum, which is all a sweep needs.  These edges stay on
+    the executors in blocks of bounded size; a sweep sends them the Q vector
+    and adds up their shares of the targets.  The driver holds one number for
+    each observed state and action.
     """
-    ship_code(steps.sparkSession)
-    edges = (steps.groupBy("state", "action", "next_state", "terminal")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.sum(F.coalesce(F.col("reward"), F.lit(0.0))).alias("r_sum"))
-             .withColumn("_one", F.lit(1)))
-    state_type = state_type or steps.schema["state"].dataType
-    schema = T.StructType([T.StructField("state", state_type), T.StructField("action", T.IntegerType()),
-                           T.StructField("q", T.DoubleType()), T.StructField("n", T.LongType())])
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        src = [_key(s) for s in pdf["state"]]
-        dst = [_key(s) for s in pdf["next_state"]]
-        acts = pdf["action"].astype(int).to_numpy()
-        pairs: dict = {}
-        for s, a in zip(src, acts):
-            pairs.setdefault((s, a), len(pairs))
-        pi = np.fromiter((pairs[(s, a)] for s, a in zip(src, acts)), dtype=np.int64, count=len(src))
-        n = pdf["n"].to_numpy(dtype=float)
-        r_sum = pdf["r_sum"].to_numpy(dtype=float)
-        live = ~pdf["terminal"].fillna(False).astype(bool).to_numpy()
-        n_pair = np.bincount(pi, weights=n, minlength=len(pairs))
-        r_pair = np.bincount(pi, weights=r_sum, minlength=len(pairs))
-        # For every next state, the pair indexes of its actions (absent = -1, value 0).
-        lookup = np.full((len(dst), len(actions)), -1, dtype=np.int64)
-        for j, s2 in enumerate(dst):
-            for k, b in enumerate(actions):
-                lookup[j, k] = pairs.get((s2, b), -1)
-        q = np.zeros(len(pairs))
-        for _ in range(sweeps):
-            qe = np.append(q, 0.0)  # index -1 reads the trailing 0
-            best_next = qe[lookup].max(axis=1)
-            target_sum = r_pair + gamma * np.bincount(pi, weights=n * live * best_next,
-                                                      minlength=len(pairs))
-            q = q + alpha * (target_sum / n_pair - q)
-        keys = list(pairs)
-        return pd.DataFrame({"state": [_unkey(k[0]) for k in keys],
-                             "action": np.array([k[1] for k in keys], dtype=np.int32),
-                             "q": q, "n": n_pair.astype(np.int64)})
-
-    return edges.groupBy("_one").applyInPandas(solve, schema)
+    spark = steps.sparkSession
+    checkpoint_root(spark)
+    edges = steps.groupBy("state", "action", "next_state", "terminal").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce(F.col("reward"), F.lit(0.0))).alias("r_sum")).checkpoint()
+    pairs = edges.groupBy("state", "action").agg(F.sum("n").alias("n"), F.sum("r_sum").alias("r_sum")).collect()
+    fields = [T.StructField("state", state_type or steps.schema["state"].dataType), T.StructField("action", T.IntegerType())]
+    index = spark.createDataFrame([(r["state"], r["action"], i) for i, r in enumerate(pairs)], T.StructType([*fields, T.StructField("pair", T.IntegerType())]))
+    # For every next state, the places of its actions; -1 reads the 0 behind the last one.
+    places = index.groupBy(F.col("state").alias("next_state")).agg(
+        F.array(*[F.coalesce(F.max(F.when(F.col("action") == a, F.col("pair"))), F.lit(-1)) for a in actions]).alias("next"))
+    going = edges.where(~F.coalesce("terminal", F.lit(False))).join(index, ["state", "action"]).join(places, "next_state").select("pair", "next", "n")
+    blocks = RowBlocks(going, {"pair": 0, "next": len(actions), "n": 0})
+    n, r_sum = (np.array([r[c] for r in pairs], dtype=float) for c in ("n", "r_sum"))
+    q = np.zeros(len(pairs))
+
+    def ahead(values: np.ndarray) -> Callable[[dict], np.ndarray]:
+        """Per pair, the summed values of the best next actions in a block."""
+        return lambda block: np.bincount(block["pair"].astype(int), weights=block["n"] * values[block["next"].astype(int)].max(axis=1), minlength=len(values) - 1)
+
+    try:
+        for _ in range(sweeps if pairs else 0):
+            q = q + alpha * ((r_sum + gamma * blocks.total(ahead(np.append(q, 0.0)), len(q))) / n - q)
+    finally:
+        blocks.release()
+    rows = [(r["state"], r["action"], float(value), r["n"]) for r, value in zip(pairs, q)]
+    return spark.createDataFrame(rows, T.StructType([*fields, T.StructField("q", T.DoubleType()), T.StructField("n", T.LongType())]))
 
 
 # ------------------------------------------------------------- policy trials

@@ -91,7 +91,7 @@ def embed_images(df: DataFrame, pixels_col: str, keep: list[str],
             out["embedding"] = list(np.vstack(parts))
             yield out
 
-    return df.select(*keep, pixels_col).mapInPandas(run, T.StructType(fields))
+    return df.select(*keep, *([] if pixels_col in keep else [pixels_col])).mapInPandas(run, T.StructType(fields))
 
 
 __all__ = ["embed_images", "encode", "seeded_weights"]

@@ -92,12 +92,42 @@ def final_loss(rows: DataFrame, width: int, beta: Sequence[float]) -> float:
     return float(tot[1] / tot[0])
 
 
-def logistic_optimum(rows: DataFrame, max_iter: int = 500) -> np.ndarray:
-    """Unpenalised cross-entropy minimiser (bias last) of weighted rows, by MLlib's L-BFGS."""
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector
-
-    data = rows.select(array_to_vector("x").alias("features"), F.col("y").alias("label"), "w")
-    model = LogisticRegression(regParam=0.0, standardization=False, maxIter=max_iter, tol=1e-12,
-                               weightCol="w", family="binomial").fit(data)
-    return np.append(model.coefficients.toArray(), model.intercept)
+def _curved_block(beta: np.ndarray):
+    """Rows, loss, gradient and second derivatives of a block at ``beta``."""
+    def fn(block):
+        x, y, w = np.column_stack([block["x"], np.ones(len(block["y"]))]), block["y"], block["w"]
+        z = x @ beta
+        p = 1 / (1 + np.exp(-np.clip(z, -700, 700)))
+        loss = (w * (np.logaddexp(0, z) - y * z)).sum()
+        return np.concatenate([[w.sum(), loss], x.T @ (w * (p - y)), ((x * (w * p * (1 - p))[:, None]).T @ x).ravel()])
+    return fn
+
+
+def logistic_optimum(rows: DataFrame, width: int, lam: float = 0.0, tol: float = 1e-10, max_passes: int = 15) -> np.ndarray:
+    """Coefficients (bias last) that minimise cross-entropy plus ``lam``·|β|² over weighted rows (x, y, w).
+
+    Newton steps: one pass over the rows gives loss, gradient and second
+    derivatives together, and a step that does not lower the loss is halved.
+    Columns that say the same share their weight.  Where the classes can be
+    told apart without error and ``lam`` is 0 there is no minimum, which is an
+    error after ``max_passes``, as is any slower descent.
+    """
+    blocks = RowBlocks(rows, {"x": width, "y": 0, "w": 0})
+    beta, step, best = np.zeros(width + 1), np.zeros(width + 1), np.inf
+    try:
+        for _ in range(max_passes):
+            total = blocks.total(_curved_block(beta + step), 2 + (width + 1) * (width + 2))
+            new = beta + step
+            loss = total[1] / total[0] + lam * new @ new
+            if loss > best + 1e-14 * abs(best):
+                step = step / 2
+                continue
+            beta, best = new, loss
+            slope = total[2:width + 3] / total[0] + 2 * lam * beta
+            curve = total[width + 3:].reshape(width + 1, -1) / total[0] + 2 * lam * np.eye(width + 1)
+            step = -np.linalg.pinv(curve, rcond=1e-12, hermitian=True) @ slope
+            if np.abs(slope).max() < tol:
+                return beta
+    finally:
+        blocks.release()
+    raise RuntimeError(f"no minimum found in {max_passes} passes; separable classes need a penalty")

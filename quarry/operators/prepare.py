@@ -18,6 +18,7 @@ from quarry.functions.random import uniform
 from quarry.operators.ordering import number_within, running_sum
 
 QUARTILES = (0.25, 0.5, 0.75)
+QUARTILE_NAMES = ("q25", "q50", "q75")
 
 
 def to_long_form(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -27,63 +28,33 @@ def to_long_form(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select(F.inline(F.array(*pairs)))
 
 
-def exact_quantiles(long_df: DataFrame, probs: Sequence[float] = QUARTILES) -> DataFrame:
-    """Exact quantiles per ``column`` with linear interpolation between order statistics.
+def profile(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """One row per column: count, mean, std (sample), min, exact q25, q50 and q75, max.
 
-    The value at probability p sits at position p·(count − 1) of the sorted
-    non-null values.  Values are first reduced to (column, value, count), then
-    ranked by a skew-proof running sum, so no task ever holds a whole column.
-    Returns (column, p, quantile).
+    Quartiles are interpolated between order statistics; nulls are skipped.
+    ``df`` is read once, into the number of rows for each value of a column.
+    Everything else follows from these counts, ranked by a running sum that
+    spreads a column over many tasks.  ``stored_profile`` is the approximate
+    form for tables that grow.
     """
-    counts = (long_df.where(F.col("value").isNotNull())
-              .groupBy("column", "value").agg(F.count(F.lit(1)).alias("c")))
-    ranked = running_sum(counts, ["column"], ["value"], "c", "cum")
-    ranked = ranked.withColumn("first_rank", F.col("cum") - F.col("c"))
-    totals = ranked.groupBy("column").agg(F.max("cum").alias("n"))
-    targets = (totals.crossJoin(F.broadcast(
-        long_df.sparkSession.createDataFrame([(float(p),) for p in probs], "p double")))
-        .withColumn("pos", F.col("p") * (F.col("n") - 1))
-        .withColumn("lo", F.floor("pos").cast("long"))
-        .withColumn("hi", F.ceil("pos").cast("long"))
-        .withColumn("frac", F.col("pos") - F.col("lo")))
-    # targets has (number of columns) x (number of probabilities) rows.
-    def value_at(rank_col: str, name: str) -> DataFrame:
-        t = F.broadcast(targets.select("column", "p", "frac", F.col(rank_col).alias("_rank")))
-        hit = (F.col("first_rank") <= F.col("_rank")) & (F.col("_rank") < F.col("cum"))
-        return ranked.join(t, "column").where(hit).select("column", "p", "frac",
-                                                          F.col("value").alias(name))
-
-    lo = value_at("lo", "v_lo")
-    hi = value_at("hi", "v_hi").select("column", "p", "v_hi")
-    both = lo.join(hi, ["column", "p"])
-    return both.select("column", "p",
-                       (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias("quantile"))
-
-
-def profile(df: DataFrame, columns: dict[str, Column], exact: bool = True,
-            accuracy: int = 10000) -> DataFrame:
-    """One row per column: count, mean, std (sample), min, q25, q50, q75, max.
-
-    ``exact=False`` uses ``percentile_approx`` (rank error about 1/accuracy of
-    the count), which needs one pass and bounded memory per group.
-    """
-    long_df = to_long_form(df, columns)
-    v = F.col("value")
-    stats = long_df.groupBy("column").agg(
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), F.max(v).alias("max"))
-    if exact:
-        q = exact_quantiles(long_df)
-        wide = q.groupBy("column").agg(*[
-            F.max(F.when(F.col("p") == F.lit(p), F.col("quantile"))).alias(name)
-            for p, name in zip(QUARTILES, ("q25", "q50", "q75"))])
-    else:
-        wide = (long_df.groupBy("column")
-                .agg(F.percentile_approx(v, list(QUARTILES), accuracy).alias("qs"))
-                .select("column", *[F.col("qs")[i].alias(name)
-                                    for i, name in enumerate(("q25", "q50", "q75"))]))
-    out = stats.join(wide, "column", "left")
-    return out.select("column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
+    counts = to_long_form(df, columns).where("value is not null").groupBy("column", "value").agg(F.count(F.lit(1)).alias("c"))
+    ranked = running_sum(counts, ["column"], ["value"], "c", "upto")
+    totals = ranked.groupBy("column").agg(F.max("upto").alias("count"), (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean"))
+    v, n = F.col("value"), F.col("count")
+    holds = lambda rank: F.max(F.when((F.col("upto") - F.col("c") <= rank) & (rank < F.col("upto")), v))
+
+    def quantile(p: float) -> Column:
+        place = F.lit(p) * (n - 1)
+        low, high = holds(F.floor(place)), holds(F.ceil(place))
+        return low + (high - low) * F.max(place - F.floor(place))
+
+    # One row of totals for each column of the profile.
+    found = ranked.join(F.broadcast(totals), "column").groupBy("column").agg(
+        F.max("count").alias("count"), F.max("mean").alias("mean"),
+        F.sqrt(F.try_divide(F.sum(F.col("c") * (v - F.col("mean")) ** 2), F.max(n) - 1)).alias("std"),
+        F.min(v).alias("min"), *[quantile(p).alias(name) for p, name in zip(QUARTILES, QUARTILE_NAMES)], F.max(v).alias("max"))
+    names = df.sparkSession.createDataFrame([(name,) for name in columns], "column string")
+    return names.join(found, "column", "left").withColumn("count", F.coalesce("count", F.lit(0)))
 
 
 def log_target(x: Column) -> Column:

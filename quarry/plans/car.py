@@ -189,6 +189,31 @@ def car_agent_trial(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return decisions.try_policies(steps, spark.read.parquet(f"{out_dir}/policies"), "run_id", "agent")
 
 
+def car_policy_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Try on every learner's steps a policy planned from those of other learners only.
+
+    Learners are dealt into folds by their id.  Each fold is judged by a plan
+    on the pooled steps of all others.  Counts are taken once per fold and
+    then shared, so the log is read once, not once for each plan.
+    """
+    steps = transitions(spark, data_dir).withColumn("fold", F.pmod("run_id", F.lit(folds)).cast("int")).checkpoint()
+    edge = ["state", "action", "next_state"]
+    counts = steps.groupBy("fold", *edge).agg(F.count(F.lit(1)).alias("n"), F.sum("reward").alias("total"))
+    others = F.explode(F.array_except(F.array(*map(F.lit, range(folds))), F.array("fold"))).alias("judged")
+    pooled = counts.select(others, *edge, "n", "total").groupBy("judged", *edge).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("judged", "state", "action"))
+    model = pooled.select(F.col("judged").alias("fold"), *edge, share.alias("prob"), (F.col("total") / F.col("n")).alias("reward"))
+    out_dir = out_dir or work_path(spark, "car_policy_cross_validation")
+    decisions.value_iteration(model, ["fold"], STATE_TYPE, GAMMA, 0.001).select("fold", "state", "action").write.parquet(f"{out_dir}/policies")
+
+    policy = spark.read.parquet(f"{out_dir}/policies")
+    asked = steps.select("run_id", "fold", "state").distinct().join(policy, ["fold", "state"], "left")
+    sizes = {r["fold"]: r["count"] for r in steps.groupBy("fold").count().collect()}
+    n_train = F.element_at(F.array(*[F.lit(sum(sizes.values()) - sizes.get(f, 0)).cast("long") for f in range(folds)]), F.col("fold") + 1)
+    return decisions.try_policies(steps, asked, "run_id", "fold").select(
+        "run_id", "fold", n_train.alias("n_train"), "win_rate", "stuck_rate", "mean_return")
+
+
 def car_discount_search(spark: SparkSession, data_dir: str, max_sweeps: int = 10_000) -> DataFrame:
     """Per learner and discount: whether planning converges, and how the policy does when tried.
 

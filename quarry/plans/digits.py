@@ -206,17 +206,17 @@ def _components_frame(spark, model: mixture.Mixture, extra: dict | None = None,
     return spark.createDataFrame(rows, schema)
 
 
-def fit_digit_mixture(coords: DataFrame, rounds: int = EM_ROUNDS, seed: int = SEED
+def fit_digit_mixture(coords: DataFrame, rounds: int = EM_ROUNDS, seed: int = SEED, dim: int = DIM
                       ) -> tuple[mixture.Mixture, float]:
     """k-means start, per-cluster initial parameters, then exactly ``rounds`` EM rounds."""
-    blocks = RowBlocks(coords, {"coords": DIM})
+    blocks = RowBlocks(coords, {"coords": dim})
     try:
         centres = kmeans_centres(coords, blocks, K, seed)
-        labelled = map_vectors(coords, "coords", DIM, ["image_id"],
+        labelled = map_vectors(coords, "coords", dim, ["image_id"],
                                {"cluster": T.IntegerType(), "centre": DOUBLES}, mixture.label_of(centres))
         labelled = labelled.join(coords.select("image_id", "coords"), "image_id")
-        start_rows = mixture.init_from_labels(labelled, "coords", "cluster", DIM).collect()
-        start = mixture.mixture_of(start_rows, DIM)
+        start_rows = mixture.init_from_labels(labelled, "coords", "cluster", dim).collect()
+        start = mixture.mixture_of(start_rows, dim)
         # A one-row cluster has no sample covariance: count it as singular (zero).
         start = mixture.regularised(start)
         return mixture.fit_mixture(blocks, "coords", start, rounds)
@@ -367,3 +367,32 @@ def digit_encoder_embed(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(encoder_weights(spark, data_dir))
     return embed_images(encoded_images(spark, data_dir), "image1D", ["image_id", "label", "split"],
                         lambda: shared.value, side=SIDE)
+
+
+def digit_embedding_clusters(spark: SparkSession, data_dir: str, rounds: int = 300, out_dir: str | None = None) -> DataFrame:
+    """Ten clusters of the encoder's embeddings, judged on the raw pixels of held-out images.
+
+    The mixture is fitted to the training images and saved as a model table;
+    test images are assigned from the saved one.  ``score`` is the
+    Davies-Bouldin score of the test images' pixels by component, null with
+    fewer than two components in use.
+    """
+    shared = spark.sparkContext.broadcast(encoder_weights(spark, data_dir))
+    rows = embed_images(encoded_images(spark, data_dir), "image1D", ["image_id", "split", "image1D"], lambda: shared.value, side=SIDE) \
+        .withColumnRenamed("embedding", "coords").checkpoint()
+    fitted, _ = fit_digit_mixture(rows.where("split = 'train'").select("image_id", "coords"), rounds, dim=2)
+    path = f"{out_dir or work_path(spark, 'digit_embedding_clusters')}/model"
+    models.save_model_table(models.model_frame(spark, "digit_embedding_clusters", {
+        "weights": fitted.weights, "means": fitted.means, "covariances": fitted.covs}), path)
+    saved = models.arrays_of(models.load_model_table(spark, path, "digit_embedding_clusters"), "digit_embedding_clusters")
+    model = mixture.Mixture(saved["weights"], saved["means"], saved["covariances"])
+
+    def assign(x: np.ndarray) -> dict:
+        return {"component": np.argmax(mixture.log_densities(x, model) + np.log(np.maximum(model.weights, 1e-300)), axis=1).astype(np.int32)}
+
+    test = map_vectors(rows.where("split = 'test'"), "coords", 2, ["image1D"], {"component": T.IntegerType()}, assign) \
+        .select("component", as_doubles("image1D").alias("x")).checkpoint()
+    counts = test.groupBy("component").agg(F.count(F.lit(1)).alias("n_test"))
+    score = davies_bouldin_of(test, "x", PIXELS, "component")[1] if counts.count() > 1 else None
+    return _components_frame(spark, model).join(counts, "component", "left").select(
+        "component", "weight", "mean", "covariance", F.coalesce("n_test", F.lit(0)).alias("n_test"), F.lit(score).cast("double").alias("score"))

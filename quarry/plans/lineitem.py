@@ -76,7 +76,7 @@ def lineitem_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "lineitem")
     cols = {c: F.col(c) for c in FEATURES}
     cols["charge"] = net_charge()
-    return profile(lines, cols, exact=True)
+    return profile(lines, cols)
 
 
 # Expected-result SQL (DuckDB dialect) for the profile job, over the ``lineitem`` table.

@@ -20,11 +20,13 @@ from quarry.operators import linear, logistic
 from quarry.operators.minibatches import batch_sizes, deal_rows, descend_in_batches
 from quarry.operators.prepare import (hash_split, minmax_scale, profile, standard_scale,
                                       threshold_label)
-from quarry.session import work_path
+from quarry.operators.sketches import PART, profile_part, stored_profile
+from quarry.session import completed_versions, work_path
 from quarry.sources import models
 from quarry.sources.kernel_timings import (ROW_KEY, distinct_runs, ingest_kernel_timings,
                                            load_clean_timings)
 from quarry.sources.tables import KERNEL_PARAMS, read_table
+from quarry.streaming.logs import log_stream
 
 SLOW_THRESHOLD = 4.347130011700828
 SPLIT_SHARES = [("train", 0.8), ("validation", 0.1), ("test", 0.1)]
@@ -44,14 +46,25 @@ def runtime_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max per column."""
     raw = read_table(spark, data_dir, "kernel_timings")
     cols = {c: F.col(c) for c in KERNEL_PARAMS + ["Run_time"]}
-    return profile(raw, cols, exact=True)
+    return profile(raw, cols)
 
 
-def runtime_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``runtime_profile`` with approximate quartiles (one pass, bounded memory)."""
-    raw = read_table(spark, data_dir, "kernel_timings")
-    cols = {c: F.col(c) for c in KERNEL_PARAMS + ["Run_time"]}
-    return profile(raw, cols, exact=False)
+def runtime_profile_approx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """As ``runtime_profile`` with approximate quartiles, from summaries kept in ``out_dir``.
+
+    Called again with the same folder, only files that are new are read.
+    """
+    out_dir = out_dir or work_path(spark, "runtime_profile")
+    columns = {c: F.col(c) for c in KERNEL_PARAMS + ["Run_time"]}
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        profile_part(batch, columns).write.mode("overwrite").parquet(f"{out_dir}/parts/{batch_id}")
+
+    query = (log_stream(spark, data_dir, "kernel_timings").writeStream.foreachBatch(add)
+             .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    parts = [f"{out_dir}/parts/{part}" for part in completed_versions(spark, f"{out_dir}/parts")]
+    return stored_profile(spark.read.schema(PART).parquet(*parts) if parts else spark.createDataFrame([], PART))
 
 
 def runtime_log_target(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,7 +171,7 @@ def test_jobs_near_exact_minimisers(spark, mid_dir):
     assert job["mean_prediction"] == pytest.approx(best["mean_prediction"], abs=0.05)
 
     labelled = train.withColumn("label", runtime.threshold_label(F.col("log_run_time"), runtime.SLOW_THRESHOLD))
-    beta = logistic.logistic_optimum(logistic.weighted_rows(labelled, x, F.col("label")))
+    beta = logistic.logistic_optimum(logistic.weighted_rows(labelled, x, F.col("label")), len(x))
     pred = (logistic.logistic_probability(x, beta) > 0.5).cast("int")
     labels = runtime.threshold_label(F.col("log_run_time"), runtime.SLOW_THRESHOLD)
     acc = test.agg(F.avg((pred == labels).cast("double"))).first()[0]
