@@ -58,11 +58,12 @@ def _bce_block(beta: np.ndarray, lam: float):
 
 
 def fit_logistic(rows: DataFrame, width: int, beta0: Sequence[float], rates: Sequence[float],
-                 lam: float = 0.0, tol: float = 1e-6) -> list[dict]:
+                 lam: float = 0.0, tol: float = 1e-6) -> tuple[list[dict], float]:
     """Full-batch descent β −= lr·∇ on weighted rows (x, y, w).
 
     Stops after the update of a step whose loss is below ``tol``.  Returns
-    one entry per step: step, lr, loss before the update, beta after it.
+    one entry per step (step, lr, loss before the update, beta after it) and
+    the loss after the last update.
     """
     blocks = RowBlocks(rows, {"x": width, "y": 0, "w": 0})
     beta = np.asarray(beta0, dtype=float).copy()
@@ -77,19 +78,10 @@ def fit_logistic(rows: DataFrame, width: int, beta0: Sequence[float], rates: Seq
             log.append({"step": step, "lr": lr, "loss": float(loss), "beta": beta.copy()})
             if loss < tol:
                 break
+        tot = blocks.total(_bce_block(beta, lam), width + 3)
     finally:
         blocks.release()
-    return log
-
-
-def final_loss(rows: DataFrame, width: int, beta: Sequence[float]) -> float:
-    """Cross-entropy of weighted rows at ``beta``."""
-    blocks = RowBlocks(rows, {"x": width, "y": 0, "w": 0})
-    try:
-        tot = blocks.total(_bce_block(np.asarray(beta, dtype=float), 0.0), width + 3)
-    finally:
-        blocks.release()
-    return float(tot[1] / tot[0])
+    return log, float(tot[1] / tot[0])
 
 
 def _curved_block(beta: np.ndarray):

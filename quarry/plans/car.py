@@ -320,15 +320,18 @@ def car_episode_check(spark: SparkSession, data_dir: str, cap: int = STEP_CAP) -
                           & (F.col("early_terminal") == 0))
 
 
-def car_epsilon_greedy(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
-    """Per step: exploration probability on the learner's schedule and the epsilon-greedy action."""
+def car_epsilon_greedy(spark: SparkSession, data_dir: str, seed: int = 7, explore_until: int = 20_000) -> DataFrame:
+    """Per step: exploration probability on the learner's schedule and the epsilon-greedy action.
+
+    A learner always explores before its step ``explore_until``.
+    """
     steps = transitions(spark, data_dir)
     numbered = number_within(steps, ["run_id"], ["seq", "episode_id", "t"], "n")
     model = decisions.transition_model(steps, ["run_id"])
     policy = decisions.value_iteration(model, ["run_id"], STATE_TYPE, GAMMA, 0.001) \
         .select("run_id", "state", F.col("action").alias("_policy"))
     joined = numbered.join(policy, ["run_id", "state"], "left")
-    eps = decisions.epsilon_schedule(F.col("n"))
+    eps = decisions.epsilon_schedule(F.col("n"), explore_until)
     explore = uniform(seed, F.lit(0), F.col("episode_id"), F.col("t")) < eps
     random_action = F.floor(uniform(seed, F.lit(1), F.col("episode_id"), F.col("t")) * 3).cast("int")
     action = F.when(explore | F.col("_policy").isNull(), random_action).otherwise(F.col("_policy"))

@@ -48,8 +48,11 @@ def lineitem_charge_regression(spark: SparkSession, data_dir: str, steps: int =
     log = linear.descend([mom] * steps, np.zeros(len(x)), 0.0, 0.0, [lr] * steps)
     w, b = log[-1]["w"], log[-1]["b"]
     pred = linear.linear_predict(x, w, b)
-    out = rows.where(F.col("split") == "test").agg(*linear.regression_metrics(pred, F.col("y")))
-    return out.select("n", "mse", "r2", "mean_prediction", "relative_error")
+    out = rows.where(F.col("split") == "test").agg(*linear.regression_metrics(pred, F.col("y"))) \
+              .select("n", "mse", "r2", "mean_prediction", "relative_error")
+    found = out.collect()
+    rows.unpersist()
+    return spark.createDataFrame(found, out.schema)
 
 
 def lineitem_charge_classification(spark: SparkSession, data_dir: str, steps: int = 1000,
@@ -61,9 +64,8 @@ def lineitem_charge_classification(spark: SparkSession, data_dir: str, steps: in
     x = [F.col(f"{c}_x") for c in FEATURES]
     train = logistic.weighted_rows(rows.where(F.col("split") == "train"), x, F.col("label"))
     rates = step_decay(10.0, 0.99, 5, 0.1, steps)
-    log = logistic.fit_logistic(train, len(x), np.zeros(len(x) + 1), rates, lam=0.0, tol=1e-6)
+    log, loss = logistic.fit_logistic(train, len(x), np.zeros(len(x) + 1), rates, lam=0.0, tol=1e-6)
     beta = log[-1]["beta"]
-    loss = logistic.final_loss(train, len(x), beta)
     pred = (logistic.logistic_probability(x, beta) > F.lit(0.5)).cast("int")
     test = rows.where(F.col("split") == "test")
     return test.agg(F.count(F.lit(1)).alias("n_test"),

@@ -323,7 +323,7 @@ def runtime_logistic_fit(spark: SparkSession, data_dir: str, steps: int = 1000,
     rows, x, beta0 = _logistic_inputs(spark, data_dir)
     weighted = logistic.weighted_rows(rows, x, F.col("label"))
     rates = step_decay(10.0, 0.99, 5, 0.1, steps)
-    log = logistic.fit_logistic(weighted, len(x), beta0, rates, lam=0.0, tol=1e-6)
+    log, _ = logistic.fit_logistic(weighted, len(x), beta0, rates, lam=0.0, tol=1e-6)
     out_dir = out_dir or work_path(spark, "runtime_logistic_fit")
     models.save_model_table(models.model_frame(spark, "runtime_logistic",
                                                {"beta": log[-1]["beta"]}), f"{out_dir}/model")
@@ -347,14 +347,13 @@ def runtime_classification_job(spark: SparkSession, data_dir: str, steps: int =
     train = splits.where(F.col("split").isin("train", "validation"))
     weighted = logistic.weighted_rows(train, x, F.col("label"))
     rates = step_decay(10.0, 0.99, 5, 0.1, steps)
-    log = logistic.fit_logistic(weighted, len(x), np.zeros(len(x) + 1), rates, lam=0.0, tol=1e-6)
+    log, loss = logistic.fit_logistic(weighted, len(x), np.zeros(len(x) + 1), rates, lam=0.0, tol=1e-6)
     beta = log[-1]["beta"]
     models.save_model_table(models.model_frame(spark, "runtime_logistic", {"beta": beta}),
                             f"{out_dir}/model")
     spark.createDataFrame([(e["step"], e["lr"], e["loss"]) for e in log],
                           "step int, lr double, loss double") \
         .write.mode("overwrite").parquet(f"{out_dir}/loss")
-    loss = logistic.final_loss(weighted, len(x), beta)
     test = splits.where(F.col("split") == "test")
     pred = (logistic.logistic_probability(x, beta) > F.lit(0.5)).cast("int")
     return test.agg(F.count(F.lit(1)).alias("n_test"),

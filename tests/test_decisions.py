@@ -153,6 +153,19 @@ def test_epsilon_greedy_follows_policy(spark, data_root):
     assert out.explored.mean() == pytest.approx(1.0)
 
 
+def test_epsilon_greedy_takes_the_planned_action_unless_it_explores(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    out = car.car_epsilon_greedy(spark, data_dir, explore_until=20).toPandas()
+    late = out[out.n >= 20]
+    assert (late.epsilon == 0.15).all() and 0.05 < late.explored.mean() < 0.25
+    steps = car.transitions(spark, data_dir).toPandas().set_index(["episode_id", "t"])
+    plan = {(r.run_id, tuple(r.state)): r.action for r in car.car_value_iteration(spark, data_dir).toPandas().itertuples()}
+    for r in late[~late.explored].itertuples():
+        step = steps.loc[(r.episode_id, r.t)]
+        assert r.action == plan[step.run_id, tuple(step.state)]
+    assert late[late.explored].action.nunique() == 3
+
+
 def test_model_based_policy_snapshots(spark, data_root):
     out = car.car_model_based_policy(spark, f"{data_root}/sf0.01", every=500).toPandas()
     steps = duck("WITH " + car._STEPS_SQL + " SELECT run_id, count(*) AS n FROM tr GROUP BY 1",
