@@ -49,7 +49,8 @@ WORD = re.compile(r"[^\W\d_]+")
 SHORT, LONG = 70, 140  # characters
 RUNNING = 500  # characters of running text that outweigh an element's name
 FEW_LINKS, ENOUGH_WORDS = 0.33, 0.15  # shares of characters in links and of function words
-DEEPEST = 8  # named elements around a main text, one in another
+SENTENCE = re.compile(r"""[^\W\d_]["'”»’)]*(?:[.!?…](?=\s|$)|[。！？।])""")  # a sentence's end, in any language
+DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")  # characters that say as much as three letters
 
 
 @lru_cache(maxsize=4096)
@@ -68,7 +69,7 @@ def _named(tag: str, attributes: str) -> str:
 def _blocks(page: str) -> list[tuple[str, float, bool, int, bool]]:
     """(text, share in links, left out, part of the page, inside the article) of each block with text."""
     spared: set[int] = set()
-    for _ in range(DEEPEST):
+    while True:  # each turn spares further elements
         found, places, held = _cut(page, spared)
         running: dict[int, int] = {}
         for (text, links, *_), place in zip(found, places):
@@ -78,13 +79,12 @@ def _blocks(page: str) -> list[tuple[str, float, bool, int, bool]]:
         if not held:
             return found
         spared |= held
-    return _cut(page, None)[0]
 
 
-def _cut(page: str, spared: set[int] | None) -> tuple[list[tuple[str, float, bool, int, bool]], list[int], set[int]]:
+def _cut(page: str, spared: set[int]) -> tuple[list[tuple[str, float, bool, int, bool]], list[int], set[int]]:
     """The blocks, where the place begins that leaves each out (or -1), and the places that hold an article.
 
-    Places in ``spared`` leave nothing out; None spares all.
+    Places in ``spared`` leave nothing out.
     """
     found, places, held, pieces, linked = [], [], set(), [], 0
     out_tag, out_depth, links, part, article, place = "", 0, 0, 0, 0, -1
@@ -134,7 +134,7 @@ def _cut(page: str, spared: set[int] | None) -> tuple[list[tuple[str, float, boo
         elif not ends and tag not in EMPTY and tag not in ("html", "body", "article", "main"):
             named = _named(tag, token[4])
             always = tag in OUTSIDE or tag == "header" and not article or named == "never" or HIDDEN.search(token[4])
-            if always or named and spared is not None and token.start() not in spared:
+            if always or named and token.start() not in spared:
                 close()
                 out_tag, out_depth, place = tag, 1, -1 if always else token.start()
     add(page[at:])
@@ -146,11 +146,16 @@ def _decide(text: str, links: float, out: bool) -> bool | None:
     """First pass: keep, leave out or None for undecided."""
     if out or links > FEW_LINKS:
         return False
-    if len(text) < SHORT:
+    size = len(text) + 2 * len(DENSE.findall(text))
+    if size < SHORT:
         return None
     words = WORD.findall(text.lower())
     share = sum(w in FUNCTION_WORDS for w in words) / max(1, len(words))
-    return True if share >= ENOUGH_WORDS or len(text) >= LONG and share >= ENOUGH_WORDS / 2 else None
+    if share >= ENOUGH_WORDS or size >= LONG and share >= ENOUGH_WORDS / 2:
+        return True
+    # Sentences without known function words are those of another language.
+    sentences = len(SENTENCE.findall(text))
+    return True if (sentences > 1 or size >= LONG) and sentences * LONG * 2 >= size else None
 
 
 def main_text(page: str | None) -> str:

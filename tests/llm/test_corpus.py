@@ -319,3 +319,21 @@ def test_nearest_vectors(spark):
 def test_digest_of_kept_words(docs):
     out = repeats.remove_repeats(docs.where("doc_id = 103")).select(F.sha2("text", 256)).first()[0]
     assert out == hashlib.sha256(b"one").hexdigest()
+
+
+def test_main_text_in_languages_without_known_function_words():
+    texts = {
+        "ru": "Река начинается высоко в горах и течёт через широкую долину. Весной вода поднимается и заливает луга, поэтому дома построены на холмах.",
+        "pl": "Rzeka zaczyna się wysoko w górach i płynie przez szeroką dolinę. Wiosną woda podnosi się i zalewa łąki, dlatego domy stoją na wzgórzach.",
+        "tr": "Nehir yüksek dağlarda başlar ve geniş bir vadiden geçer. İlkbaharda sular yükselir ve çayırları basar, bu yüzden evler tepelere kurulmuştur.",
+        "zh": "这条河发源于高山，流经一个宽阔的山谷。春天河水上涨，淹没草地，所以房屋都建在山丘上。每年夏天，人们沿着河岸收割干草，然后运到村里。",
+    }
+    for text in texts.values():
+        page = f'<body><nav><a href="/">X</a></nav><div><h1>Título</h1><p>{text}</p></div><div class="sidebar"><p>{text}</p></div></body>'
+        assert html.main_text(page) == f"Título {text}"
+
+
+def test_sidebar_stays_out_however_deep_the_text_lies():
+    text = "This is the long text that the page is about, and it is found in the middle of many elements with names of no meaning. " * 5
+    page = '<div class="widget">' * 12 + f"<article><p>{text}</p></article>" + "</div>" * 12 + '<div class="sidebar"><p>This is what stands beside it and is not a part of the text.</p></div>'
+    assert html.main_text(page) == text.strip()
