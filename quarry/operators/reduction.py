@@ -3,7 +3,8 @@
 The mean and the D×D covariance come from partial sums over cached blocks
 (two passes: the mean, then centred cross-products, to avoid cancellation);
 only D + D² numbers leave each task.  The eigen-decomposition of the D×D
-matrix runs on the driver (model-sized).  Projections broadcast the small
+matrix runs on the driver (model-sized).  For vectors too wide for that,
+``pca_of_wide`` needs no D×D matrix.  Projections broadcast the small
 component matrix and apply it in Arrow batches, since 784-wide matrix
 products are too wide for column expressions.
 """
@@ -55,6 +56,34 @@ def pca_from_covariance(cov: np.ndarray, mean: np.ndarray, dim: int) -> PCAModel
     return PCAModel(mean=np.asarray(mean, dtype=float), components=comps, eigenvalues=values[order])
 
 
+def pca_of_wide(blocks: RowBlocks, col: str, d: int, dim: int, extra: int = 20, tol: float = 1e-10, max_passes: int = 100,
+                seed: int = 3) -> PCAModel:
+    """The ``dim`` leading components of vectors too wide for a D×D matrix.
+
+    Starts from random directions, ``extra`` more than wanted, and turns them
+    towards the widest spread with one pass over the rows each time: tasks
+    apply the covariance to them without forming it.  Only D×(dim + extra)
+    numbers leave a task.  Ends when no eigenvalue moves by more than ``tol``
+    of the largest; not getting there in ``max_passes`` is an error.
+    """
+    total = blocks.total(lambda b: np.append(b[col].sum(axis=0), len(b[col])), d + 1)
+    mean, n, k = total[:-1] / total[-1], total[-1], min(d, dim + extra)
+    basis, before = np.linalg.qr(np.random.default_rng(seed).normal(size=(d, k)))[0], np.zeros(k)
+
+    def spread(directions: np.ndarray):
+        return lambda b: ((b[col] - mean).T @ ((b[col] - mean) @ directions)).ravel()
+
+    for _ in range(max_passes):
+        turned = blocks.total(spread(basis), d * k).reshape(d, k) / (n - 1)
+        small = pca_from_covariance(basis.T @ turned, np.zeros(k), k)
+        if np.abs(small.eigenvalues - before)[:dim].max() <= tol * max(small.eigenvalues[0], 1e-300):
+            components = small.components[:dim] @ basis.T
+            signs = np.sign(components[np.arange(len(components)), np.abs(components).argmax(axis=1)])
+            return PCAModel(mean, components * signs[:, None], small.eigenvalues[:dim])
+        basis, before = np.linalg.qr(turned)[0], small.eigenvalues
+    raise RuntimeError(f"the components still turn after {max_passes} passes")
+
+
 def _vector_fn(fn, in_col: str, width: int, out_cols: dict[str, T.DataType], keep: list[str]):
     def run(batches):
         for pdf in batches:

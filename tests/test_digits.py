@@ -271,3 +271,17 @@ def test_round_limit_is_an_error_and_blocks_are_bounded(spark):
     with pytest.raises(RuntimeError, match="fixed point"):
         mixture.kmeans_fixed_point(blocks, "x", np.zeros((2, 2000)) + [[0.1], [0.2]], max_rounds=1)
     blocks.release()
+
+
+def test_components_without_a_covariance_matrix(spark, mid_dir):
+    from quarry.functions.blocks import RowBlocks
+    from quarry.operators.reduction import pca_of_wide
+
+    blocks = RowBlocks(digits.train_pixels(spark, mid_dir), {"x": digits.PIXELS})
+    try:
+        wide = pca_of_wide(blocks, "x", digits.PIXELS, 6)
+    finally:
+        blocks.release()
+    whole = digits.fit_pca(spark, mid_dir)
+    assert np.allclose(wide.eigenvalues, whole.eigenvalues, rtol=1e-6) and np.allclose(wide.mean, whole.mean)
+    assert np.allclose(np.abs((wide.components * whole.components).sum(axis=1)), 1, atol=1e-5)
