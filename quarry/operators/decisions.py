@@ -19,7 +19,7 @@ Scale notes:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import json
 
@@ -251,31 +251,18 @@ def decode_table(keys, values, counts) -> tuple[dict, dict]:
     return q, n
 
 
-def _packed_tables(q_table: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Q tables as the rows (group, keys, qs, ns) that a replay carries from chunk to chunk."""
-    state = F.regexp_replace(F.to_json(F.array("state")), r"\]$", ",")
-    entry = F.struct(F.concat(state, F.col("action").cast("string"), F.lit("]")).alias("k"), "q", "updates")
-    return q_table.groupBy(*group_cols).agg(F.collect_list(entry).alias("t")).select(
-        *group_cols, F.col("t.k").alias("keys"), F.col("t.q").alias("qs"), F.col("t.updates").alias("ns"))
+def replay_by_chunk(steps: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], gamma: float = 0.999,
+                    alpha: float = 0.1, actions=ACTIONS, chunk_rows: int = 1_000_000, initial_q: float = 0.0,
+                    start: DataFrame | None = None) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Replay each group's steps in order and give, chunk after chunk, the steps applied and the Q tables reached.
 
-
-def q_learning(steps: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-               state_type: T.DataType, gamma: float = 0.999, alpha: float = 0.1,
-               actions=ACTIONS, chunk_rows: int = 1_000_000, initial_q: float = 0.0,
-               start: DataFrame | None = None) -> DataFrame:
-    """Final Q table per group after replaying its steps in order.
-
-    Every Q value starts at ``initial_q``, or where the Q table ``start`` of
-    an earlier replay has it, from there; each step moves Q(s,a) by ``alpha`` toward r (terminal) or
-    r + γ·maxₐ′ Q(s′,a′).  A null reward counts 0.  Returns (group, state,
-    action, q, updates) for every pair updated at least once.
-
-    The order matters, so a group's steps are applied one after another, but
-    never all in one task: steps are numbered per group (skew-proof), written
-    in chunks of ``chunk_rows``, and chunk c of every group is cogrouped
-    with the group's Q table carried from chunk c − 1.  The tables (one row
-    per group, bounded by states × actions) are checkpointed after every
-    chunk, so a lost executor repeats at most one chunk.
+    A Q table is one row (group, keys, qs, ns), as ``unpack_tables`` reads it;
+    ``start`` has those to go on from.  The order matters, so a group's steps
+    are applied one after another, but never all in one task: steps are
+    numbered per group (skew-proof), written in chunks of ``chunk_rows``, and
+    chunk c of every group is cogrouped with the group's Q table carried from
+    chunk c − 1.  The tables (bounded by states × actions) are checkpointed
+    after every chunk, so a lost executor repeats at most one chunk.
     """
     spark = steps.sparkSession
     ship_code(spark)
@@ -288,10 +275,7 @@ def q_learning(steps: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     numbered.write.partitionBy("_qchunk").parquet(by_chunk)
     row_schema = numbered.drop("_qchunk").schema
     chunks = sorted(int(name.split("=")[1]) for name in list_names(spark, by_chunk) if "=" in name)
-    group_fields = [steps.schema[c] for c in group_cols]
-    table_schema = T.StructType(group_fields + [
-        T.StructField("keys", T.ArrayType(T.StringType())), T.StructField("qs", T.ArrayType(T.DoubleType())),
-        T.StructField("ns", T.ArrayType(T.LongType()))])
+    table_schema = packed_schema(steps, group_cols)
 
     def step(key, rows: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
         if len(table):
@@ -305,11 +289,23 @@ def q_learning(steps: DataFrame, group_cols: Sequence[str], order_cols: Sequence
         out.update({"keys": [keys], "qs": [values], "ns": [counts]})
         return pd.DataFrame(out)
 
-    tables = spark.createDataFrame([], table_schema) if start is None else _packed_tables(start, group_cols)
+    tables = spark.createDataFrame([], table_schema) if start is None else start.select(*table_schema.names)
     for chunk in chunks:
         rows = spark.read.schema(row_schema).parquet(f"{by_chunk}/_qchunk={chunk}")
         tables = (rows.groupBy(*group_cols).cogroup(tables.groupBy(*group_cols))
                   .applyInPandas(step, table_schema)).checkpoint()
+        yield rows, tables
+
+
+def packed_schema(steps: DataFrame, group_cols: Sequence[str]) -> T.StructType:
+    """Columns of Q tables with one row per group."""
+    return T.StructType([steps.schema[c] for c in group_cols] + [
+        T.StructField("keys", T.ArrayType(T.StringType())), T.StructField("qs", T.ArrayType(T.DoubleType())),
+        T.StructField("ns", T.ArrayType(T.LongType()))])
+
+
+def unpack_tables(tables: DataFrame, group_cols: Sequence[str], state_type: T.DataType) -> DataFrame:
+    """Rows (group, state, action, q, updates) of Q tables with one row per group."""
     exploded = tables.select(*group_cols, F.inline(F.arrays_zip(
         F.col("keys").alias("k"), F.col("qs").alias("q"), F.col("ns").alias("updates"))))
     state_json = F.get_json_object("k", "$[0]")
@@ -320,6 +316,22 @@ def q_learning(steps: DataFrame, group_cols: Sequence[str], order_cols: Sequence
                            "q", F.col("updates").cast("long").alias("updates"))
 
 
+def q_learning(steps: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+               state_type: T.DataType, gamma: float = 0.999, alpha: float = 0.1,
+               actions=ACTIONS, chunk_rows: int = 1_000_000, initial_q: float = 0.0) -> DataFrame:
+    """Final Q table per group after replaying its steps in order.
+
+    Every Q value starts at ``initial_q``; each step moves Q(s,a) by ``alpha``
+    toward r (terminal) or r + γ·maxₐ′ Q(s′,a′).  A null reward counts 0.
+    Returns (group, state, action, q, updates) for every pair updated at least
+    once.  ``replay_by_chunk`` says how long histories are replayed.
+    """
+    tables = steps.sparkSession.createDataFrame([], packed_schema(steps, group_cols))
+    for _, tables in replay_by_chunk(steps, group_cols, order_cols, gamma, alpha, actions, chunk_rows, initial_q):
+        pass
+    return unpack_tables(tables, group_cols, state_type)
+
+
 def q_by_action(q_table: DataFrame, group_cols: Sequence[str], actions=ACTIONS,
                 initial_q: float = 0.0) -> DataFrame:
     """One row per (group, state) with q_<a> columns; absent pairs have ``initial_q``."""

@@ -9,8 +9,8 @@
   snapshot named by its batch id (re-running a batch rewrites the same
   snapshot), and every few batches the policy is re-planned.
 * ``stream_q_learning``: one Q table per learner, carried in a snapshot named
-  by its batch id; steps count in the order of their arrival time, in whatever
-  order files bring them.
+  by its batch id together with restore points; steps count in the order of
+  their arrival time, in whatever order files bring them.
 
 All progress lives in the checkpoint folder, so a stopped job resumes where
 it stopped without losing or re-applying a step.
@@ -19,13 +19,14 @@ it stopped without losing or re-applying a step.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.decisions import q_learning
-from quarry.session import completed_versions, is_dir
+from quarry.operators.decisions import replay_by_chunk, unpack_tables
+from quarry.session import completed_versions, is_dir, list_names
 from quarry.sources.tables import SCHEMAS, table_path
 
 
@@ -107,19 +108,23 @@ ARRIVAL = ["logged_at", "seq", "episode_id", "t"]
 
 
 def stream_q_learning(spark: SparkSession, steps: DataFrame, state_type: T.DataType, out_dir: str,
-                      gamma: float = 0.999, alpha: float = 0.1, actions=(0, 1, 2)) -> DataFrame:
+                      gamma: float = 0.999, alpha: float = 0.1, actions=(0, 1, 2), chunk_rows: int = 1_000_000) -> DataFrame:
     """Q-learning per run over a stream, each run's table carried across micro-batches.
 
     ``steps`` is a streaming frame with run_id, the columns of ``ARRIVAL``,
     state, action, reward, next_state and terminal, without repeated steps.
-    A run whose new steps follow all that it has had goes on from its table.
-    When an earlier one turns up, the run is replayed from the steps kept of
-    it, so neither the layout of the files nor the size of the micro-batches
-    changes the result.  A micro-batch that is run again after a stop rewrites
-    its own steps and tables.  Returns the latest Q tables.
+    Steps count in the order of their arrival, so neither the layout of the
+    files nor the size of the micro-batches changes the result.
+
+    A snapshot holds each run's latest table and earlier ones as restore
+    points, taken every ``chunk_rows`` steps and at the end of a micro-batch.
+    When a step turns up that others have overtaken, its run goes back to the
+    last point before that step and replays only what came after it.  A
+    micro-batch that is run again after a stop rewrites its own steps and
+    snapshot.  Returns the latest Q tables.
     """
     last_type = ", ".join(f"{c}: {steps.schema[c].dataType.simpleString()}" for c in ARRIVAL)
-    schema = f"run_id long, state {state_type.simpleString()}, action int, q double, updates long, last struct<{last_type}>"
+    schema = f"run_id {steps.schema['run_id'].dataType.simpleString()}, keys array<string>, qs array<double>, ns array<long>, last struct<{last_type}>"
     kept, snapshots = f"{out_dir}/steps", f"{out_dir}/snapshots"
     columns = ["run_id", *ARRIVAL, "state", "action", "reward", "next_state", "terminal"]
     arrival = F.struct(*ARRIVAL)
@@ -127,20 +132,17 @@ def stream_q_learning(spark: SparkSession, steps: DataFrame, state_type: T.DataT
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.select(*columns).write.mode("overwrite").parquet(f"{kept}/{batch_id}")
         new = spark.read.schema(batch.select(*columns).schema).parquet(f"{kept}/{batch_id}")
-        last = new.groupBy("run_id").agg(F.max(arrival).alias("last"))
-        earlier = [v for v in completed_versions(spark, snapshots) if v < batch_id]
-        start = None
-        if earlier:
-            tables = spark.read.schema(schema).parquet(f"{snapshots}/{earlier[-1]}")
-            before = tables.groupBy("run_id").agg(F.max("last").alias("last"))
-            overtaken = new.groupBy("run_id").agg(F.min(arrival).alias("first")).join(before, "run_id") \
-                           .where("first < last").select("run_id")
-            old = [f"{kept}/{v}" for v in completed_versions(spark, kept) if v < batch_id]
-            new = new.unionByName(spark.read.schema(new.schema).parquet(*old).join(overtaken, "run_id", "left_semi"))
-            start = tables.drop("last").join(overtaken, "run_id", "left_anti")
-            last = before.unionByName(last).groupBy("run_id").agg(F.max("last").alias("last"))
-        learned = q_learning(new, ["run_id"], ARRIVAL, state_type, gamma, alpha, actions, start=start)
-        learned.join(last, "run_id").write.mode("overwrite").parquet(f"{snapshots}/{batch_id}")
+        # Every micro-batch before this one has finished, or this one would not have begun.
+        earlier = sorted(int(v) for v in list_names(spark, snapshots) if v.isdigit() and int(v) < batch_id)
+        points = spark.read.schema(schema).parquet(f"{snapshots}/{earlier[-1]}") if earlier else spark.createDataFrame([], schema)
+        first = new.groupBy("run_id").agg(F.min(arrival).alias("first"))
+        valid = points.join(first, "run_id", "left").where("first is null or last < first").drop("first")
+        start = _latest(valid.join(first, "run_id", "left_semi"))
+        new = new.unionByName(_overtaking(new, [f"{kept}/{v}" for v in earlier], points, first, start))
+        reached = [valid]
+        for rows, tables in replay_by_chunk(new, ["run_id"], ARRIVAL, gamma, alpha, actions, chunk_rows, start=start):
+            reached.append(tables.join(rows.groupBy("run_id").agg(F.max(arrival).alias("last")), "run_id"))
+        _thinned(reduce(DataFrame.unionByName, reached)).write.mode("overwrite").parquet(f"{snapshots}/{batch_id}")
 
     query = (steps.writeStream.foreachBatch(apply)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
@@ -149,4 +151,36 @@ def stream_q_learning(spark: SparkSession, steps: DataFrame, state_type: T.DataT
     versions = completed_versions(spark, snapshots)
     if not versions:
         raise RuntimeError(f"no Q-table snapshot was written under {snapshots}")
-    return spark.read.schema(schema).parquet(f"{snapshots}/{versions[-1]}").drop("last")
+    return unpack_tables(_latest(spark.read.schema(schema).parquet(f"{snapshots}/{versions[-1]}")), ["run_id"], state_type)
+
+
+def _latest(points: DataFrame) -> DataFrame:
+    """The last restore point of each run."""
+    return points.groupBy("run_id").agg(F.max_by(F.struct("keys", "qs", "ns", "last"), "last").alias("p")).select("run_id", "p.*")
+
+
+def _overtaking(new: DataFrame, folders: list[str], points: DataFrame, first: DataFrame, start: DataFrame) -> DataFrame:
+    """Earlier steps to replay: those after the restore point of each run that got a late step."""
+    late = points.groupBy("run_id").agg(F.max("last").alias("reached")).join(first, "run_id").where("first < reached") \
+                 .join(start.select("run_id", "last"), "run_id", "left").select("run_id", "last")
+    found = late.agg(F.count("*").alias("runs"), F.count("last.logged_at").alias("dated"), F.min("last.logged_at").alias("since")).first()
+    if not found["runs"]:
+        return new.limit(0)
+    old = new.sparkSession.read.schema(new.schema).parquet(*folders)
+    if found["dated"] == found["runs"]:  # lets the scan skip files that are older than every point
+        old = old.where(F.col("logged_at") >= F.lit(found["since"]))
+    return old.join(late, "run_id").where(F.col("last").isNull() | (F.struct(*ARRIVAL) > F.col("last"))).select(*new.columns)
+
+
+def _thinned(points: DataFrame) -> DataFrame:
+    """Restore points that lie ever further apart towards a run's beginning.
+
+    Of the points that lie between 2^k and 2^(k+1) steps back, the oldest
+    stays.  A run so has a logarithmic number of them, and a late step costs
+    a small multiple of the steps that overtook it.
+    """
+    counted = points.withColumn("done", F.aggregate("ns", F.lit(0).cast("long"), lambda total, n: total + n))
+    back = F.max("done").over(Window.partitionBy("run_id")) - F.col("done")
+    aged = counted.withColumn("age", F.floor(F.log2(back + 1)))
+    oldest = Window.partitionBy("run_id", "age").orderBy("last")
+    return aged.withColumn("rank", F.row_number().over(oldest)).where("rank = 1").select(*points.columns)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import types as T
 
 from quarry.operators import decisions
 from quarry.plans import car, pole
+from quarry.streaming.logs import stream_q_learning
 
 
 def _chunked_copy(src_dir: str, table: str, dest: str, parts: int, only: int | None = None) -> None:
@@ -123,3 +126,42 @@ def test_stream_q_learning_does_not_depend_on_file_layout(spark, odd_dir):
     one, every = ({(r.run_id, tuple(r.state), r.action): (r.q, r.updates) for r in car.car_stream_q_learning(
         spark, src, out_dir=tempfile.mkdtemp(prefix="stream-out-"), max_files_per_trigger=n).collect()} for n in (1, 1000))
     assert one == every and one
+
+
+STEP = "run_id long, logged_at timestamp, seq long, episode_id long, t int, state string, action int, reward double, next_state string, terminal boolean"
+
+
+def test_late_steps_are_replayed_from_a_restore_point(spark):
+    """Steps older than the restore point are not read again, and the tables equal one replay in order."""
+    chance = random.Random(3)
+    start = datetime(2024, 1, 1)
+    steps = [(run, start + timedelta(seconds=i), i, i // 10, i % 10, chance.choice("abc"), chance.randrange(3),
+              None if i == 7 else chance.random(), chance.choice("abc"), chance.random() < 0.1) for run in (1, 2) for i in range(120)]
+    late = [s for s in steps if s[0] == 1 and s[2] == 95]
+    source, out = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+
+    def deliver(rows):
+        spark.createDataFrame(rows, STEP).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(STEP).parquet(source)
+        tables = stream_q_learning(spark, stream, T.StringType(), out, gamma=0.9, chunk_rows=20)
+        return {(r.run_id, r.state, r.action): (r.q, r.updates) for r in tables.collect()}
+
+    deliver([s for s in steps if s[2] < 60])
+    deliver([s for s in steps if 60 <= s[2] < 110 and s not in late])
+    points = spark.read.parquet(f"{out}/snapshots/1").groupBy("run_id").count().collect()
+    assert len(points) == 2 and all(2 <= r["count"] <= 7 for r in points)
+    spark.createDataFrame([], STEP).write.mode("overwrite").parquet(f"{out}/steps/0")
+    got = deliver([s for s in steps if s[2] >= 110] + late)
+    whole = decisions.q_learning(spark.createDataFrame(steps, STEP), ["run_id"], ["logged_at"], T.StringType(), gamma=0.9)
+    assert got == {(r.run_id, r.state, r.action): (r.q, r.updates) for r in whole.collect()}
+
+
+def test_step_before_all_others_replays_its_run(spark):
+    start = datetime(2024, 1, 1)
+    steps = [(1, start + timedelta(seconds=i), i, 0, i, "ab"[i % 2], 0, float(i), "ba"[i % 2], False) for i in range(9)]
+    source, out = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+    for rows in (steps[1:], steps[:1]):
+        spark.createDataFrame(rows, STEP).write.mode("append").parquet(source)
+        got = stream_q_learning(spark, spark.readStream.schema(STEP).parquet(source), T.StringType(), out)
+    whole = decisions.q_learning(spark.createDataFrame(steps, STEP), ["run_id"], ["seq"], T.StringType())
+    assert _rows(got) == _rows(whole)
