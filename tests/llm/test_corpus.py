@@ -181,6 +181,40 @@ def test_unseen_words_share_what_is_left_for_them(spark):
     assert score[100] > score[101] > score[102]
 
 
+def test_word_order_tells_what_comes_next(spark):
+    """Texts that follow learned word pairs score far above the same words in another order; the factors add up to one."""
+    chance = random.Random(8)
+    names = ["".join(chance.choices("abcdefgh", k=5)) for _ in range(300)]
+    follows = {name: chance.sample(names, 3) for name in names}
+
+    def chain(length):
+        words = [chance.choice(names)]
+        while len(words) < length:
+            words.append(chance.choice(follows[words[-1]]))
+        return words
+
+    tested = [chain(200) for _ in range(5)]
+    rows = [(i, " ".join(chain(200))) for i in range(100, 300)] + [(i, " ".join(t)) for i, t in enumerate(tested)]
+    rows += [(10 + i, " ".join(chance.sample(t, len(t)))) for i, t in enumerate(tested)]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100)
+    score = {r["doc_id"]: (r["score"], r["base_score"]) for r in found.collect()}
+    for i in range(5):
+        assert score[i][0] > score[i][1] + 100 and score[i][0] > score[10 + i][0] + 100
+
+
+def test_context_probabilities_add_up_to_one():
+    random_numbers = np.random.default_rng(4)
+    cells = random_numbers.integers(0, 5, (language_model.SLOTS, 32))
+    number = random_numbers.integers(1, 50, (32, 32))
+    share = lambda counts: np.log(counts / counts.sum(axis=-1, keepdims=True)).astype(np.float32)
+    strength = tuple(random_numbers.random((n, 12)).astype(np.float32) for n in (5, 4))
+    model = language_model.ContextModel(language_model._weights(cells), language_model._level(cells.sum(axis=1)),
+                                        share(number.sum(axis=0)), share(number.T), strength)
+    before = random_numbers.integers(0, 2 ** 63, 2, dtype=np.uint64)
+    logs = [model.logs(np.append(before, np.uint64(leaf))) for leaf in range(1024)]
+    assert np.exp([classes[2] + parts[2] for classes, parts in logs]).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_language_identification(spark, small_dir, nothing):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
     profiles = language_id.learn_profiles(docs.where("doc_id % 3 != 0"))
