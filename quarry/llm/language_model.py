@@ -225,69 +225,80 @@ def _runs(number: int) -> list[slice]:
     return [slice(lo, lo + 4096) for lo in range(0, number, 4096)]
 
 
-def _curve(rows: np.ndarray, base: np.ndarray, outcome: np.ndarray, cells: np.ndarray, strength: np.ndarray) -> np.ndarray:
+def _curve(rows: np.ndarray, base: np.ndarray, outcome: np.ndarray, weights: np.ndarray, number: np.ndarray, strength: np.ndarray) -> np.ndarray:
     """Gradient of the log likelihood by ``strength``, and its curvature in the other columns.
 
     Each token is left out of the counts that predict it.
     """
-    token = np.arange(len(outcome))
-    counts = cells[rows]
-    counts[:, token, outcome] -= 1
-    level = _level(counts.sum(axis=2))
-    values = np.concatenate([np.broadcast_to(base, counts.shape[1:])[None], _weights(counts)])
+    token, size, met = np.arange(len(outcome)), strength.size, number[rows]
+    values = np.concatenate([np.broadcast_to(base, (1, len(outcome), base.shape[1])), weights[rows]])
+    count = np.exp(values[1:, token, outcome] + np.log(met + 1.0)) - CLASSES
+    values[1:, token, outcome] = np.log(np.maximum(count, 1.0) / (met + 1.0))
+    level = _level(met - 1)
     place = np.concatenate([level[1:2], level + np.arange(1, len(rows) + 1)[:, None] * _LEVELS])
-    scores = (values * strength.ravel()[place][:, :, None]).sum(axis=0)
+    scores = sum(v * s[:, None] for v, s in zip(values, strength.ravel().astype(np.float32)[place]))
     chance = np.exp(scores - scores.max(axis=1, keepdims=True))
     chance /= chance.sum(axis=1, keepdims=True)
-    mean = (values * chance).sum(axis=2)
-    out = np.zeros((strength.size, strength.size + 1))
-    np.add.at(out[:, 0], place, values[:, token, outcome] - mean)
+    mean = np.einsum("kto,to->kt", values, chance)
+    slope = np.bincount(place.ravel(), (values[:, token, outcome] - mean).ravel(), minlength=size)
+    curve = np.zeros((size, size))
     for i in range(len(values)):
-        for j in range(len(values)):
-            np.add.at(out, (place[i], place[j] + 1), (values[i] * values[j] * chance).sum(axis=1) - mean[i] * mean[j])
-    return out
+        spread = values[i] * chance
+        for j in range(i + 1):
+            both = np.einsum("to,to->t", spread, values[j]) - mean[i] * mean[j]
+            part = np.bincount(place[i] * size + place[j], both, minlength=size * size).reshape(size, size)
+            curve += part if i == j else part + part.T
+    return np.column_stack([slope, curve])
 
 
-def _step(now: np.ndarray, start: np.ndarray, curve: np.ndarray) -> np.ndarray:
+def _step(now: np.ndarray, start: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Strengths after one step.  Few tokens move them little from ``start``, and none leaves the range of 0 to 2."""
     pull = 20.0
-    change = np.linalg.solve(curve[:, 1:] + pull * np.eye(now.size), curve[:, 0] - pull * (now - start).ravel())
+    best = np.linalg.solve(known[:, 1:] + pull * np.eye(now.size), known[:, 0] + pull * start.ravel())
+    change = best - now.ravel()
     return np.clip(now + (change / max(1.0, 2 * np.abs(change).max())).reshape(now.shape), 0, 2)
 
 
-def _curves(block: bytes, cells: np.ndarray, classes: np.ndarray, parts: np.ndarray, strength: tuple) -> tuple[np.ndarray, np.ndarray]:
-    tokens = np.frombuffer(block, np.uint64)
-    slots, (kind, part) = _features(tokens), _outcomes(tokens)
-    return (sum(_curve(slots[_CLASS, at], classes[None], kind[at], cells, strength[0]) for at in _runs(len(tokens))),
-            sum(_curve(slots[_PART, at], parts[kind[at]], part[at], cells, strength[1]) for at in _runs(len(tokens))))
-
-
-def _token_blocks(batches):
+def _curves(batches, known, classes: np.ndarray, parts: np.ndarray, strength: tuple):
+    """The summed curves of both softmaxes over all texts of a task."""
+    (weights, number), total = known.value, [np.zeros((s.size, s.size + 1)) for s in strength]
     for batch in batches:
         for _, _, data, offsets in slices(batch.column(0), 1 << 16):
-            yield pa.RecordBatch.from_pydict({"tokens": pa.array([_tokens(data, offsets)[0].tobytes()], pa.binary())})
-
-
-def fit_contexts(sample: DataFrame, cells: np.ndarray, number: np.ndarray, steps: int = 8) -> ContextModel:
-    """Learn from the texts of ``sample`` how much each kind and level of feature counts.
-
-    ``cells`` counts what followed each feature in the whole corpus and
-    ``number`` the words of each part (row) of each class (column).  Every step adds
-    up gradient and curvature over all blocks of the sample.
+            tokens = _tokens(data, offsets)[0]
+            slots, (kind, part) = _features(tokens), _outcomes(tokens)
+            for at in _runs(len(tokens)):
+                total[0] += _curve(slots[_CLASS, at], classes[None], kind[at], weights, number, strength[0])
+                total[1] += _curve(slots[_PART, at], parts[kind[at]], part[at], weights, number, strength[1])
+    yield pa.RecordBatch.from_pydict({"classes": [total[0].tobytes()], "parts": [total[1].tobytes()]})
+
+
+def fit_contexts(texts: DataFrame, cells: np.ndarray, number: np.ndarray, steps: int = 8) -> ContextModel:
+    """Learn from all ``texts`` (columns text and chance, a number that deals them) how much each kind and level of feature counts.
+
+    ``cells`` counts what followed each feature and ``number`` the words of
+    each part (row) of each class (column).  Every text takes part in one step,
+    each step has twice the texts of the one before, and each goes to the
+    optimum of all curves found so far.  So the early steps, which start far
+    from it, weigh little, and the last one rests on every text.
     """
-    context = sample.sparkSession.sparkContext
+    context = texts.sparkSession.sparkContext
     classes = np.log((number.sum(axis=0) + 1) / (number.sum() + CLASSES)).astype(np.float32)
     parts = np.log((number + 1) / (number.sum(axis=0) + PARTS)).T.astype(np.float32)
     start = strength = tuple(np.repeat([[1.0]] + [[0.2]] * n, _LEVELS, axis=1) for n in (4, 3))
-    blocks = sample.mapInArrow(_token_blocks, "tokens binary").rdd.map(lambda row: bytes(row["tokens"])).cache()
-    known = context.broadcast(cells)
-    for _ in range(steps if not blocks.isEmpty() else 0):
-        both = blocks.map(lambda block, now=strength: _curves(block, known.value, classes, parts, now)).treeReduce(
-            lambda a, b: (a[0] + b[0], a[1] + b[1]))
-        strength = tuple(_step(now, first, curve) for now, first, curve in zip(strength, start, both))
-    blocks.unpersist()
+    weights, met = _weights(cells), cells.sum(axis=1)
+    known = context.broadcast((weights, met))
+    found = [np.zeros((s.size, s.size + 1)) for s in start]
+    for step in range(steps if number.any() else 0):
+        turn = F.pmod("chance", F.lit(2 ** steps - 1)).between(2 ** step - 1, 2 ** (step + 1) - 2)
+        curves = texts.where(turn).select("text").mapInArrow(
+            lambda batches, now=strength: _curves(batches, known, classes, parts, now), "classes binary, parts binary")
+        both = curves.rdd.map(lambda r: [np.frombuffer(x).reshape(s.size, -1) for x, s in zip(r, start)]).treeReduce(
+            lambda a, b: [x + y for x, y in zip(a, b)])
+        for total, new, now in zip(found, both, strength):
+            total += np.column_stack([new[:, 0] + new[:, 1:] @ now.ravel(), new[:, 1:]])
+        strength = tuple(_step(now, first, total) for now, first, total in zip(strength, start, found))
     known.unpersist()
-    return ContextModel(_weights(cells), _level(cells.sum(axis=1)), classes, parts, tuple(x.astype(np.float32) for x in strength))
+    return ContextModel(weights, _level(met), classes, parts, tuple(x.astype(np.float32) for x in strength))
 
 
 def _score(key, docs: pa.Table, totals: pa.Table, buckets: int, facts: np.ndarray, model, letters: np.ndarray) -> pa.Table:
@@ -319,7 +330,7 @@ def _score(key, docs: pa.Table, totals: pa.Table, buckets: int, facts: np.ndarra
                      "n_known": k.astype(np.int64), "train_tokens": np.full(len(n), int(train)), "base_score": b, "score": s})
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", fit_texts: int = 2000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every whole text under a model learned from those not ``held_out``.
 
     Returns doc_id, held_out, n_tokens (words and one end), n_known (tokens
@@ -328,8 +339,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     Rows that repeat an id are all learned from and scored.  An empty table
     gives no rows; with nothing to learn from, every word is unseen.
 
-    All training texts are counted.  How much each kind of feature counts, a
-    hundred numbers, is fitted on about ``fit_texts`` of them.
+    All training texts are counted, and how much each kind of feature counts
+    is fitted on all of them.
     """
     spark = docs.sparkSession
     ship_code(spark)
@@ -345,10 +356,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     cells = np.zeros(_width(buckets) * buckets, dtype=np.int64)
     for r in totals.where(F.col("grp") == _CELLS).select("bucket", "cells", "more").collect():
         _add_cells(cells[r["bucket"] * _width(buckets):], r["cells"], r["more"])
-    share = fit_texts / max(1, facts[0, int(_END_WORD) & 1023])  # every text has one end
-    chosen = F.pmod(F.xxhash64(F.lit("fit"), F.col(id_col)), F.lit(1_000_000)) < int(min(1.0, share) * 1_000_000)
-    sample = docs.where(chosen & ~F.coalesce(held_out, F.lit(False))).select(F.col(text_col).alias("text"))
-    model = spark.sparkContext.broadcast(fit_contexts(sample, cells[:SLOTS * CLASSES].reshape(SLOTS, CLASSES), facts[0].reshape(PARTS, CLASSES)))
+    learned = docs.where(~F.coalesce(held_out, F.lit(False))).select(F.col(text_col).alias("text"), F.xxhash64(F.lit("fit"), F.col(id_col)).alias("chance"))
+    model = spark.sparkContext.broadcast(fit_contexts(learned, cells[:SLOTS * CLASSES].reshape(SLOTS, CLASSES), facts[0].reshape(PARTS, CLASSES)))
     # One row of 256 x 256 numbers; one added count keeps every spelling possible.
     parts = totals.where(F.col("grp") == _LETTERS).orderBy("bucket").select("counts").collect()
     pairs = (np.frombuffer(b"".join(r["counts"] for r in parts), np.int64) if parts else np.zeros(65536)).reshape(256, 256) + 1

@@ -371,3 +371,20 @@ def test_sidebar_stays_out_however_deep_the_text_lies():
     text = "This is the long text that the page is about, and it is found in the middle of many elements with names of no meaning. " * 5
     page = '<div class="widget">' * 12 + f"<article><p>{text}</p></article>" + "</div>" * 12 + '<div class="sidebar"><p>This is what stands beside it and is not a part of the text.</p></div>'
     assert html.main_text(page) == text.strip()
+
+
+def test_every_training_text_takes_part_in_the_fit(spark, monkeypatch):
+    chance = random.Random(6)
+    rows = [(i, " ".join(chance.choices(["red", "green", "blue", "grey", "black"], k=9))) for i in range(3000)]
+    read, fit = spark.sparkContext.accumulator(0), language_model._curves
+
+    def counted(batches, *given):
+        def count():
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+        return fit(count(), *given)
+
+    monkeypatch.setattr(language_model, "_curves", counted)
+    language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100)
+    assert read.value == 2900
