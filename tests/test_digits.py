@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -10,8 +11,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions.blocks import BLOCK_BYTES, RowBlocks
-from quarry.operators import mixture
+from quarry.functions.blocks import BLOCK_BYTES, PIECE_ROWS, RowBlocks
+from quarry.operators import encoder, mixture, reduction
 from quarry.plans import digits, embeddings
 from quarry.sources.png import decode_grey8
 from tests.oracle import assert_frames_match, duck
@@ -285,3 +286,15 @@ def test_components_without_a_covariance_matrix(spark, mid_dir):
     whole = digits.fit_pca(spark, mid_dir)
     assert np.allclose(wide.eigenvalues, whole.eigenvalues, rtol=1e-6) and np.allclose(wide.mean, whole.mean)
     assert np.allclose(np.abs((wide.components * whole.components).sum(axis=1)), 1, atol=1e-5)
+
+
+def test_blocks_are_added_up_in_pieces(spark):
+    blocks = RowBlocks(spark.range(30_000).selectExpr("double(id) as x").coalesce(1), {"x": 0})
+    longest = spark.sparkContext.accumulator(0)
+
+    def add_up(block):
+        longest.add(int(len(block["x"]) > PIECE_ROWS))
+        return np.array([block["x"].sum(), len(block["x"])])
+
+    assert blocks.total(add_up, 2).tolist() == [30_000 * 29_999 / 2, 30_000] and longest.value == 0
+    blocks.release()
