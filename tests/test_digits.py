@@ -288,6 +288,20 @@ def test_components_without_a_covariance_matrix(spark, mid_dir):
     assert np.allclose(np.abs((wide.components * whole.components).sum(axis=1)), 1, atol=1e-5)
 
 
+def test_vectors_are_mapped_in_small_pieces():
+    """The memory of a task does not follow the size of its batches."""
+    sizes = []
+
+    def double(x):
+        sizes.append(x.size)
+        return {"y": 2 * x}
+
+    batch = pd.DataFrame({"i": range(3000), "x": list(np.ones((3000, 784), np.int16))})
+    run = reduction._vector_fn(double, "x", 784, {}, ["i"])
+    out = pd.concat(run([batch, batch.iloc[:0]]))
+    assert max(sizes) <= reduction.PIECE_VALUES and list(out["i"]) == list(range(3000)) and np.stack(out["y"]).sum() == 2 * 3000 * 784
+
+
 def test_blocks_are_added_up_in_pieces(spark):
     blocks = RowBlocks(spark.range(30_000).selectExpr("double(id) as x").coalesce(1), {"x": 0})
     longest = spark.sparkContext.accumulator(0)
