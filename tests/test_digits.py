@@ -325,3 +325,21 @@ def test_blocks_are_added_up_in_pieces(spark):
 
     assert blocks.total(add_up, 2).tolist() == [30_000 * 29_999 / 2, 30_000] and longest.value == 0
     blocks.release()
+
+
+def test_cluster_job_decodes_images_a_few_times_only(spark, small_dir, monkeypatch):
+    read, decoded = spark.sparkContext.accumulator(0), digits.encoded_images
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def images(*given):
+        rows = decoded(*given)
+        return rows.mapInArrow(counted, rows.schema)
+
+    n = decoded(spark, small_dir).count()
+    monkeypatch.setattr(digits, "encoded_images", images)
+    assert digits.digit_cluster_job(spark, small_dir, rounds=2).count() == 2
+    assert read.value <= 5 * n, read.value / n
