@@ -145,25 +145,26 @@ def _gradient_block(weights: dict[str, np.ndarray]):
     w2, b2 = weights["fc2.weight"], weights["fc2.bias"]
 
     def fn(block):
+        # One row for each unit, changed in place: short rows and new arrays take most of the time otherwise.
         x, a, g = block["obs"], block["action"].astype(int), block["g"]
-        pre = x @ w1.T + b1
-        h = np.maximum(pre, 0.0)
-        logits = h @ w2.T + b2
-        logits = logits - logits.max(axis=1, keepdims=True)
-        p = np.exp(logits)
-        p /= p.sum(axis=1, keepdims=True)
-        onehot = np.zeros_like(p)
-        onehot[np.arange(len(a)), a] = 1.0
-        log_pa = np.log(p[np.arange(len(a)), a])
-        # d(−g·log π_a)/d logits = −g·(onehot − p)
-        d_logits = -g[:, None] * (onehot - p)
-        d_w2 = d_logits.T @ h
-        d_b2 = d_logits.sum(axis=0)
-        d_h = (d_logits @ w2) * (pre > 0)
-        d_w1 = d_h.T @ x
-        d_b1 = d_h.sum(axis=0)
-        loss = -(g * log_pa).sum()
-        agree = (p.argmax(axis=1) == a).sum()
+        h = w1 @ x.T
+        h += b1[:, None]
+        np.maximum(h, 0.0, out=h)
+        logits = w2 @ h + b2[:, None]
+        logits -= logits.max(axis=0)
+        log_p = logits - np.log(np.exp(logits).sum(axis=0))
+        p = np.exp(log_p)
+        taken = np.arange(len(p))[:, None] == a
+        # d(−g·log π_a)/d logits = g·(p − onehot)
+        d_logits = g * (p - taken)
+        d_w2 = d_logits @ h.T
+        d_b2 = d_logits.sum(axis=1)
+        d_h = w2.T @ d_logits
+        d_h *= h > 0
+        d_w1 = d_h @ x
+        d_b1 = d_h.sum(axis=1)
+        loss = -(g * np.where(taken, log_p, 0.0).sum(axis=0)).sum()
+        agree = (p.argmax(axis=0) == a).sum()
         return np.concatenate([[loss, agree], d_w1.ravel(), d_b1, d_w2.ravel(), d_b2])
 
     return fn
