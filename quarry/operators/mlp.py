@@ -43,19 +43,28 @@ def rounded_argmax(outputs: Column) -> Column:
     return (F.array_position(rounded, F.array_max(rounded)) - 1).cast("int")
 
 
+def _activate(z: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """σ(z + bias) in the place of ``z``, one row for each unit."""
+    z += bias[:, None]
+    np.exp(np.negative(z, out=z), out=z)
+    z += 1.0
+    return np.reciprocal(z, out=z)
+
+
 def _delta_block(w: dict[str, np.ndarray]):
     w1, b1, w2, b2 = (w[n] for n in ARRAY_NAMES)
 
     def fn(block):
-        x, y, c = block["x"], block["y"], block["w"]
-        h = 1.0 / (1.0 + np.exp(-(x @ w1 + b1)))
-        o = 1.0 / (1.0 + np.exp(-(h @ w2 + b2)))
+        # One row for each unit, changed in place: short rows and new arrays take most of the time otherwise.
+        x, y, c = block["x"], block["y"].T, block["w"]
+        h = _activate(w1.T @ x.T, b1)
+        o = _activate(w2.T @ h, b2)
         err = y - o
-        d_o = err * o * (1 - o) * c[:, None]
-        d_h = (d_o @ w2.T) * h * (1 - h)
-        loss = (0.5 * err * err * c[:, None]).sum()
-        return np.concatenate([[c.sum(), loss], (x.T @ d_h).ravel(), d_h.sum(axis=0),
-                               (h.T @ d_o).ravel(), d_o.sum(axis=0)])
+        d_o = err * o * (1 - o) * c
+        d_h = (w2 @ d_o) * h * (1 - h)
+        loss = (0.5 * err * err * c).sum()
+        return np.concatenate([[c.sum(), loss], (d_h @ x).T.ravel(), d_h.sum(axis=1),
+                               (h @ d_o.T).ravel(), d_o.sum(axis=1)])
 
     return fn
 
