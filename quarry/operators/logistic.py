@@ -3,7 +3,8 @@
 Descent needs one pass over the rows per step.  Rows with identical features
 and label are first merged into one weighted row (a grouped count), which
 bounds the work per step by the number of distinct feature vectors; the
-steps then run over cached blocks (``RowBlocks``).
+steps then run over cached blocks (``RowBlocks``).  Continuous features hardly
+repeat: ``fit_logistic_by_cells`` merges rows that lie close together instead.
 """
 
 from __future__ import annotations
@@ -84,6 +85,68 @@ def fit_logistic(rows: DataFrame, width: int, beta0: Sequence[float], rates: Seq
     return log, float(tot[1] / tot[0])
 
 
+CELL = 0.2  # how far x·β may vary along one feature inside a cell
+
+
+def cells_of(rows: DataFrame, width: int, reach: np.ndarray) -> DataFrame:
+    """Rows (x array, y) merged by place: weight, mean and covariance of x for each cell and label.
+
+    A cell is so narrow that no coefficient up to ``reach`` changes x·β by more than ``CELL`` within it.
+    """
+    scale = [float(r / CELL) for r in reach]
+    placed = rows.select("y", *[F.col("x")[i].alias(f"x{i}") for i in range(width)],
+                         *[F.floor(F.col("x")[i] * F.lit(scale[i])).alias(f"at{i}") for i in range(width)])
+    # Sums are taken from a cell's corner: squares of the features themselves would cancel.
+    off = [F.col(f"x{i}") - F.col(f"at{i}") / F.lit(scale[i]) for i in range(width)]
+    pairs = [(i, j) for i in range(width) for j in range(i, width)]
+    merged = placed.groupBy("y", *[f"at{i}" for i in range(width)]).agg(
+        F.count(F.lit(1)).cast("double").alias("w"), *[F.sum(off[i]).alias(f"s{i}") for i in range(width)],
+        *[F.sum(off[i] * off[j]).alias(f"s{i}_{j}") for i, j in pairs])
+    mean = [F.col(f"s{i}") / F.col("w") for i in range(width)]
+    cov = {(i, j): F.col(f"s{i}_{j}") / F.col("w") - mean[i] * mean[j] for i, j in pairs}
+    return merged.select("y", "w", F.array(*[F.col(f"at{i}") / F.lit(scale[i]) + mean[i] for i in range(width)]).alias("x"),
+                         F.array(*[cov[min(i, j), max(i, j)] for i in range(width) for j in range(width)]).alias("cov"))
+
+
+def _cell_block(beta: np.ndarray):
+    """Rows, loss and gradient of cells, to the second order of the distance from a cell's mean."""
+    def fn(block):
+        x, y, w = block["x"], block["y"], block["w"]
+        turned = (block["cov"].reshape(-1, len(beta) - 1) @ beta[:-1]).reshape(x.shape)
+        z, spread = x @ beta[:-1] + beta[-1], turned @ beta[:-1]
+        p = 1.0 / (1.0 + np.exp(-z))
+        slope = p * (1 - p)
+        loss = (w * (np.logaddexp(0, z) - y * z + slope * spread / 2)).sum()
+        r = w * (p - y + slope * (1 - 2 * p) * spread / 2)
+        return np.concatenate([[w.sum(), loss], x.T @ r + turned.T @ (w * slope), [r.sum()]])
+    return fn
+
+
+def fit_logistic_by_cells(rows: DataFrame, width: int, rates: Sequence[float], tol: float = 1e-6) -> np.ndarray:
+    """Full-batch descent from zero on rows (x array, y) of any number; returns β, bias last.
+
+    Every row counts in every step, through the cell it lies in.  The rows
+    themselves are read only when β has outgrown the cells, which are then
+    made anew and narrower; their number follows from β, not from the rows.
+    """
+    beta, reach, blocks = np.zeros(width + 1), np.zeros(width), None
+    try:
+        for lr in rates:
+            if blocks is None or (np.abs(beta[:-1]) > reach).any():
+                if blocks:
+                    blocks.release()
+                reach = np.maximum(reach, np.maximum(1.0, 1.5 * np.abs(beta[:-1])))
+                blocks = RowBlocks(cells_of(rows, width, reach), {"x": width, "y": 0, "w": 0, "cov": width * width})
+            tot = blocks.total(_cell_block(beta), width + 3)
+            beta = beta - lr * tot[2:] / tot[0]
+            if tot[1] / tot[0] < tol:
+                break
+    finally:
+        if blocks:
+            blocks.release()
+    return beta
+
+
 def _curved_block(beta: np.ndarray):
     """Rows, loss, gradient and second derivatives of a block at ``beta``."""
     def fn(block):

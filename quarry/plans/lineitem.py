@@ -62,15 +62,15 @@ def lineitem_charge_classification(spark: SparkSession, data_dir: str, steps: in
     rows = rows.crossJoin(F.broadcast(rows.agg(F.avg("y").alias("_mean_y")))) \
                .withColumn("label", (F.col("y") > F.col("_mean_y")).cast("int"))
     x = [F.col(f"{c}_x") for c in FEATURES]
-    train = logistic.weighted_rows(rows.where(F.col("split") == "train"), x, F.col("label"))
-    rates = step_decay(10.0, 0.99, 5, 0.1, steps)
-    log, loss = logistic.fit_logistic(train, len(x), np.zeros(len(x) + 1), rates, lam=0.0, tol=1e-6)
-    beta = log[-1]["beta"]
-    pred = (logistic.logistic_probability(x, beta) > F.lit(0.5)).cast("int")
-    test = rows.where(F.col("split") == "test")
-    return test.agg(F.count(F.lit(1)).alias("n_test"),
-                    F.avg((pred == F.col("label")).cast("double")).alias("accuracy")) \
-               .withColumn("final_loss", F.lit(loss))
+    rows = rows.select(F.array(*x).alias("x"), F.col("label").cast("double").alias("y"), "split").cache()
+    train, x = rows.where(F.col("split") == "train"), [F.col("x")[i] for i in range(len(x))]
+    beta = logistic.fit_logistic_by_cells(train, len(x), step_decay(10.0, 0.99, 5, 0.1, steps))
+    p = logistic.logistic_probability(x, beta)
+    loss = train.agg(*logistic.bce_columns(x, F.col("y"), p, beta, 0.0)).first()["loss"]
+    found = rows.where(F.col("split") == "test").agg(
+        F.count(F.lit(1)).alias("n_test"), F.avg(((p > F.lit(0.5)).cast("double") == F.col("y")).cast("double")).alias("accuracy")).first()
+    rows.unpersist()
+    return spark.createDataFrame([(found["n_test"], found["accuracy"], loss)], "n_test bigint, accuracy double, final_loss double")
 
 
 def lineitem_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

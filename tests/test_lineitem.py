@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from quarry.operators import logistic
 from quarry.plans import lineitem
 from tests.oracle import assert_frames_match, duck
 
@@ -41,3 +43,17 @@ def test_classification_equals_plain_descent(spark, small_dir):
 
 def test_feature_profile(spark, small_dir):
     assert_frames_match(lineitem.lineitem_feature_profile(spark, small_dir), duck(lineitem.FEATURE_PROFILE_SQL, small_dir), ["column"])
+
+
+def test_descent_reads_a_bounded_number_of_cells(spark):
+    """Continuous features never repeat, yet the steps must not go over each row; the fit stays that of all rows."""
+    rng = np.random.default_rng(5)
+    x = rng.random((40_000, 2))  # made up for the test
+    y = (x @ [3.0, -1.0] + rng.normal(0, 0.3, len(x)) > 1).astype(float)
+    rows = spark.createDataFrame(pd.DataFrame({"x": list(x), "y": y})).cache()
+    assert logistic.cells_of(rows, 2, np.array([8.0, 4.0])).count() <= 2 * 41 * 21
+    beta, wide = np.zeros(3), np.column_stack([x, np.ones(len(x))])
+    for _ in range(15):
+        beta = beta - 8 * wide.T @ (1 / (1 + np.exp(-wide @ beta)) - y) / len(x)
+    assert logistic.fit_logistic_by_cells(rows, 2, [8.0] * 15) == pytest.approx(beta, rel=1e-5, abs=1e-5)
+    rows.unpersist()
