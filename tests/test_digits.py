@@ -8,12 +8,14 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.blocks import BLOCK_BYTES, PIECE_ROWS, RowBlocks
 from quarry.operators import encoder, mixture, reduction
 from quarry.plans import digits, embeddings
+from quarry.sources.images import png_pixels
 from quarry.sources.png import decode_grey8
 from tests.oracle import assert_frames_match, duck
 
@@ -63,6 +65,17 @@ def test_png_round_trip_all_filters():
     assert decode_grey8(data[:-20]) is None and decode_grey8(b"not a png") is None
 
 
+def test_pixels_of_a_batch_are_one_array():
+    img = np.random.default_rng(1).integers(0, 256, size=(28, 28)).astype(np.uint8)
+    small, whole = _png(img[:5, :5], [0]), _png(img, [0, 2])
+    # Made up for the test: a cut file, one that is no image, none at all and one of another size.
+    out = png_pixels.func(pa.array([whole, whole[:-20], b"not a png", None, small, whole]))
+    assert isinstance(out, pa.ListArray) and out.type.value_type == pa.int16()
+    assert out.nbytes < 6 * (2 * 784 + 8)
+    assert [v is not None for v in out.to_pylist()] == [True, False, False, False, False, True]
+    assert out[0].as_py() == out[5].as_py() == img.ravel().tolist()
+
+
 def _pixels(data_dir, split="train"):
     rows = duck(f"SELECT image_id, label, split, image.bytes AS b FROM digit_images", data_dir)
     rows = rows.drop_duplicates("image_id")
