@@ -38,6 +38,8 @@ ACTIONS = (0, 1, 2)
 
 def _key(value):
     """Hashable form of a state (arrays become tuples)."""
+    if isinstance(value, np.ndarray) and value.dtype.kind == "i":
+        return tuple(value.tolist())
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(int(v) for v in value)
     return value
@@ -230,7 +232,7 @@ def replay_steps(q: dict, counts: dict, pdf: pd.DataFrame, gamma: float, alpha:
     rewards = pdf["reward"].fillna(0.0).astype(float).tolist()
     terms = pdf["terminal"].fillna(False).astype(bool).tolist()
     for s, a, r, s2, done in zip(states, acts, rewards, nexts, terms):
-        target = r if done else r + gamma * max(q.get((s2, b), initial_q) for b in actions)
+        target = r if done else r + gamma * max([q.get((s2, b), initial_q) for b in actions])
         old = q.get((s, a), initial_q)
         q[(s, a)] = old + alpha * (target - old)
         counts[(s, a)] = counts.get((s, a), 0) + 1
@@ -251,21 +253,10 @@ def decode_table(keys, values, counts) -> tuple[dict, dict]:
     return q, n
 
 
-def replay_by_chunk(steps: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], gamma: float = 0.999,
-                    alpha: float = 0.1, actions=ACTIONS, chunk_rows: int = 1_000_000, initial_q: float = 0.0,
-                    start: DataFrame | None = None) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Replay each group's steps in order and give, chunk after chunk, the steps applied and the Q tables reached.
-
-    A Q table is one row (group, keys, qs, ns), as ``unpack_tables`` reads it;
-    ``start`` has those to go on from.  The order matters, so a group's steps
-    are applied one after another, but never all in one task: steps are
-    numbered per group (skew-proof), written in chunks of ``chunk_rows``, and
-    chunk c of every group is cogrouped with the group's Q table carried from
-    chunk c − 1.  The tables (bounded by states × actions) are checkpointed
-    after every chunk, so a lost executor repeats at most one chunk.
-    """
+def steps_by_chunk(steps: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                   chunk_rows: int = 1_000_000) -> list[DataFrame]:
+    """Each group's steps, numbered in order as ``_qn`` (skew-proof) and written in chunks of ``chunk_rows``."""
     spark = steps.sparkSession
-    ship_code(spark)
     group_cols, order_cols = list(group_cols), list(order_cols)
     cols = [*group_cols, *[c for c in order_cols if c not in group_cols],
             "state", "action", "reward", "next_state", "terminal"]
@@ -275,6 +266,28 @@ def replay_by_chunk(steps: DataFrame, group_cols: Sequence[str], order_cols: Seq
     numbered.write.partitionBy("_qchunk").parquet(by_chunk)
     row_schema = numbered.drop("_qchunk").schema
     chunks = sorted(int(name.split("=")[1]) for name in list_names(spark, by_chunk) if "=" in name)
+    return [spark.read.schema(row_schema).parquet(f"{by_chunk}/_qchunk={chunk}") for chunk in chunks]
+
+
+def replay_by_chunk(steps: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], gamma: float = 0.999,
+                    alpha: float = 0.1, actions=ACTIONS, chunk_rows: int = 1_000_000, initial_q: float = 0.0,
+                    start: DataFrame | None = None, chunks: list[DataFrame] | None = None
+                    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Replay each group's steps in order and give, chunk after chunk, the steps applied and the Q tables reached.
+
+    A Q table is one row (group, keys, qs, ns), as ``unpack_tables`` reads it;
+    ``start`` has those to go on from.  The order matters, so a group's steps
+    are applied one after another, but never all in one task: chunk c of every
+    group is cogrouped with the group's Q table carried from chunk c − 1.  The
+    tables (bounded by states × actions) are checkpointed after every chunk,
+    so a lost executor repeats at most one chunk.  Give ``chunks``, from
+    ``steps_by_chunk``, to replay the same steps several times.
+    """
+    spark = steps.sparkSession
+    ship_code(spark)
+    group_cols = list(group_cols)
+    if chunks is None:
+        chunks = steps_by_chunk(steps, group_cols, order_cols, chunk_rows)
     table_schema = packed_schema(steps, group_cols)
 
     def step(key, rows: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
@@ -290,8 +303,7 @@ def replay_by_chunk(steps: DataFrame, group_cols: Sequence[str], order_cols: Seq
         return pd.DataFrame(out)
 
     tables = spark.createDataFrame([], table_schema) if start is None else start.select(*table_schema.names)
-    for chunk in chunks:
-        rows = spark.read.schema(row_schema).parquet(f"{by_chunk}/_qchunk={chunk}")
+    for rows in chunks:
         tables = (rows.groupBy(*group_cols).cogroup(tables.groupBy(*group_cols))
                   .applyInPandas(step, table_schema)).checkpoint()
         yield rows, tables
@@ -318,16 +330,19 @@ def unpack_tables(tables: DataFrame, group_cols: Sequence[str], state_type: T.Da
 
 def q_learning(steps: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                state_type: T.DataType, gamma: float = 0.999, alpha: float = 0.1,
-               actions=ACTIONS, chunk_rows: int = 1_000_000, initial_q: float = 0.0) -> DataFrame:
+               actions=ACTIONS, chunk_rows: int = 1_000_000, initial_q: float = 0.0,
+               chunks: list[DataFrame] | None = None) -> DataFrame:
     """Final Q table per group after replaying its steps in order.
 
     Every Q value starts at ``initial_q``; each step moves Q(s,a) by ``alpha``
     toward r (terminal) or r + γ·maxₐ′ Q(s′,a′).  A null reward counts 0.
     Returns (group, state, action, q, updates) for every pair updated at least
-    once.  ``replay_by_chunk`` says how long histories are replayed.
+    once.  ``replay_by_chunk`` says how long histories are replayed, and what
+    ``chunks`` is for.
     """
     tables = steps.sparkSession.createDataFrame([], packed_schema(steps, group_cols))
-    for _, tables in replay_by_chunk(steps, group_cols, order_cols, gamma, alpha, actions, chunk_rows, initial_q):
+    for _, tables in replay_by_chunk(steps, group_cols, order_cols, gamma, alpha, actions, chunk_rows, initial_q,
+                                     chunks=chunks):
         pass
     return unpack_tables(tables, group_cols, state_type)
 

@@ -16,7 +16,7 @@ from quarry.functions.random import uniform
 from quarry.operators import decisions
 from quarry.operators.ordering import number_within, trailing_window
 from quarry.operators.prepare import bin_edges, discretize
-from quarry.session import work_path
+from quarry.session import checkpoint_root, work_path
 from quarry.sources.tables import read_table
 
 POSITION_RANGE = (-1.2, 0.6)
@@ -174,13 +174,16 @@ def car_agent_trial(spark: SparkSession, data_dir: str, out_dir: str | None = No
     and return within 200 turns are exact expectations.  The policies are
     saved, and the trials use the saved tables.
     """
-    steps = transitions(spark, data_dir)
+    checkpoint_root(spark)
+    steps = transitions(spark, data_dir).checkpoint()  # read by every agent and by the trials
     out_dir = out_dir or work_path(spark, "car_agent_trial")
     model = decisions.transition_model(steps, ["run_id"])
     policies = {"value_iteration": decisions.value_iteration(model, ["run_id"], STATE_TYPE, GAMMA, 0.001)}
     visited = steps.select("run_id", "state").distinct()
+    order = ["seq", "episode_id", "t"]
+    chunks = decisions.steps_by_chunk(steps, ["run_id"], order)  # sorted once for both agents
     for agent, initial_q in (("tabular", 0.0), ("tabular_pessimistic", WORST_RETURN)):
-        q = decisions.q_learning(steps, ["run_id"], ["seq", "episode_id", "t"], STATE_TYPE, GAMMA, initial_q=initial_q)
+        q = decisions.q_learning(steps, ["run_id"], order, STATE_TYPE, GAMMA, initial_q=initial_q, chunks=chunks)
         known = visited.join(decisions.q_by_action(q, ["run_id"], initial_q=initial_q), ["run_id", "state"])
         policies[agent] = known.withColumn("action", decisions.greedy_first()[0])
     for agent, policy in policies.items():

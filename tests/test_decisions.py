@@ -100,6 +100,23 @@ def _replay(rows: pd.DataFrame, gamma: float) -> dict:
     return {k: (v, n[k]) for k, v in q.items()}
 
 
+def test_steps_sorted_once_serve_several_replays(spark, monkeypatch):
+    rows = [(g, k, "AB"[k % 2], k % 3, float(k), "BA"[k % 2], k == 6) for g in (1, 2) for k in range(7)]
+    steps, sorts = _steps(spark, rows[::-1]), []
+    number = decisions.number_within
+    monkeypatch.setattr(decisions, "number_within", lambda *a, **k: sorts.append(1) or number(*a, **k))
+    chunks = decisions.steps_by_chunk(steps, ["run_id"], ["seq"], chunk_rows=3)
+    assert len(chunks) == 3
+    for start in (0.0, -10.0):
+        shared = decisions.q_learning(steps, ["run_id"], ["seq"], T.StringType(), initial_q=start, chunks=chunks)
+        q: dict = {}
+        for g, _, s, a, r, s2, done in rows:
+            target = r if done else r + 0.999 * max(q.get((g, s2, b), start) for b in (0, 1, 2))
+            q[g, s, a] = q.get((g, s, a), start) + 0.1 * (target - q.get((g, s, a), start))
+        assert {(r["run_id"], r["state"], r["action"]): r["q"] for r in shared.collect()} == pytest.approx(q)
+    assert len(sorts) == 1
+
+
 def test_car_q_learning_matches_brute_force(spark, data_root):
     data_dir = f"{data_root}/odd"
     got = car.car_q_learning(spark, data_dir).toPandas()
