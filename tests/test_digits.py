@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.blocks import BLOCK_BYTES, PIECE_ROWS, RowBlocks
 from quarry.operators import encoder, mixture, reduction
 from quarry.plans import digits, embeddings
-from quarry.sources.images import png_pixels
+from quarry.sources.images import encoded_images, png_pixels
 from quarry.sources.png import decode_grey8
 from tests.oracle import assert_frames_match, duck
 
@@ -76,6 +76,11 @@ def test_pixels_of_a_batch_are_one_array():
     assert out[0].as_py() == out[5].as_py() == img.ravel().tolist()
 
 
+def test_images_are_decoded_once(spark, small_dir):
+    plan = encoded_images(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("png_pixels(") == 1
+
+
 def _pixels(data_dir, split="train"):
     rows = duck(f"SELECT image_id, label, split, image.bytes AS b FROM digit_images", data_dir)
     rows = rows.drop_duplicates("image_id")
