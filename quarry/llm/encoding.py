@@ -3,15 +3,16 @@
 Many tokenizers never join characters across white space, so a text's ids are
 the ids of its space-separated parts in order.  A worker then remembers the
 ids of the parts it has met and asks the tokenizer only for new ones.  With
-any other tokenizer whole texts are encoded.
+any other tokenizer whole texts are encoded.  Each task makes its own encoder,
+so that workers do not hold its memory afterwards.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import weakref
 from array import array
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -51,7 +52,9 @@ class WordEncoder:
         # its model alone gives their ids, in a quarter of the time.
         self.marks = {mark: self._whole(mark) for mark in ("", ".", ",")}
         plain = [self._word(*_PLAIN.fullmatch(s).groups()) for s in _SAMPLES] == list(map(self._whole, _SAMPLES))
-        self.known = _PartIds(self._part if plain else self._whole)
+        # Without a reference to itself the encoder is freed as soon as its task is done.
+        me = weakref.ref(self)
+        self.known = _PartIds((lambda part: me()._part(part)) if plain else (lambda part: me()._whole(part)))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -74,12 +77,6 @@ class WordEncoder:
         return [b"".join(map(ids, text.replace("\n", " ").split(" "))) if text else b"" for text in texts]
 
 
-@lru_cache(maxsize=2)
-def encoder(tokenizer_file: str) -> WordEncoder:
-    """The worker's own encoder for a tokenizer file."""
-    return WordEncoder(tokenizer_file)
-
-
 def vocabulary_size(tokenizer_file: str) -> int:
     """Number of ids of a tokenizer, special ones included."""
     return Tokenizer.from_file(tokenizer_file).get_vocab_size(with_added_tokens=True)

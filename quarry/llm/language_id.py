@@ -18,7 +18,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -141,10 +140,9 @@ def language_of(text: Column, profiles: tuple[list[str], np.ndarray]) -> Column:
     names, table = profiles
     shared = SparkSession.active().sparkContext.broadcast(table)
 
-    @F.pandas_udf("string")
-    def predict(texts: pd.Series) -> pd.Series:
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        batch = pa.RecordBatch.from_arrays([pa.nulls(len(column), pa.int64()), column], ["id", "text"])
-        return next(_predict([batch], names, shared.value)).column(1).to_pandas()
+    @F.arrow_udf("string")
+    def predict(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([pa.nulls(len(texts), pa.int64()), texts], ["id", "text"])
+        return next(_predict([batch], names, shared.value)).column(1)
 
     return predict(text)

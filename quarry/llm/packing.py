@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.encoding import encoder, text_groups
+from quarry.llm.encoding import WordEncoder, text_groups
 from quarry.llm.storage import keep
 from quarry.session import ship_code
 
@@ -135,7 +135,7 @@ def _cut(batches, tokenizer_file: str, size: int, end_id: int):
     from pyspark import TaskContext
 
     task, seen = TaskContext.get().partitionId(), Counter()
-    encode, end = encoder(tokenizer_file).encode, np.array([end_id], dtype="<u4").tobytes()
+    encode, end = WordEncoder(tokenizer_file).encode, np.array([end_id], dtype="<u4").tobytes()
     names = [part.split()[0] for part in PIECES.split(", ")]
     for batch in batches:
         keys, texts = batch.column(0).to_pylist(), batch.column(1)

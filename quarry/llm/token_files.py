@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.encoding import encoder, text_groups, vocabulary_size
+from quarry.llm.encoding import WordEncoder, text_groups, vocabulary_size
 from quarry.session import checkpoint_root, ship_code, shuffle_partitions, work_path
 
 BLOCK = 4096
@@ -132,7 +132,7 @@ def _write_range(batches, folder: str, tokenizer_file: str, bits: int, end_id: i
     number = TaskContext.get().partitionId()
     # A repeated task writes a file of its own; the manifest names the one that counts.
     path = f"{folder}/{number:06d}-{uuid.uuid4().hex[:12]}.tok"
-    writer, encode = None, encoder(tokenizer_file).encode
+    writer, encode = None, WordEncoder(tokenizer_file).encode
     end = np.array([end_id], dtype="<u4").tobytes()
     for batch in batches:
         keys, texts = batch.column(0).to_pylist(), batch.column(1)

@@ -5,11 +5,13 @@ All texts here are made up for the tests, credentials included.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import math
 import os
 import random
 import re
+import weakref
 import zlib
 from collections import Counter
 
@@ -77,6 +79,18 @@ def test_encoding_by_words_equals_whole_texts(texts):
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in odd]
 
 
+def test_an_encoder_is_freed_after_its_last_use():
+    encoder = WordEncoder(tokenizer_file())
+    assert encoder.encode(["some words, again some words"])
+    left = weakref.ref(encoder)
+    gc.disable()
+    try:
+        del encoder
+        assert left() is None
+    finally:
+        gc.enable()
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_bit_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 2 ** bits, 1001, dtype=np.uint64).astype("<u4")
@@ -330,6 +344,21 @@ def test_assigned_secrets_of_any_form(spark):
     assert [masked[i] for i in range(10)] == hidden + plain and masked[900] == 'horse pwd="[SECRET]" horse'
 
 
+def test_only_texts_that_may_hold_a_secret_are_moved(spark):
+    rows = [(i, "pwd: hunter2!" if i % 50 == 0 else f"text {i}") for i in range(1000)] + [(None, "pwd: hunter2!"), (50, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4).withColumn("part", F.spark_partition_id()).localCheckpoint()
+    found = spark.createDataFrame([(i, "hunter2!", "pwd: ", i % 50 == 0) for i in range(0, 1000, 10)], "doc_id long, value string, before string, is_secret boolean")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if there were many secrets
+    try:
+        masked = secrets.mask_secrets(docs, found).withColumn("now", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    hidden = [(i, t and t.replace("hunter2!", "[SECRET]") if i is not None else t) for i, t in rows]
+    assert Counter((r["doc_id"], r["text"]) for r in masked) == Counter(hidden)
+    assert sum(r["part"] != r["now"] for r in masked) < 50
+
+
 def test_nearest_vectors(spark):
     random_rows = np.random.default_rng(4).normal(size=(1500, 8))
     random_rows[200:500] = random_rows[0]
